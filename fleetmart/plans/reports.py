@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetmart.functions.json import json_array_field
 from fleetmart.functions.scalar import first_of_month, pct_one_decimal
@@ -365,7 +366,7 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def _loose_prefix_match(names: pd.Series) -> pd.Series:
     """NFKC-normalised, trimmed name starts with the constellation prefix, any case."""
     prefix = CONSTELLATION_PREFIX.lower()
