@@ -8,6 +8,7 @@ import pytest
 
 from fleetmart.plans import build, forecasting, reports, satellites, staging, star
 from fleetmart.sources import tables
+from fleetmart.streaming import feed
 from tests.comparing import assert_same_rows, duckdb_over
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "fleetmart" / "plans" / "sql"
@@ -60,6 +61,10 @@ QUERIES = {
     "fleet_growth_monthly": forecasting.fleet_growth_monthly,
     "forecast_sensitivity": forecasting.forecast_sensitivity,
     "run_data_tests": build.run_data_tests,
+    "satellite_state_stream": feed.satellite_state_stream,
+    "satellites_received_hourly": feed.satellites_received_hourly,
+    "decay_alerts_stream": feed.decay_alerts_stream,
+    "launch_feed_stream": feed.launch_feed_stream,
 }
 
 ORDERED = {"target_answer", "preview_forecast", "stg_rockets", "approx_top_customers"}
