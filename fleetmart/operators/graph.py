@@ -4,9 +4,9 @@ Minimum-label propagation with pointer jumping: every round each vertex
 takes the smallest label among itself and its neighbours, then the label of
 its label. Labels only decrease, and pointer jumping halves label chains,
 so the number of rounds grows with the logarithm of the component
-diameter. Each round's labels are checkpointed to the shared checkpoint
-folder, which keeps lineage short and lets a lost executor recompute only
-the current round.
+diameter. Each round's labels are written to the shared checkpoint folder,
+which keeps lineage short and lets a lost executor recompute only the
+current round.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.session import checkpoint_root
+from fleetmart.session import materialize
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -24,16 +24,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     (undirected; self loops and repeats are harmless). Returns ``v`` and
     ``component``. Vertices without edges are their own component.
     """
-    spark = vertices.sparkSession
-    checkpoint_root(spark)
     both = (
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
         .distinct()
-        .checkpoint()
     )
-    labels = vertices.select("v").distinct().select("v", F.col("v").alias("label")).checkpoint()
+    both = materialize(both, "components")
+    labels = materialize(vertices.select("v").distinct().select("v", F.col("v").alias("label")), "components")
     for _ in range(max_rounds):
         neighbour_min = (
             both.join(labels.select(F.col("v").alias("src"), "label"), "src")
@@ -48,7 +46,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             F.col("a.label") == F.col("_lv"),
             "left",
         ).select("v", F.least(F.col("a.label"), F.coalesce(F.col("_ll"), F.col("a.label"))).alias("label"))
-        jumped = jumped.checkpoint()
+        jumped = materialize(jumped, "components")
         changed = (
             jumped.join(labels.select("v", F.col("label").alias("_old")), "v")
             .where(F.col("label") != F.col("_old"))

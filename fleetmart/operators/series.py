@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmart.functions.scalar import round_half_even_long
+from fleetmart.session import materialize
 
 
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date, name: str = "date_day") -> DataFrame:
@@ -40,11 +41,16 @@ def running_totals(
     maps output name to input column. Same-position ties cannot occur, so
     this equals a ``ROWS UNBOUNDED PRECEDING`` window over the whole table.
     The per-partition totals table has one row per range partition, so the
-    broadcast side is bounded by the partition count.
+    broadcast side is bounded by the partition count. The range-partitioned
+    input is written once to the checkpoint folder, so the totals and the
+    rows come from the same computation (and the same partition bounds).
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_rt_part", F.spark_partition_id())
+    ranged = materialize(
+        df.repartitionByRange(n, *order).withColumn("_rt_part", F.spark_partition_id()),
+        "running_totals",
+    )
     part_totals = ranged.groupBy("_rt_part").agg(
         F.count(F.lit(1)).alias("_rt_n"),
         *[F.sum(F.col(src)).alias(f"_rt_s_{out}") for out, src in measures.items()],

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.operators.quality import DataTest, enforce, quality_report
 from fleetmart.plans import staging, star
-from fleetmart.session import configure, work_dir
+from fleetmart.session import configure, materialize, work_dir
 from fleetmart.sources.publish import new_build_id, publish_table, read_published
 from fleetmart.sources.tables import read_source
 
@@ -124,9 +124,14 @@ def build_star_schema(
 
 
 def star_tables(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> dict[str, DataFrame]:
-    """The tables the data tests read, as lazy DataFrames over the raw sources."""
+    """The tables the data tests read, computed from the raw sources.
+
+    The launch fact and the forecast are read by several tests each, so they
+    are written once to the shared checkpoint folder rather than recomputed
+    per test.
+    """
     inputs = star.StarInputs(spark, source_dir, as_of)
-    fact = inputs.fact()
+    fact = materialize(inputs.fact(), "data_tests")
     return {
         "dim_time": star.dim_time(inputs.calendar()),
         "fact_launches": fact,
@@ -135,7 +140,7 @@ def star_tables(spark: SparkSession, source_dir: str, as_of: dt.date | None = No
         "dim_rockets": star.dim_rockets(staging.stg_rockets(inputs.raw("rockets"))),
         "dim_cores": star.dim_cores(staging.stg_cores(inputs.raw("cores"))),
         "dim_landpads": star.dim_landpads(staging.stg_landpads(inputs.raw("landpads"))),
-        "fact_forecast": star.fact_forecast(fact),
+        "fact_forecast": materialize(star.fact_forecast(inputs.deployments()), "data_tests"),
     }
 
 

@@ -53,7 +53,7 @@ def forecast_sensitivity(
     horizon: int = DEFAULT_HORIZON,
 ) -> DataFrame:
     """Date and launch number at which each of several fleet targets is reached."""
-    fact = StarInputs(spark, source_dir).fact()
+    fact = StarInputs(spark, source_dir).deployments()
     parts = [first_reaching(fact_forecast(fact, t, horizon), t) for t in sorted(set(targets))]
     out = parts[0]
     for p in parts[1:]:
@@ -67,7 +67,7 @@ def fleet_growth_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     The running window covers one row per month with launches, which is
     bounded by the span of launch dates rather than by data volume.
     """
-    history = launch_history(StarInputs(spark, source_dir).fact()).where(
+    history = launch_history(StarInputs(spark, source_dir).deployments()).where(
         F.col("launch_date").isNotNull()
     )
     monthly = history.groupBy(first_of_month("launch_date").alias("month")).agg(
@@ -127,7 +127,7 @@ def linear_trend(points: DataFrame, x: str, y: str) -> DataFrame:
 
 def fleet_growth_trend(spark: SparkSession, source_dir: str, target: int = DEFAULT_TARGET) -> DataFrame:
     """Straight-line trend of cumulative satellites in orbit, and when it hits the target."""
-    history = launch_history(StarInputs(spark, source_dir).fact()).where(
+    history = launch_history(StarInputs(spark, source_dir).deployments()).where(
         F.col("launch_date").isNotNull()
     )
     points = history.select(
@@ -180,7 +180,7 @@ def forecast_with_attrition(
         ).alias("hazard"),
         F.count_if(~decayed).cast("double").alias("in_orbit_now"),
     )
-    params = projection_params(launch_history(StarInputs(spark, source_dir, as_of).fact()))
+    params = projection_params(launch_history(StarInputs(spark, source_dir, as_of).deployments()))
     # Both inputs are single-row aggregates; joining them on a constant key
     # pairs exactly one row with one row.
     both = params.withColumn("_k", F.lit(1)).join(hazard.withColumn("_k", F.lit(1)), "_k")

@@ -264,6 +264,46 @@ FORECAST_COLUMNS = [
 ]
 
 
+def constellation_deployments(
+    launches: DataFrame,
+    payloads: DataFrame,
+    satellites: DataFrame,
+    prefix: str = CONSTELLATION_PREFIX,
+) -> DataFrame:
+    """The launch fact's (launch, tracked satellite) rows without its fan-out.
+
+    The fact repeats each (launch, satellite) pair once per core, capsule,
+    customer, nationality and manufacturer. The forecast only needs the
+    distinct pairs, so this joins just the payload list of each launch to
+    the NORAD ids of its constellation payloads and to the tracking records,
+    which keeps the shuffled rows down to one per pair and record. Columns
+    are those :func:`launch_history` reads from the fact.
+    """
+    launch_payloads = launches.select(
+        F.col("id").alias("launch_id"),
+        F.col("name").alias("launch_name"),
+        F.col("date_utc").alias("launch_date_utc"),
+        F.col("success").alias("launch_success"),
+        F.explode("payloads").alias("payload_id"),
+    ).where(F.col("payload_id").isNotNull())
+    norads = (
+        payloads.where(F.lower(F.col("name")).startswith(prefix.lower()))
+        .select(F.col("id").alias("payloads_id"), F.explode("norad_ids").alias("_norad"))
+        .select("payloads_id", F.col("_norad").cast("int").alias("norad_id"))
+        .where(F.col("norad_id").isNotNull())
+    )
+    tracked = satellites.select(
+        F.col("id").alias("satellite_id"),
+        F.col("spaceTrack.NORAD_CAT_ID").cast("int").alias("st_norad_cat_id"),
+        F.col("spaceTrack.DECAY_DATE").isNull().alias("is_in_orbit"),
+    ).where(F.col("st_norad_cat_id").isNotNull())
+    return (
+        launch_payloads.join(norads, F.col("payload_id") == F.col("payloads_id"))
+        .join(tracked, F.col("norad_id") == F.col("st_norad_cat_id"))
+        .select("launch_id", "launch_name", "launch_date_utc", "launch_success", "satellite_id", "is_in_orbit")
+    )
+
+
 def launch_history(fact: DataFrame) -> DataFrame:
     """Per successful launch: satellites deployed and in orbit, numbered in
     date order (NULL dates last, ties by launch id) with running totals.
@@ -403,6 +443,12 @@ class StarInputs:
             self.launches(), self.payload_bridge(), self.satellite_dim(), self.calendar()
         )
 
+    def deployments(self) -> DataFrame:
+        """The fact's distinct (launch, satellite) content, for the forecast."""
+        return constellation_deployments(
+            self.raw("launches"), self.raw("payloads"), self.raw("satellites")
+        )
+
 
 def dim_capsules_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return dim_capsules(staging.stg_capsules_job(spark, source_dir))
@@ -442,7 +488,7 @@ def fact_forecast_job(
     target: int = DEFAULT_TARGET,
     horizon: int = DEFAULT_HORIZON,
 ) -> DataFrame:
-    return fact_forecast(StarInputs(spark, source_dir).fact(), target, horizon)
+    return fact_forecast(StarInputs(spark, source_dir).deployments(), target, horizon)
 
 
 def target_answer_job(spark: SparkSession, source_dir: str, target: int = DEFAULT_TARGET) -> DataFrame:

@@ -61,3 +61,17 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet below the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the plan only
+    once (a reliable RDD checkpoint recomputes its input to write it unless
+    it is cached), and the files sit in the shared folder, so a lost
+    executor never loses them.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.plans import staging, star
-from fleetmart.session import checkpoint_root, configure
+from fleetmart.session import checkpoint_root, configure, materialize
 from fleetmart.sources.schemas import source_schema
 from fleetmart.streaming.sink import batch_path, committed_batches, read_batches, write_batch
 
@@ -114,7 +114,7 @@ class IncrementalLaunchFact:
             write_batch(df.select(*source_schema(table).fieldNames()), self._store(table), batch_id)
         batch = {t: spark.read.parquet(batch_path(self._store(t), batch_id)) for t in given}
         touched = self._touched_launches(batch["launches"], batch["payloads"], batch["satellites"])
-        touched = touched.withColumn("_bucket", self._bucket(F.col("launch_id"))).checkpoint()
+        touched = materialize(touched.withColumn("_bucket", self._bucket(F.col("launch_id"))), "incremental_fact")
 
         current_launches = self._latest_by_id("launches").join(
             touched.select(F.col("launch_id").alias("id")), "id", "left_semi"
@@ -136,7 +136,7 @@ class IncrementalLaunchFact:
             replacement = kept.unionByName(fresh.select(*kept.columns))
         else:
             replacement = fresh
-        replacement = replacement.checkpoint()
+        replacement = materialize(replacement, "incremental_fact")
         (
             replacement.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

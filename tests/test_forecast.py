@@ -144,4 +144,4 @@ def test_forecast_plan_has_no_python_and_no_single_partition_window(spark):
     plan = star.fact_forecast(fact)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     history_plan = star.launch_history(fact)._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in history_plan.lower()
+    assert "hashpartitioning(_rt_part" in history_plan.lower()
