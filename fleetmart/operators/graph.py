@@ -39,22 +39,23 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .agg(F.min("label").alias("_nbr"))
         )
         step = labels.join(neighbour_min, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_nbr"), F.col("label"))).alias("label")
+            "v",
+            F.col("label").alias("_old"),
+            F.least(F.col("label"), F.coalesce(F.col("_nbr"), F.col("label"))).alias("label"),
         )
-        jumped = step.alias("a").join(
-            step.select(F.col("v").alias("_lv"), F.col("label").alias("_ll")),
-            F.col("a.label") == F.col("_lv"),
-            "left",
-        ).select("v", F.least(F.col("a.label"), F.coalesce(F.col("_ll"), F.col("a.label"))).alias("label"))
-        jumped = materialize(jumped, "components")
-        changed = (
-            jumped.join(labels.select("v", F.col("label").alias("_old")), "v")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+        # Pointer jumping: take the label of the vertex named by the label.
+        # Many vertices share the label of a large component, but the lookup
+        # side holds one row per vertex, so adaptive execution can split the
+        # hot key on the probe side.
+        lookup = step.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
+        jumped = step.join(lookup, F.col("label") == F.col("_lv"), "left").select(
+            "v",
+            F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"),
+            "_old",
         )
-        labels = jumped
-        if changed == 0:
+        jumped = materialize(jumped.withColumn("_changed", F.col("label") != F.col("_old")), "components")
+        labels = jumped.select("v", "label")
+        if jumped.where(F.col("_changed")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge within {max_rounds} rounds")
