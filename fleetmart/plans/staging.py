@@ -429,3 +429,8 @@ def stg_rockets_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stg_satellites_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return stg_satellites(read_source(spark, source_dir, "satellites"))
+
+
+def calendar_job(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The calendar table (stored as ``time``); it reads no source."""
+    return stg_calendar(spark, as_of)

@@ -6,67 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from fleetmart.plans import build, forecasting, reports, satellites, staging, star
-from fleetmart.sources import tables
-from fleetmart.streaming import feed
+from fleetmart.catalog import JOBS as QUERIES
 from tests.comparing import assert_same_rows, duckdb_over
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "fleetmart" / "plans" / "sql"
 
-QUERIES = {
-    "target_answer": star.target_answer_job,
-    "fact_forecast": star.fact_forecast_job,
-    "fact_launches": star.fact_launches_job,
-    "preview_forecast": star.preview_forecast_job,
-    "stg_capsules": staging.stg_capsules_job,
-    "stg_cores": staging.stg_cores_job,
-    "stg_crew": staging.stg_crew_job,
-    "stg_dragons": staging.stg_dragons_job,
-    "stg_landpads": staging.stg_landpads_job,
-    "stg_launches": staging.stg_launches_job,
-    "stg_payloads": staging.stg_payloads_job,
-    "stg_rockets": staging.stg_rockets_job,
-    "stg_satellites": staging.stg_satellites_job,
-    "dim_capsules": star.dim_capsules_job,
-    "dim_cores": star.dim_cores_job,
-    "dim_landpads": star.dim_landpads_job,
-    "dim_payloads": star.dim_payloads_job,
-    "dim_rockets": star.dim_rockets_job,
-    "dim_satellites": star.dim_satellites_job,
-    "source_load": tables.load_sources,
-    "source_key_checks": tables.source_key_checks,
-    "satellites_merge": satellites.satellites_merge,
-    "satellites_per_launch": satellites.satellites_per_launch,
-    "satellite_lifetime_by_version": satellites.satellite_lifetime_by_version,
-    "decay_events_by_month": satellites.decay_events_by_month,
-    "orbit_shell_summary": satellites.orbit_shell_summary,
-    "satellites_by_rocket": satellites.satellites_by_rocket,
-    "fleet_in_orbit_by_date": satellites.fleet_in_orbit_by_date,
-    "launches_by_year": reports.launches_by_year,
-    "rocket_launch_stats": reports.rocket_launch_stats,
-    "launches_by_weekday": reports.launches_by_weekday,
-    "core_turnaround": reports.core_turnaround,
-    "core_landing_reconcile": reports.core_landing_reconcile,
-    "landpad_landing_reconcile": reports.landpad_landing_reconcile,
-    "payload_mass_by_orbit_year": reports.payload_mass_by_orbit_year,
-    "customer_payloads": reports.customer_payloads,
-    "payload_customer_mix": reports.payload_customer_mix,
-    "norad_link_coverage": reports.norad_link_coverage,
-    "orphan_references": reports.orphan_references,
-    "deleted_rows_report": reports.deleted_rows_report,
-    "late_arrivals": reports.late_arrivals,
-    "crew_flights": reports.crew_flights,
-    "capsule_reuse": reports.capsule_reuse,
-    "approx_top_customers": reports.approx_top_customers,
-    "fleet_growth_monthly": forecasting.fleet_growth_monthly,
-    "forecast_sensitivity": forecasting.forecast_sensitivity,
-    "run_data_tests": build.run_data_tests,
-    "satellite_state_stream": feed.satellite_state_stream,
-    "satellites_received_hourly": feed.satellites_received_hourly,
-    "decay_alerts_stream": feed.decay_alerts_stream,
-    "launch_feed_stream": feed.launch_feed_stream,
-}
-
 ORDERED = {"target_answer", "preview_forecast", "stg_rockets", "approx_top_customers"}
 
 SQL_FILES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
