@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.scalar import date_key
 from fleetmart.operators.series import run_rate_projection, running_totals
 from fleetmart.plans import staging
-from fleetmart.sources.tables import read_source
+from fleetmart.sources.tables import read_source, spread_small_scan
 
 # Payload-name prefix that marks the constellation's own payloads.
 CONSTELLATION_PREFIX = "Starlink"
@@ -427,7 +427,10 @@ class StarInputs:
         return read_source(self.spark, self.source_dir, name)
 
     def launches(self) -> DataFrame:
-        return staging.stg_launches(self.raw("launches"))
+        # Each launch fans out into many fact rows, joined by broadcast when
+        # the other sides are small, so the launch scan sets the fact's
+        # parallelism.
+        return staging.stg_launches(spread_small_scan(self.raw("launches")))
 
     def payload_bridge(self) -> DataFrame:
         return dim_payloads(staging.stg_payloads(self.raw("payloads")))
