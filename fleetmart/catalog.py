@@ -65,12 +65,15 @@ JOBS = {
     "crew_flights": reports.crew_flights,
     "capsule_reuse": reports.capsule_reuse,
     "approx_top_customers": reports.approx_top_customers,
+    "booster_reuse_by_year": reports.booster_reuse_by_year,
+    "pad_utilisation_by_month": reports.pad_utilisation_by_month,
     "core_reuse_components": reuse.core_reuse_components,
     # Forecasts and models.
     "forecast_sensitivity": forecasting.forecast_sensitivity,
     "fleet_growth_monthly": forecasting.fleet_growth_monthly,
     "fleet_growth_trend": forecasting.fleet_growth_trend,
     "forecast_with_attrition": forecasting.forecast_with_attrition,
+    "constellation_launch_cadence": forecasting.constellation_launch_cadence,
     "launch_success_model": models.launch_success_model,
     "orbit_shell_clusters": models.orbit_shell_clusters,
     # The tracking feed read as a stream (the folder's satellites file).

@@ -206,3 +206,30 @@ def forecast_with_attrition(
         F.rint(fleet_after(n)).cast("long").alias("expected_in_orbit"),
         (F.rint(fleet_after(n)) >= F.lit(target)).alias("reaches_target"),
     )
+
+
+def constellation_launch_cadence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: constellation launches and the days since each one's predecessor.
+
+    Launches are the forecast's history (successful constellation launches
+    with tracked satellites), numbered in date order. Each launch is paired
+    with the launch numbered one lower by an equi-join on the number, so no
+    window runs over the whole history. The first launch has no gap.
+    Launches without a date are left out.
+    """
+    history = launch_history(StarInputs(spark, source_dir).deployments()).select(
+        "launch_number", "launch_date"
+    )
+    previous = history.select(
+        (F.col("launch_number") + 1).alias("launch_number"), F.col("launch_date").alias("_previous_date")
+    )
+    gaps = (
+        history.join(previous, "launch_number", "left")
+        .where(F.col("launch_date").isNotNull())
+        .withColumn("gap_days", F.datediff("launch_date", "_previous_date"))
+    )
+    return gaps.groupBy(first_of_month("launch_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("launches"),
+        F.avg("gap_days").alias("mean_gap_days"),
+        F.max("gap_days").cast("int").alias("max_gap_days"),
+    )

@@ -495,3 +495,52 @@ def approx_top_customers(spark: SparkSession, source_dir: str, k: int = 10) -> D
     top = counts.orderBy(F.col("approx_payloads").desc(), F.col("customer").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("approx_payloads").desc(), F.col("customer").asc()))
     return top.select(rank.cast("int").alias("rank"), "customer", "approx_payloads")
+
+
+def booster_reuse_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per launch year: booster flights on new and reflown cores, and landings.
+
+    Counts every core element of every launch that names a core. A first
+    flight has flight number 1; a reflight has a higher one. Landing
+    attempts are elements with a recorded outcome; ``landing_pct`` is the
+    share that landed, to one decimal (halves away from zero).
+    """
+    launches = read_source(spark, source_dir, "launches")
+    elements = launches.select(
+        F.year("date_utc").cast("int").alias("launch_year"), F.explode("cores").alias("_c")
+    ).where(F.col("_c.core").isNotNull())
+    flight = F.col("_c.flight").cast("int")
+    outcome = F.col("_c.landing_success").cast("boolean")
+    per_year = elements.groupBy("launch_year").agg(
+        F.count(F.lit(1)).alias("core_flights"),
+        F.count_if(flight == 1).alias("first_flights"),
+        F.count_if(flight > 1).alias("reflights"),
+        F.count_if(outcome.isNotNull()).alias("landing_attempts"),
+        F.count_if(outcome).alias("landings"),
+    )
+    return per_year.withColumn("landing_pct", pct_one_decimal(F.col("landings"), F.col("landing_attempts")))
+
+
+def pad_utilisation_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing attempts and successes per landing pad and launch month.
+
+    Every core element naming a pad counts; the pad's type comes from the
+    pad catalogue (NULL for a pad it does not list). Elements of launches
+    without a date form the month NULL.
+    """
+    launches = read_source(spark, source_dir, "launches")
+    elements = launches.select(
+        first_of_month("date_utc").alias("month"), F.explode("cores").alias("_c")
+    ).where(F.col("_c.landpad").isNotNull())
+    per_pad = elements.groupBy(F.col("_c.landpad").alias("landpad_id"), "month").agg(
+        F.count_if(F.col("_c.landing_success").isNotNull()).alias("attempts"),
+        F.count_if(F.col("_c.landing_success") == "true").alias("successes"),
+    )
+    pads = (
+        read_source(spark, source_dir, "landpads")
+        .groupBy(F.col("id").alias("_pad"))
+        .agg(F.min("type").alias("pad_type"))
+    )
+    return per_pad.join(pads, F.col("landpad_id") == F.col("_pad"), "left").select(
+        "landpad_id", "month", "pad_type", "attempts", "successes"
+    )
