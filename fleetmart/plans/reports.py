@@ -384,20 +384,27 @@ def payload_name_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
     ``strict`` is the rule the launch fact uses (case-insensitive prefix);
     ``loose`` first applies Unicode NFKC normalisation and trims blanks.
-    Normalisation has no built-in Spark function, so it runs in an
-    Arrow-batched pandas UDF.
+    NFKC leaves plain ASCII text unchanged, so ASCII names are judged with
+    built-in expressions; only the other names go through an Arrow-batched
+    pandas UDF, since Spark has no normalisation function.
     """
     payloads = read_source(spark, source_dir, "payloads").where(F.col("name").isNotNull())
     prefix = CONSTELLATION_PREFIX.lower()
-    strict = F.lower("name").startswith(prefix)
-    loose = _loose_prefix_match(F.col("name"))
-    flagged = payloads.select(
+    name = F.col("name")
+    is_ascii = name.rlike("^[\\x00-\\x7F]*$")
+    # Python's str.strip() whitespace within ASCII: \s plus the separators \x1c-\x1f.
+    trimmed = F.regexp_replace(name, "^[\\s\\x1c-\\x1f]+|[\\s\\x1c-\\x1f]+$", "")
+    base = payloads.select(
         F.col("id").alias("payload_id"),
         "name",
-        strict.alias("strict"),
-        loose.alias("loose"),
-        F.lower("name").contains(prefix).alias("_mentions"),
-    )
+        F.lower(name).startswith(prefix).alias("strict"),
+        F.lower(name).contains(prefix).alias("_mentions"),
+        is_ascii.alias("_ascii"),
+        F.lower(trimmed).startswith(prefix).alias("_ascii_loose"),
+    )
+    ascii_rows = base.where(F.col("_ascii")).withColumn("loose", F.col("_ascii_loose"))
+    other_rows = base.where(~F.col("_ascii")).withColumn("loose", _loose_prefix_match(F.col("name")))
+    flagged = ascii_rows.unionByName(other_rows)
     return flagged.where(
         (F.col("strict") != F.col("loose"))
         | (F.col("_mentions") & ~F.col("strict") & ~F.col("loose"))

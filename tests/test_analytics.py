@@ -197,3 +197,20 @@ def test_star_build_counts_match_the_models(spark, sf0001, scratch):
     assert counts["fact_launches"] == star.fact_launches_job(spark, sf0001, AS_OF).count()
     assert counts["fact_forecast"] == star.fact_forecast_job(spark, sf0001).count()
     assert counts["stg_satellites"] == read_source(spark, sf0001, "satellites").count()
+
+
+def test_payload_name_audit_matches_python_on_the_tables(spark, data_root):
+    import unicodedata
+
+    for scale in ("sf0.01", "odd"):
+        source_dir = os.path.join(data_root, scale)
+        got = {r.payload_id: (r.strict, r.loose) for r in reports.payload_name_audit(spark, source_dir).collect()}
+        expected = {}
+        for r in read_source(spark, source_dir, "payloads").select("id", "name").collect():
+            if r.name is None:
+                continue
+            strict = r.name.lower().startswith("starlink")
+            loose = unicodedata.normalize("NFKC", r.name).strip().lower().startswith("starlink")
+            if strict != loose or ("starlink" in r.name.lower() and not strict and not loose):
+                expected[r.id] = (strict, loose)
+        assert got == expected
