@@ -41,7 +41,7 @@ def main(argv=None) -> int:
     r = sub.add_parser("run", help="run one job and show or save its result")
     r.add_argument("job", choices=sorted(JOBS))
     r.add_argument("source_dir")
-    r.add_argument("--out", help="write the result as Parquet to this folder")
+    r.add_argument("--out", help="write the result as Parquet to this new folder")
     r.add_argument("--show", type=int, default=20)
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
@@ -64,7 +64,7 @@ def main(argv=None) -> int:
     else:
         df = JOBS[args.job](spark, args.source_dir)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.parquet(args.out)
         else:
             df.show(args.show, False)
     return 0

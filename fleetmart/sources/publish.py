@@ -58,12 +58,12 @@ def publish_table(
 ) -> str:
     """Write ``df`` as the new build of table ``name``; returns its folder.
 
-    The same ``build_id`` overwrites only that build's own folder, so a
-    retried write of one build is idempotent.
+    Build ids are unique, so every build goes to a folder of its own and no
+    earlier build is touched.
     """
     build_id = build_id or new_build_id()
     path = f"{root.rstrip('/')}/{name}/build={build_id}"
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -6,11 +6,12 @@ recomputed from all records stored so far and its fact rows are replaced.
 A launch is touched by its own record, by a payload it lists, or by a
 tracking record whose NORAD id one of its constellation payloads lists.
 
-The fact table is partitioned into hash buckets of the launch id, and a
-batch rewrites only the buckets that hold touched launches (dynamic
-partition overwrite), so the cost of a batch follows the launches it
-touches rather than the size of the table. A commit marker per batch
-records progress; applying a batch again gives the same table.
+The fact table is split into hash buckets of the launch id. A batch writes
+a new version of only the buckets that hold touched launches, and readers
+take each bucket from its newest committed version, so the cost of a batch
+follows the launches it touches rather than the size of the table, readers
+never see a half-written version, and nothing is deleted. A commit marker
+per batch records progress; applying a batch again gives the same table.
 """
 
 from __future__ import annotations
@@ -23,7 +24,15 @@ from pyspark.sql import functions as F
 from fleetmart.plans import staging, star
 from fleetmart.session import checkpoint_root, configure, materialize
 from fleetmart.sources.schemas import source_schema
-from fleetmart.streaming.sink import batch_path, committed_batches, read_batches, write_batch
+from fleetmart.streaming.sink import (
+    _children,
+    _committed,
+    _latest_committed,
+    new_attempt_name,
+    read_batch,
+    read_batches,
+    write_batch,
+)
 
 # Number of hash buckets the fact table is split into.
 DEFAULT_BUCKETS = 64
@@ -68,10 +77,26 @@ class IncrementalLaunchFact:
     def fact_path(self) -> str:
         return f"{self.root}/fact_launches"
 
+    def _live_buckets(self) -> dict[int, str]:
+        """Folder of each bucket's newest committed version."""
+        live = {}
+        versions = [v for v in _children(self.spark, self.fact_path, "version=") if _committed(self.spark, v)]
+        for version in sorted(versions, key=lambda v: v.getName()):
+            for bucket in _children(self.spark, version.toString(), "_bucket="):
+                live[int(bucket.getName().split("=", 1)[1])] = bucket.toString()
+        return live
+
+    def _read_buckets(self, buckets=None) -> DataFrame | None:
+        live = self._live_buckets()
+        paths = [p for b, p in sorted(live.items()) if buckets is None or b in buckets]
+        if not paths:
+            return None
+        rows = self.spark.read.parquet(*paths)
+        return rows.where(~F.col("_sentinel")).drop("_sentinel")
+
     def committed(self) -> list[int]:
-        return [
-            int(p.rsplit("batch=", 1)[1]) for p in committed_batches(self.spark, f"{self.root}/commits")
-        ]
+        """Ids of the batches applied so far."""
+        return [b for b, _ in _latest_committed(self.spark, f"{self.root}/commits")]
 
     # Applying a batch.
 
@@ -112,7 +137,7 @@ class IncrementalLaunchFact:
             if df is None:
                 df = spark.createDataFrame([], source_schema(table))
             write_batch(df.select(*source_schema(table).fieldNames()), self._store(table), batch_id)
-        batch = {t: spark.read.parquet(batch_path(self._store(t), batch_id)) for t in given}
+        batch = {t: read_batch(spark, self._store(t), batch_id, source_schema(t)) for t in given}
         touched = self._touched_launches(batch["launches"], batch["payloads"], batch["satellites"])
         touched = materialize(touched.withColumn("_bucket", self._bucket(F.col("launch_id"))), "incremental_fact")
 
@@ -126,34 +151,35 @@ class IncrementalLaunchFact:
             staging.stg_calendar(spark, self.as_of),
         ).withColumn("_bucket", self._bucket(F.col("launch_id")))
 
-        buckets = touched.select("_bucket").distinct()
-        if committed_batches(spark, f"{self.root}/commits") or self._fact_exists():
-            kept = (
-                spark.read.parquet(self.fact_path)
-                .join(F.broadcast(buckets), "_bucket", "left_semi")
-                .join(touched.select("launch_id"), "launch_id", "left_anti")
+        buckets = {r["_bucket"] for r in touched.select("_bucket").distinct().collect()}
+        old = self._read_buckets(buckets)
+        if old is not None:
+            kept = old.withColumn("_bucket", self._bucket(F.col("launch_id"))).join(
+                touched.select("launch_id"), "launch_id", "left_anti"
             )
             replacement = kept.unionByName(fresh.select(*kept.columns))
         else:
             replacement = fresh
-        replacement = materialize(replacement, "incremental_fact")
-        (
-            replacement.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(self.fact_path)
+        # One placeholder row per touched bucket, so that a bucket left empty
+        # by this batch still gets a (newer) version and hides its old rows.
+        placeholders = spark.createDataFrame([(b,) for b in sorted(buckets)], "_bucket int")
+        placeholder_rows = placeholders.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in replacement.schema.fields if f.name != "_bucket"],
+            "_bucket",
+        ).withColumn("_sentinel", F.lit(True))
+        version = replacement.withColumn("_sentinel", F.lit(False)).unionByName(placeholder_rows)
+        # Versions are named by the time they are written, so the newest
+        # application of any batch wins; it was computed from all records
+        # stored so far.
+        version.write.partitionBy("_bucket").parquet(
+            f"{self.fact_path}/version={new_attempt_name().split('=', 1)[1]}"
         )
         write_batch(spark.createDataFrame([(batch_id,)], "batch long"), f"{self.root}/commits", batch_id)
 
-    def _fact_exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.fact_path)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
-
     def fact(self) -> DataFrame:
         """The launch fact with its 29 columns."""
-        if not self._fact_exists():
+        rows = self._read_buckets()
+        if rows is None:
             empty = {t: self.spark.createDataFrame([], source_schema(t)) for t in ("launches", "payloads", "satellites")}
             return star.fact_launches(
                 staging.stg_launches(empty["launches"]),
@@ -161,4 +187,4 @@ class IncrementalLaunchFact:
                 star.dim_satellites(staging.stg_satellites(empty["satellites"])),
                 staging.stg_calendar(self.spark, self.as_of),
             )
-        return self.spark.read.parquet(self.fact_path).select(*star.FACT_LAUNCH_COLUMNS)
+        return rows.select(*star.FACT_LAUNCH_COLUMNS)

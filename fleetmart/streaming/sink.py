@@ -1,56 +1,96 @@
 """An idempotent micro-batch sink: one committed folder per batch.
 
-``foreachBatch`` writes each micro-batch's output to ``<root>/batch=<id>``
-with overwrite, so when Spark replays a batch after a failure the folder is
-simply rewritten with the same rows. Readers take only folders whose write
-committed (Spark's ``_SUCCESS`` marker), so a batch interrupted halfway is
-never read. Together with the stream's checkpoint this gives exactly-once
+``foreachBatch`` writes each attempt at a micro-batch to a new folder
+``<root>/batch=<id>/attempt=<time>-<random>``. When Spark replays a batch
+after a failure, the replay writes a fresh attempt with the same rows, and
+readers take, for every batch id, only the newest attempt whose write
+committed (Spark's ``_SUCCESS`` marker). So a batch interrupted halfway is
+never read, a replayed batch is never counted twice, and nothing is ever
+deleted. Together with the stream's checkpoint this gives exactly-once
 results.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def _list_committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _children(spark: SparkSession, path: str, prefix: str) -> list:
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
         return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append((int(name.split("=", 1)[1]), status.getPath().toString()))
-    return sorted(out)
+    return [
+        s.getPath()
+        for s in fs.listStatus(jpath)
+        if s.isDirectory() and s.getPath().getName().startswith(prefix)
+    ]
+
+
+def _committed(spark: SparkSession, path) -> bool:
+    fs, _ = _fs(spark, path.toString())
+    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+
+
+def new_attempt_name() -> str:
+    """A folder name that sorts by creation time and never repeats."""
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return f"attempt={now}-{uuid.uuid4().hex[:8]}"
 
 
 def batch_path(root: str, batch_id: int) -> str:
+    """Folder holding the attempts at one batch."""
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows, replacing any earlier attempt of it."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write one attempt at a micro-batch's rows; returns its folder."""
+    path = f"{batch_path(root, batch_id)}/{new_attempt_name()}"
+    df.write.parquet(path)
+    return path
+
+
+def _latest_committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    out = []
+    for batch in _children(spark, root, "batch="):
+        attempts = sorted(
+            (a for a in _children(spark, batch.toString(), "attempt=") if _committed(spark, a)),
+            key=lambda a: a.getName(),
+        )
+        if attempts:
+            out.append((int(batch.getName().split("=", 1)[1]), attempts[-1].toString()))
+    return sorted(out)
 
 
 def committed_batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    """Folders of committed batches, oldest first (optionally only ids below ``before``)."""
-    return [p for b, p in _list_committed(spark, root) if before is None or b < before]
+    """The newest committed attempt of each batch, oldest batch first
+    (optionally only batch ids below ``before``)."""
+    return [p for b, p in _latest_committed(spark, root) if before is None or b < before]
+
+
+def read_batch(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
+    """The rows of one batch (its newest committed attempt)."""
+    for b, path in _latest_committed(spark, root):
+        if b == batch_id:
+            return spark.read.schema(schema).parquet(path)
+    raise FileNotFoundError(f"batch {batch_id} has no committed attempt under {root}")
 
 
 def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
     """All committed batch rows, each tagged with ``_batch``; empty when none."""
-    from pyspark.sql import functions as F
-
-    paths = committed_batches(spark, root, before)
-    if not paths:
+    chosen = [(b, p) for b, p in _latest_committed(spark, root) if before is None or b < before]
+    if not chosen:
         return spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("long"))
-    df = spark.read.schema(schema).parquet(*paths)
+    df = spark.read.schema(schema).parquet(*[p for _, p in chosen])
     return df.withColumn(
         "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1).cast("long")
     )
