@@ -35,6 +35,24 @@ def read_feed(
     return reader.parquet(feed_dir)
 
 
+# State store that keeps state on local disk (RocksDB) with snapshots in
+# the checkpoint, so state far larger than executor memory is fine.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    The per-satellite state holds one record per satellite, which grows with
+    the fleet; the in-memory default would have to fit it on the heap. A
+    query restarted from a checkpoint keeps the provider it started with.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _run(stream_writer, checkpoint: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -72,6 +90,7 @@ def run_satellite_state(
     sink upserts them. A record that arrives after a higher-sequence record
     of the same id never replaces it.
     """
+    use_disk_state(spark)
     feed = read_feed(spark, feed_dir, pattern, max_files_per_trigger)
     latest = feed.groupBy("id").agg(F.max(_latest_struct()).alias("latest"))
 
