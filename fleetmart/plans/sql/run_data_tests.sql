@@ -1,0 +1,185 @@
+-- The 15 declared data tests of the star tables: failures, severity and status.
+WITH fact AS (
+WITH l AS (
+    SELECT
+        l.id AS launch_id, l.rocket AS rocket_id, l.name AS launch_name,
+        l.date_utc AS launch_date_utc, l.success AS launch_success, l.net AS launch_net,
+        l."window" AS launch_window, l.upcoming AS launch_upcoming, l.failures AS launch_failures,
+        p.payload_id, c.core.core AS core_id, CAST(c.core.flight AS INTEGER) AS core_flight,
+        CAST(c.core.landing_success AS BOOLEAN) AS landing_success, c.core.landpad AS landpad_id
+    FROM launches AS l,
+        unnest(CASE WHEN len(l.payloads) > 0 THEN l.payloads ELSE [NULL::VARCHAR] END) AS p(payload_id),
+        unnest(CASE WHEN len(l.cores) > 0 THEN l.cores
+               ELSE [NULL::STRUCT(core VARCHAR, flight VARCHAR, landing_success VARCHAR, landpad VARCHAR)] END) AS c(core),
+        unnest(CASE WHEN len(l.capsules) > 0 THEN l.capsules ELSE [NULL::VARCHAR] END) AS k(capsule_id)
+),
+p AS (
+    SELECT
+        p.id AS payloads_id, p.name AS payloads_name, p.mass_kg AS payloads_mass_kg,
+        p.mass_lbs AS payloads_mass_lbs, p.reused AS payloads_reused,
+        CAST(n.norad AS INTEGER) AS norad_id
+    FROM payloads AS p,
+        unnest(CASE WHEN len(p.customers) > 0 THEN p.customers ELSE [NULL::VARCHAR] END) AS c(customer),
+        unnest(CASE WHEN len(p.norad_ids) > 0 THEN p.norad_ids ELSE [NULL::VARCHAR] END) AS n(norad),
+        unnest(CASE WHEN len(p.nationalities) > 0 THEN p.nationalities ELSE [NULL::VARCHAR] END) AS k(nationality),
+        unnest(CASE WHEN len(p.manufacturers) > 0 THEN p.manufacturers ELSE [NULL::VARCHAR] END) AS m(manufacturer)
+),
+s AS (
+    SELECT
+        id AS satellite_id, CAST(spaceTrack.NORAD_CAT_ID AS INTEGER) AS st_norad_cat_id,
+        CAST(spaceTrack.LAUNCH_DATE AS DATE) AS satellite_launch_date,
+        CAST(spaceTrack.DECAY_DATE AS DATE) AS satellite_decay_date,
+        spaceTrack.DECAY_DATE IS NULL AS is_in_orbit,
+        height_km AS satellite_height_km, velocity_kms AS satellite_velocity_kms,
+        CAST(spaceTrack.INCLINATION AS DOUBLE) AS st_inclination_deg,
+        CAST(spaceTrack.APOAPSIS AS DOUBLE) AS st_apoapsis_km,
+        CAST(spaceTrack.PERIAPSIS AS DOUBLE) AS st_periapsis_km,
+        CAST(spaceTrack.PERIOD AS DOUBLE) AS st_period_min
+    FROM satellites
+),
+cal AS (
+    SELECT CAST(d AS DATE) AS cal_date,
+           CAST(strftime(CAST(d AS DATE), '%Y%m%d') AS INTEGER) AS sk_time_id
+    FROM generate_series(DATE '2000-01-01', CAST(current_date + INTERVAL 3 YEAR AS DATE), INTERVAL 1 DAY) AS g(d)
+)
+SELECT
+    l.launch_id, l.rocket_id, l.core_id, l.landpad_id, p.payloads_id, s.satellite_id,
+    s.st_norad_cat_id, cal.sk_time_id AS launch_date_id, l.launch_name, l.launch_date_utc,
+    l.launch_success, l.launch_net, l.launch_window, l.launch_upcoming, l.launch_failures,
+    l.core_flight, l.landing_success, p.payloads_mass_kg, p.payloads_mass_lbs, p.payloads_reused,
+    s.satellite_launch_date, s.satellite_decay_date, s.is_in_orbit, s.satellite_height_km,
+    s.satellite_velocity_kms, s.st_inclination_deg, s.st_apoapsis_km, s.st_periapsis_km,
+    s.st_period_min
+FROM l
+JOIN p ON l.payload_id = p.payloads_id
+LEFT JOIN s ON p.norad_id = s.st_norad_cat_id
+LEFT JOIN cal ON cal.cal_date = CAST(l.launch_date_utc AS DATE)
+WHERE p.payloads_name ILIKE 'Starlink%'
+),
+forecast AS (
+WITH lp AS (
+    SELECT l.id AS launch_id, l.name AS launch_name, CAST(l.date_utc AS DATE) AS launch_date,
+           l.success, u.payload_id
+    FROM launches AS l, unnest(l.payloads) AS u(payload_id)
+),
+pn AS (
+    SELECT p.id AS payloads_id, CAST(u.norad AS INTEGER) AS norad_id
+    FROM payloads AS p, unnest(p.norad_ids) AS u(norad)
+    WHERE p.name ILIKE 'Starlink%'
+),
+s AS (
+    SELECT id AS satellite_id, CAST(spaceTrack.NORAD_CAT_ID AS INTEGER) AS norad_id,
+           spaceTrack.DECAY_DATE IS NULL AS is_in_orbit
+    FROM satellites
+),
+facts AS (
+    SELECT DISTINCT lp.launch_id, lp.launch_name, lp.launch_date, s.satellite_id, s.is_in_orbit
+    FROM lp JOIN pn ON lp.payload_id = pn.payloads_id JOIN s ON s.norad_id = pn.norad_id
+    WHERE lp.success
+),
+per_launch AS (
+    SELECT launch_id, min(launch_name) AS launch_name, min(launch_date) AS launch_date,
+           count(*) AS deployed, count(*) FILTER (WHERE is_in_orbit) AS in_orbit
+    FROM facts GROUP BY launch_id
+),
+history AS (
+    SELECT *,
+        row_number() OVER w AS launch_number,
+        sum(deployed) OVER w AS cum_deployed,
+        sum(in_orbit) OVER w AS cum_in_orbit
+    FROM per_launch
+    WINDOW w AS (ORDER BY launch_date ASC NULLS LAST, launch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+params AS (
+    SELECT max(launch_date) AS last_date, max(launch_number) AS n_launches,
+           CAST(max(cum_deployed) AS DOUBLE) AS total_deployed,
+           CAST(max(cum_in_orbit) AS DOUBLE) AS total_in_orbit,
+           avg(deployed) AS mean_deployed, avg(in_orbit) AS mean_in_orbit,
+           CAST(max(launch_date) - min(launch_date) AS DOUBLE) / NULLIF(count(*) - 1, 0) AS gap
+    FROM history
+),
+steps AS (
+    SELECT g.n,
+        last_date + CAST(round_even(g.n * gap, 0) AS INTEGER) AS launch_date,
+        n_launches + g.n AS launch_number,
+        CAST(round_even(mean_deployed, 0) AS BIGINT) AS deployed,
+        CAST(round_even(mean_in_orbit, 0) AS BIGINT) AS in_orbit,
+        CAST(round_even(total_deployed + g.n * mean_deployed, 0) AS BIGINT) AS cum_deployed,
+        CAST(round_even(total_in_orbit + g.n * mean_in_orbit, 0) AS BIGINT) AS cum_in_orbit
+    FROM params, range(1, 1501) AS g(n)
+),
+kept AS (
+    SELECT * FROM steps WHERE n <= (SELECT min(n) FROM steps WHERE cum_in_orbit >= 42000)
+)
+SELECT launch_id, launch_name, launch_date,
+       CAST(strftime(launch_date, '%Y%m%d') AS INTEGER) AS launch_date_id,
+       CAST(launch_number AS BIGINT) AS launch_number,
+       CAST(deployed AS BIGINT) AS satellites_deployed, CAST(in_orbit AS BIGINT) AS satellites_in_orbit,
+       CAST(cum_deployed AS BIGINT) AS cumulative_deployed, CAST(cum_in_orbit AS BIGINT) AS cumulative_in_orbit,
+       false AS is_projected
+FROM history
+UNION ALL
+SELECT NULL, 'Projected Launch #' || CAST(launch_number AS VARCHAR), launch_date,
+       CAST(strftime(launch_date, '%Y%m%d') AS INTEGER), CAST(launch_number AS BIGINT),
+       deployed, in_orbit, cum_deployed, cum_in_orbit, true
+FROM kept
+),
+rockets_dim AS (
+SELECT
+    rocket_id, rocket_name, active, first_flight, stages, description, cost_per_launch,
+    success_rate_pct, engines_number, engines_type, engines_version, engines_layout,
+    isp_sea_level, isp_vacuum, engine_loss_max, payload_leo_kg, payload_leo_lb,
+    payload_gto_kg, payload_gto_lb
+FROM (
+    SELECT
+        r.id AS rocket_id, r.name AS rocket_name, r.active, r.cost_per_launch, r.success_rate_pct,
+        r.first_flight, r.stages, r.description,
+        CAST(r.engines.number AS INTEGER) AS engines_number,
+        r.engines.type AS engines_type, r.engines.version AS engines_version,
+        r.engines.layout AS engines_layout,
+        CAST(r.engines.isp.sea_level AS INTEGER) AS isp_sea_level,
+        CAST(r.engines.isp.vacuum AS INTEGER) AS isp_vacuum,
+        CAST(r.engines.engine_loss_max AS INTEGER) AS engine_loss_max,
+        max(CASE WHEN w.pw.id = 'leo' THEN CAST(w.pw.kg AS INTEGER) END) AS payload_leo_kg,
+        max(CASE WHEN w.pw.id = 'leo' THEN CAST(w.pw.lb AS INTEGER) END) AS payload_leo_lb,
+        max(CASE WHEN w.pw.id = 'gto' THEN CAST(w.pw.kg AS INTEGER) END) AS payload_gto_kg,
+        max(CASE WHEN w.pw.id = 'gto' THEN CAST(w.pw.lb AS INTEGER) END) AS payload_gto_lb
+    FROM rockets AS r, unnest(r.payload_weights) AS w(pw)
+    GROUP BY ALL
+)
+),
+cal AS (
+    SELECT CAST(strftime(CAST(d AS DATE), '%Y%m%d') AS INTEGER) AS sk_time_id
+    FROM generate_series(DATE '2000-01-01', CAST(current_date + INTERVAL 3 YEAR AS DATE), INTERVAL 1 DAY) AS g(d)
+),
+payload_ids AS (SELECT DISTINCT id FROM payloads),
+satellite_ids AS (SELECT DISTINCT id FROM satellites),
+core_ids AS (SELECT DISTINCT id FROM cores),
+pad_ids AS (SELECT DISTINCT id FROM landpads),
+results AS (
+    SELECT 'dim_time' AS table_name, 'sk_time_id' AS column_name, 'unique' AS test, 'error' AS severity,
+        (SELECT count(*) FROM (SELECT sk_time_id FROM cal WHERE sk_time_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS failures
+    UNION ALL SELECT 'dim_time', 'sk_time_id', 'not_null', 'error', (SELECT count(*) FROM cal WHERE sk_time_id IS NULL)
+    UNION ALL SELECT 'fact_launches', 'launch_id', 'not_null', 'error', (SELECT count(*) FROM fact WHERE launch_id IS NULL)
+    UNION ALL SELECT 'fact_launches', 'payloads_id', 'not_null', 'error', (SELECT count(*) FROM fact WHERE payloads_id IS NULL)
+    UNION ALL SELECT 'fact_launches', 'payloads_id', 'relationships', 'warn',
+        (SELECT count(*) FROM fact WHERE payloads_id IS NOT NULL AND payloads_id NOT IN (SELECT id FROM payload_ids WHERE id IS NOT NULL))
+    UNION ALL SELECT 'fact_launches', 'satellite_id', 'relationships', 'warn',
+        (SELECT count(*) FROM fact WHERE satellite_id IS NOT NULL AND satellite_id NOT IN (SELECT id FROM satellite_ids WHERE id IS NOT NULL))
+    UNION ALL SELECT 'fact_launches', 'rocket_id', 'relationships', 'warn',
+        (SELECT count(*) FROM fact WHERE rocket_id IS NOT NULL AND rocket_id NOT IN (SELECT rocket_id FROM rockets_dim WHERE rocket_id IS NOT NULL))
+    UNION ALL SELECT 'fact_launches', 'core_id', 'relationships', 'warn',
+        (SELECT count(*) FROM fact WHERE core_id IS NOT NULL AND core_id NOT IN (SELECT id FROM core_ids WHERE id IS NOT NULL))
+    UNION ALL SELECT 'fact_launches', 'landpad_id', 'relationships', 'warn',
+        (SELECT count(*) FROM fact WHERE landpad_id IS NOT NULL AND landpad_id NOT IN (SELECT id FROM pad_ids WHERE id IS NOT NULL))
+    UNION ALL SELECT 'fact_launches', 'launch_date_utc', 'not_null', 'error', (SELECT count(*) FROM fact WHERE launch_date_utc IS NULL)
+    UNION ALL SELECT 'fact_forecast', 'launch_number', 'unique', 'error',
+        (SELECT count(*) FROM (SELECT launch_number FROM forecast WHERE launch_number IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'fact_forecast', 'launch_number', 'not_null', 'error', (SELECT count(*) FROM forecast WHERE launch_number IS NULL)
+    UNION ALL SELECT 'fact_forecast', 'launch_date', 'not_null', 'error', (SELECT count(*) FROM forecast WHERE launch_date IS NULL)
+    UNION ALL SELECT 'fact_forecast', 'cumulative_in_orbit', 'not_null', 'error', (SELECT count(*) FROM forecast WHERE cumulative_in_orbit IS NULL)
+    UNION ALL SELECT 'fact_forecast', 'is_projected', 'not_null', 'error', (SELECT count(*) FROM forecast WHERE is_projected IS NULL)
+)
+SELECT table_name, column_name, test, severity, CAST(failures AS BIGINT) AS failures,
+    CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
+FROM results
