@@ -168,7 +168,9 @@ def forecast_with_attrition(
     within ``horizon`` launches.
     """
     as_of = as_of or dt.date.today()
-    cur = current_satellites(read_source(spark, source_dir, "satellites")).where(
+    cur = current_satellites(
+        read_source(spark, source_dir, "satellites"), ["st_launch_date", "st_decay_date"]
+    ).where(
         F.col("st_launch_date").isNotNull() & (F.col("st_launch_date") <= F.lit(as_of))
     )
     decayed = F.col("st_decay_date").isNotNull() & (F.col("st_decay_date") <= F.lit(as_of))

@@ -48,34 +48,76 @@ def latest_records(satellites: DataFrame, keep_deleted: bool = False) -> DataFra
     )
 
 
-def typed_current(latest: DataFrame) -> DataFrame:
-    """All typed tracking columns of latest raw records, plus sequence and
-    extraction time of each record."""
+# Raw source of each typed column: a top-level column or a tracking field.
+TYPED_SOURCE = {
+    "satellite_id": ("id", None),
+    "satellite_version": ("version", None),
+    "satellite_launch_id": ("launch", None),
+    "satellite_longitude": ("longitude", None),
+    "satellite_latitude": ("latitude", None),
+    "satellite_height_km": ("height_km", None),
+    "satellite_velocity_kms": ("velocity_kms", None),
+    "st_object_name": (None, "OBJECT_NAME"),
+    "st_norad_cat_id": (None, "NORAD_CAT_ID"),
+    "st_object_id": (None, "OBJECT_ID"),
+    "st_object_type": (None, "OBJECT_TYPE"),
+    "st_classification_type": (None, "CLASSIFICATION_TYPE"),
+    "st_country_code": (None, "COUNTRY_CODE"),
+    "st_launch_date": (None, "LAUNCH_DATE"),
+    "st_decay_date": (None, "DECAY_DATE"),
+    "st_launch_site": (None, "SITE"),
+    "st_epoch": (None, "EPOCH"),
+    "st_period_min": (None, "PERIOD"),
+    "st_inclination_deg": (None, "INCLINATION"),
+    "st_apoapsis_km": (None, "APOAPSIS"),
+    "st_periapsis_km": (None, "PERIAPSIS"),
+    "st_rcs_size": (None, "RCS_SIZE"),
+    "is_in_orbit": (None, "DECAY_DATE"),
+    "last_sequence": ("_sdc_sequence", None),
+    "last_extracted_at": ("_sdc_extracted_at", None),
+}
+
+
+def current_satellites(satellites: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per live satellite id, typed from its latest record.
+
+    Only the raw fields behind ``columns`` (all typed columns by default)
+    travel through the reduction, so a report that needs three columns
+    shuffles three fields per record rather than the whole record. Casts
+    apply to the latest record of each id.
+    """
+    columns = list(columns or TYPED_SOURCE)
+    if "satellite_id" not in columns:
+        columns = ["satellite_id"] + columns
+    tops = sorted({TYPED_SOURCE[c][0] for c in columns if TYPED_SOURCE[c][0]} - {"id", "_sdc_sequence"})
+    fields = sorted({TYPED_SOURCE[c][1] for c in columns if TYPED_SOURCE[c][1]})
+    keep = ["id", "_sdc_sequence", "_sdc_deleted_at", *[t for t in tops if t != "_sdc_deleted_at"]]
+    picked = [F.col(c) for c in keep]
+    if fields:
+        picked.append(F.struct(*[F.col(f"spaceTrack.{f}").alias(f) for f in fields]).alias("spaceTrack"))
+    return typed_latest(latest_records(satellites.select(*picked)), columns)
+
+
+def typed_latest(latest: DataFrame, columns: list[str]) -> DataFrame:
+    """Typed columns of latest raw tracking records."""
     typed = satellite_typed_columns()
-    return latest.select(
-        *[c.alias(name) for name, c in typed.items()],
-        F.col("_sdc_sequence").alias("last_sequence"),
-        F.col("_sdc_extracted_at").alias("last_extracted_at"),
-    )
-
-
-def current_satellites(satellites: DataFrame) -> DataFrame:
-    """One row per live satellite id: its latest record with all typed fields."""
-    return typed_current(latest_records(satellites))
+    typed["last_sequence"] = F.col("_sdc_sequence")
+    typed["last_extracted_at"] = F.col("_sdc_extracted_at")
+    return latest.select(*[typed[c].alias(c) for c in columns])
 
 
 def satellites_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current satellite state from the whole change log (the published columns)."""
-    return current_satellites(read_source(spark, source_dir, "satellites")).select(*CURRENT_COLUMNS)
+    return current_satellites(read_source(spark, source_dir, "satellites"), CURRENT_COLUMNS)
 
 
-def _current(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current_satellites(read_source(spark, source_dir, "satellites"))
+def _current(spark: SparkSession, source_dir: str, columns: list[str]) -> DataFrame:
+    return current_satellites(read_source(spark, source_dir, "satellites"), columns)
 
 
 def satellites_per_launch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per launch id: current satellites, those in orbit, decayed, mean altitude."""
-    cur = _current(spark, source_dir)
+    cur = _current(spark, source_dir, ["satellite_launch_id", "is_in_orbit", "satellite_height_km"])
     return (
         cur.groupBy("satellite_launch_id")
         .agg(
@@ -95,7 +137,7 @@ def satellites_per_launch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def satellite_lifetime_by_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per version: decayed satellites and their lifetime in days."""
-    cur = _current(spark, source_dir).where(
+    cur = _current(spark, source_dir, ["satellite_version", "st_launch_date", "st_decay_date"]).where(
         F.col("st_launch_date").isNotNull() & F.col("st_decay_date").isNotNull()
     )
     life = F.datediff("st_decay_date", "st_launch_date")
@@ -109,7 +151,9 @@ def satellite_lifetime_by_version(spark: SparkSession, source_dir: str) -> DataF
 
 def decay_events_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Satellites that decayed per month and version, with mean age at decay."""
-    cur = _current(spark, source_dir).where(F.col("st_decay_date").isNotNull())
+    cur = _current(spark, source_dir, ["satellite_version", "st_launch_date", "st_decay_date"]).where(
+        F.col("st_decay_date").isNotNull()
+    )
     return cur.groupBy(
         first_of_month("st_decay_date").alias("month"), "satellite_version"
     ).agg(
@@ -120,7 +164,7 @@ def decay_events_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orbit_shell_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Satellites in orbit per whole-degree inclination and 50 km altitude band."""
-    cur = _current(spark, source_dir).where(
+    cur = _current(spark, source_dir, ["is_in_orbit", "st_inclination_deg", "satellite_height_km"]).where(
         F.col("is_in_orbit")
         & F.col("st_inclination_deg").isNotNull()
         & F.col("satellite_height_km").isNotNull()
@@ -141,7 +185,7 @@ def satellites_by_rocket(spark: SparkSession, source_dir: str) -> DataFrame:
     one row per launch and the hot launch cannot skew it.
     """
     per_launch = (
-        _current(spark, source_dir)
+        _current(spark, source_dir, ["satellite_launch_id", "is_in_orbit"])
         .groupBy("satellite_launch_id")
         .agg(
             F.count(F.lit(1)).alias("satellites"),
@@ -206,7 +250,8 @@ def fleet_in_orbit_by_date(
     spark: SparkSession, source_dir: str, as_of: dt.date | None = None
 ) -> DataFrame:
     """Daily count of satellites launched so far and actually in orbit."""
-    return fleet_in_orbit(_current(spark, source_dir), as_of or dt.date.today())
+    current = _current(spark, source_dir, ["st_launch_date", "st_decay_date"])
+    return fleet_in_orbit(current, as_of or dt.date.today())
 
 
 def survival_curve(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -218,7 +263,7 @@ def survival_curve(spark: SparkSession, source_dir: str, as_of: dt.date | None =
     most one row per distinct age in days.
     """
     as_of = as_of or dt.date.today()
-    cur = _current(spark, source_dir).where(
+    cur = _current(spark, source_dir, ["satellite_version", "st_launch_date", "st_decay_date"]).where(
         F.col("st_launch_date").isNotNull() & (F.col("st_launch_date") <= F.lit(as_of))
     )
     is_event = F.col("st_decay_date").isNotNull() & (F.col("st_decay_date") <= F.lit(as_of))
@@ -255,7 +300,7 @@ def sample_satellites(
     ``fraction`` of the hash range, so the draw depends only on the id and
     the seed, not on partitioning or row order.
     """
-    cur = _current(spark, source_dir)
+    cur = _current(spark, source_dir, ["satellite_version", "satellite_launch_id", "is_in_orbit"])
     unit = F.xxhash64(F.lit(seed), F.col("satellite_id")).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(
         float(1 << 53)
     )
@@ -271,7 +316,9 @@ def approx_height_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     version is combined on the map side; its rank error is at most
     1/10,000 of the group size, and every value returned is observed.
     """
-    cur = _current(spark, source_dir).where(F.col("satellite_height_km").isNotNull())
+    cur = _current(spark, source_dir, ["satellite_version", "satellite_height_km"]).where(
+        F.col("satellite_height_km").isNotNull()
+    )
     q = F.percentile_approx("satellite_height_km", [0.1, 0.5, 0.9], 10000)
     return cur.groupBy("satellite_version").agg(
         F.count(F.lit(1)).alias("n"), q.alias("_q")

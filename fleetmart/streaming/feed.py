@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetmart.plans.satellites import CURRENT_COLUMNS, typed_current
+from fleetmart.plans.satellites import CURRENT_COLUMNS, typed_latest
 from fleetmart.session import configure, work_dir
 from fleetmart.sources.schemas import source_schema
 from fleetmart.streaming.sink import committed_batches, read_batches, write_batch
@@ -117,7 +117,7 @@ def read_satellite_state(spark: SparkSession, table_root: str) -> DataFrame:
     rows = read_batches(spark, table_root, schema)
     merged = rows.groupBy("id").agg(F.max("latest").alias("latest"))
     raw = merged.select("id", "latest.*").where(F.col("_sdc_deleted_at").isNull())
-    return typed_current(raw).select(*CURRENT_COLUMNS)
+    return typed_latest(raw, CURRENT_COLUMNS)
 
 
 def satellite_state_stream(
