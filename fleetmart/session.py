@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,15 +53,6 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/fleetmart/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
-
-
 def materialize(df, purpose: str):
     """Write ``df`` once as Parquet below the checkpoint root and read it back.
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from fleetmart.plans.satellites import CURRENT_COLUMNS, typed_latest
 from fleetmart.session import configure, work_dir
 from fleetmart.sources.schemas import source_schema
-from fleetmart.streaming.sink import committed_batches, read_batches, write_batch
+from fleetmart.streaming.sink import read_batches, write_batch
 
 
 def read_feed(
@@ -312,13 +312,3 @@ def launch_feed_stream(
     table_root, checkpoint = _folders(spark, "launch_feed", table_root, checkpoint)
     run_launch_feed(spark, feed_dir, table_root, checkpoint, pattern)
     return read_launch_feed(spark, table_root)
-
-
-__all__ = [
-    "committed_batches",
-    "decay_alerts_stream",
-    "launch_feed_stream",
-    "read_feed",
-    "satellite_state_stream",
-    "satellites_received_hourly",
-]
