@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from fleetmart.plans.satellites import CURRENT_COLUMNS, typed_latest
 from fleetmart.session import configure, work_dir
 from fleetmart.sources.schemas import source_schema
-from fleetmart.streaming.sink import read_batches, write_batch
+from fleetmart.streaming.sink import compact, read_state, write_batch
 
 
 def read_feed(
@@ -102,7 +102,14 @@ def run_satellite_state(
 
 def read_satellite_state(spark: SparkSession, table_root: str) -> DataFrame:
     """The current-state table: one row per id whose latest record is live."""
-    schema = T.StructType(
+    schema = _state_schema()
+    merged = _reduce_state(read_state(spark, table_root, schema))
+    raw = merged.select("id", "latest.*").where(F.col("_sdc_deleted_at").isNull())
+    return typed_latest(raw, CURRENT_COLUMNS)
+
+
+def _state_schema() -> T.StructType:
+    return T.StructType(
         [
             T.StructField("id", T.StringType()),
             T.StructField(
@@ -114,10 +121,15 @@ def read_satellite_state(spark: SparkSession, table_root: str) -> DataFrame:
             ),
         ]
     )
-    rows = read_batches(spark, table_root, schema)
-    merged = rows.groupBy("id").agg(F.max("latest").alias("latest"))
-    raw = merged.select("id", "latest.*").where(F.col("_sdc_deleted_at").isNull())
-    return typed_latest(raw, CURRENT_COLUMNS)
+
+
+def _reduce_state(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.max("latest").alias("latest"))
+
+
+def compact_satellite_state(spark: SparkSession, table_root: str) -> int | None:
+    """Fold all committed batches of the state table into a new base."""
+    return compact(spark, table_root, _state_schema(), _reduce_state)
 
 
 def satellite_state_stream(
@@ -171,11 +183,20 @@ def run_received_hourly(
     _run(feed.writeStream.foreachBatch(count_batch), checkpoint)
 
 
-def read_received_hourly(spark: SparkSession, table_root: str) -> DataFrame:
-    counts = read_batches(spark, table_root, T.StructType.fromDDL(_HOURLY_SCHEMA))
-    per_id = counts.groupBy("window_start", "id").agg(
-        F.sum("records").alias("records"), F.sum("decayed_records").alias("decayed_records")
+def _reduce_hourly(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "id").agg(
+        F.sum("records").cast("long").alias("records"),
+        F.sum("decayed_records").cast("long").alias("decayed_records"),
     )
+
+
+def compact_received_hourly(spark: SparkSession, table_root: str) -> int | None:
+    """Fold all committed batches of the hourly counts into a new base."""
+    return compact(spark, table_root, T.StructType.fromDDL(_HOURLY_SCHEMA), _reduce_hourly)
+
+
+def read_received_hourly(spark: SparkSession, table_root: str) -> DataFrame:
+    per_id = _reduce_hourly(read_state(spark, table_root, T.StructType.fromDDL(_HOURLY_SCHEMA)))
     return per_id.groupBy("window_start").agg(
         F.sum("records").cast("long").alias("records"),
         F.count(F.lit(1)).alias("satellites"),
@@ -236,7 +257,7 @@ def run_decay_alerts(
             F.col("a.decay_date").alias("decay_date"),
             F.col("a.seq").alias("alert_sequence"),
         )
-        earlier = read_batches(spark, table_root, alert_schema, before=batch_id).select(
+        earlier = read_state(spark, table_root, alert_schema, upto=batch_id - 1).select(
             F.col("satellite_id").alias("_done")
         )
         fresh = alerts.join(earlier, F.col("satellite_id") == F.col("_done"), "left_anti")
@@ -246,7 +267,12 @@ def run_decay_alerts(
 
 
 def read_decay_alerts(spark: SparkSession, table_root: str) -> DataFrame:
-    return read_batches(spark, table_root, T.StructType.fromDDL(_ALERT_SCHEMA)).drop("_batch")
+    return read_state(spark, table_root, T.StructType.fromDDL(_ALERT_SCHEMA))
+
+
+def compact_decay_alerts(spark: SparkSession, table_root: str) -> int | None:
+    """Gather all committed alert batches into a new base."""
+    return compact(spark, table_root, T.StructType.fromDDL(_ALERT_SCHEMA), lambda rows: rows)
 
 
 def decay_alerts_stream(
@@ -292,9 +318,17 @@ def run_launch_feed(
     _run(feed.writeStream.foreachBatch(count_batch), checkpoint)
 
 
+def _reduce_launch_feed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("satellite_launch_id", "id").agg(F.sum("records").cast("long").alias("records"))
+
+
+def compact_launch_feed(spark: SparkSession, table_root: str) -> int | None:
+    """Fold all committed batches of the per-launch counts into a new base."""
+    return compact(spark, table_root, T.StructType.fromDDL(_LAUNCH_SCHEMA), _reduce_launch_feed)
+
+
 def read_launch_feed(spark: SparkSession, table_root: str) -> DataFrame:
-    counts = read_batches(spark, table_root, T.StructType.fromDDL(_LAUNCH_SCHEMA))
-    per_id = counts.groupBy("satellite_launch_id", "id").agg(F.sum("records").alias("records"))
+    per_id = _reduce_launch_feed(read_state(spark, table_root, T.StructType.fromDDL(_LAUNCH_SCHEMA)))
     return per_id.groupBy("satellite_launch_id").agg(
         F.sum("records").cast("long").alias("records"),
         F.count(F.lit(1)).alias("satellites"),

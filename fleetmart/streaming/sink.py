@@ -8,6 +8,11 @@ committed (Spark's ``_SUCCESS`` marker). So a batch interrupted halfway is
 never read, a replayed batch is never counted twice, and nothing is ever
 deleted. Together with the stream's checkpoint this gives exactly-once
 results.
+
+So that reads do not grow with the whole history of batches, a job can
+compact: it writes the reduced state of all batches up to some id as a
+``base=<id>`` folder, and readers then take the newest committed base plus
+only the batches after it.
 """
 
 from __future__ import annotations
@@ -85,9 +90,62 @@ def read_batch(spark: SparkSession, root: str, batch_id: int, schema) -> DataFra
     raise FileNotFoundError(f"batch {batch_id} has no committed attempt under {root}")
 
 
-def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
-    """All committed batch rows, each tagged with ``_batch``; empty when none."""
-    chosen = [(b, p) for b, p in _latest_committed(spark, root) if before is None or b < before]
+def latest_base(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """The newest committed compacted base: (last batch id it covers, folder)."""
+    bases = [b for b in _children(spark, root, "base=") if _committed(spark, b)]
+    if not bases:
+        return None
+    newest = sorted(bases, key=lambda b: b.getName())[-1]
+    return int(newest.getName().split("=", 1)[1].split("-", 1)[0]), newest.toString()
+
+
+def read_state(spark: SparkSession, root: str, schema, upto: int | None = None) -> DataFrame:
+    """Rows of the newest base plus every committed batch after it (up to
+    batch ``upto`` when given).
+
+    The caller reduces them exactly as it reduces batches, so the result is
+    the same with or without compaction.
+    """
+    base = latest_base(spark, root)
+    limit = None if upto is None else upto + 1
+    if base is None:
+        return read_batches(spark, root, schema, before=limit).drop("_batch")
+    covered, path = base
+    later = read_batches(spark, root, schema, before=limit, after=covered).drop("_batch")
+    return spark.read.schema(schema).parquet(path).unionByName(later)
+
+
+def compact(spark: SparkSession, root: str, schema, reduce) -> int | None:
+    """Write the reduced state of all committed batches as a new base.
+
+    ``reduce`` maps rows of :func:`read_state` to rows of the same schema.
+    The base covers the batches committed when compaction starts; batches
+    committed meanwhile stay outside it and are read after it. Returns the
+    last batch id the base covers (None when there is no batch).
+    """
+    latest = _latest_committed(spark, root)
+    if not latest:
+        return None
+    last = latest[-1][0]
+    state = reduce(read_state(spark, root, schema, upto=last))
+    state.write.parquet(f"{root.rstrip('/')}/base={last:012d}-{new_attempt_name().split('=', 1)[1]}")
+    return last
+
+
+def read_batches(
+    spark: SparkSession,
+    root: str,
+    schema,
+    before: int | None = None,
+    after: int | None = None,
+) -> DataFrame:
+    """Committed batch rows (ids below ``before`` and above ``after`` when
+    given), each tagged with ``_batch``; empty when none."""
+    chosen = [
+        (b, p)
+        for b, p in _latest_committed(spark, root)
+        if (before is None or b < before) and (after is None or b > after)
+    ]
     if not chosen:
         return spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("long"))
     df = spark.read.schema(schema).parquet(*[p for _, p in chosen])

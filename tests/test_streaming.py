@@ -28,7 +28,7 @@ def _publish(staging, feed_dir, files):
         os.link(os.path.join(staging, name), os.path.join(feed_dir, name))
 
 
-def _run_in_two_halves(spark, sf0001, scratch, runner, reader):
+def _run_in_two_halves(spark, sf0001, scratch, runner, reader, compactor=None):
     feed_dir = os.path.join(scratch, "feed")
     os.makedirs(feed_dir)
     staging, files = _write_feed_files(spark, sf0001, feed_dir, 6)
@@ -37,6 +37,8 @@ def _run_in_two_halves(spark, sf0001, scratch, runner, reader):
     _publish(staging, feed_dir, files[:3])
     runner(spark, feed_dir, table, checkpoint, "*.parquet", 1)
     first = len(committed_batches(spark, table))
+    if compactor is not None:
+        assert compactor(spark, table) == first - 1
     _publish(staging, feed_dir, files[3:])
     runner(spark, feed_dir, table, checkpoint, "*.parquet", 1)
     assert len(committed_batches(spark, table)) > first
@@ -96,3 +98,30 @@ def test_replayed_batch_is_rewritten_not_added(spark, scratch):
     rows = read_batches(spark, root, df.schema).collect()
     assert len(rows) == 3
     assert len(committed_batches(spark, root)) == 2
+
+
+def test_compacted_state_reads_the_same(spark, sf0001, scratch):
+    out = _run_in_two_halves(
+        spark, sf0001, scratch, feed.run_satellite_state, feed.read_satellite_state,
+        feed.compact_satellite_state,
+    )
+    assert_same_rows(out.toPandas(), satellites_merge(spark, sf0001).toPandas())
+
+
+def test_compacted_counts_and_alerts_read_the_same(spark, sf0001, scratch):
+    sats = read_source(spark, sf0001, "satellites")
+    counts = _run_in_two_halves(
+        spark, sf0001, os.path.join(scratch, "a"), feed.run_launch_feed, feed.read_launch_feed,
+        feed.compact_launch_feed,
+    )
+    expected = sats.groupBy(F.col("launch").alias("satellite_launch_id")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("id").alias("satellites")
+    )
+    assert_same_rows(counts.toPandas(), expected.toPandas())
+    alerts = _run_in_two_halves(
+        spark, sf0001, os.path.join(scratch, "b"), feed.run_decay_alerts, feed.read_decay_alerts,
+        feed.compact_decay_alerts,
+    )
+    ids = [r.satellite_id for r in alerts.collect()]
+    decayed = sats.where(F.col("spaceTrack.DECAY_DATE").isNotNull()).select("id").distinct().count()
+    assert len(ids) == len(set(ids)) == decayed
