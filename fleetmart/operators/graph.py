@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from fleetmart.session import materialize
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(
+    vertices: DataFrame, edges: DataFrame, max_rounds: int = 200, jumps: int = 2
+) -> DataFrame:
     """Label each vertex with the smallest vertex key of its component.
 
     ``vertices`` has one column ``v``; ``edges`` has ``src`` and ``dst``
     (undirected; self loops and repeats are harmless). Returns ``v`` and
     ``component``. Vertices without edges are their own component.
+    ``jumps`` pointer jumps per round shorten label chains faster; each is
+    one join with the vertex table.
     """
     both = (
         edges.select("src", "dst")
@@ -47,12 +51,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         # Many vertices share the label of a large component, but the lookup
         # side holds one row per vertex, so adaptive execution can split the
         # hot key on the probe side.
-        lookup = step.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
-        jumped = step.join(lookup, F.col("label") == F.col("_lv"), "left").select(
-            "v",
-            F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"),
-            "_old",
-        )
+        jumped = step
+        for _ in range(jumps):
+            lookup = jumped.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
+            jumped = jumped.join(lookup, F.col("label") == F.col("_lv"), "left").select(
+                "v",
+                F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"),
+                "_old",
+            )
         jumped = materialize(jumped.withColumn("_changed", F.col("label") != F.col("_old")), "components")
         labels = jumped.select("v", "label")
         if jumped.where(F.col("_changed")).limit(1).count() == 0:
