@@ -160,19 +160,20 @@ def forecast_with_attrition(
     satellite-day in orbit (exposure runs from launch to decay, or to
     ``as_of``). Launches continue at the forecast's mean cadence and mean
     deployed satellites per launch; between launches the fleet in orbit
-    shrinks by ``exp(-hazard * gap)``. Starting from the satellites in orbit
-    on ``as_of``, after ``n`` launches the fleet is
-    ``I0 * q^n + y * (1 - q^n) / (1 - q)`` with ``q = exp(-hazard * gap)``,
-    which levels off at ``y / (1 - q)``. One row per projected launch up to
-    the first whose rounded fleet reaches the target; none if it does not
-    within ``horizon`` launches.
+    shrinks by ``q = exp(-hazard * gap)``. Starting from the satellites in
+    orbit on ``as_of``, after ``n`` launches the fleet is
+    ``I0 * q^n + y * (1 - q^n) / (1 - q)``, which levels off at
+    ``y / (1 - q)``.
+
+    One row: the estimates, that ceiling (``steady_state_in_orbit``), and
+    the first projected launch whose rounded fleet reaches the target with
+    its date; those two are NULL when the target is not reached within
+    ``horizon`` launches (always so when the ceiling is below the target).
     """
     as_of = as_of or dt.date.today()
     cur = current_satellites(
         read_source(spark, source_dir, "satellites"), ["st_launch_date", "st_decay_date"]
-    ).where(
-        F.col("st_launch_date").isNotNull() & (F.col("st_launch_date") <= F.lit(as_of))
-    )
+    ).where(F.col("st_launch_date").isNotNull() & (F.col("st_launch_date") <= F.lit(as_of)))
     decayed = F.col("st_decay_date").isNotNull() & (F.col("st_decay_date") <= F.lit(as_of))
     end = F.when(decayed, F.col("st_decay_date")).otherwise(F.lit(as_of))
     hazard = cur.agg(
@@ -190,23 +191,26 @@ def forecast_with_attrition(
 
     def fleet_after(n):
         qn = F.pow(q, n)
-        steady = F.when(q < 1, F.col("mean_b") * (1 - qn) / (1 - q)).otherwise(F.col("mean_b") * n)
-        return F.col("in_orbit_now") * qn + steady
+        added = F.when(q < 1, F.col("mean_b") * (1 - qn) / (1 - q)).otherwise(F.col("mean_b") * n)
+        return F.col("in_orbit_now") * qn + added
 
     first_hit = F.array_min(
         F.filter(
             F.sequence(F.lit(1), F.lit(horizon)), lambda n: F.rint(fleet_after(n)) >= F.lit(target)
         )
     )
-    steps = both.withColumn("_first", first_hit).where(F.col("_first").isNotNull())
-    steps = steps.select("*", F.explode(F.sequence(F.lit(1), F.col("_first"))).alias("n"))
-    n = F.col("n")
-    return steps.select(
-        (F.col("last_number") + n).cast("long").alias("launch_number"),
-        F.date_add(F.col("last_date"), F.rint(n * F.col("gap_days")).cast("int")).alias("launch_date"),
+    with_hit = both.withColumn("_n", first_hit)
+    n = F.col("_n")
+    return with_hit.select(
+        F.lit(target).cast("long").alias("target"),
         F.col("hazard").alias("daily_decay_rate"),
-        F.rint(fleet_after(n)).cast("long").alias("expected_in_orbit"),
-        (F.rint(fleet_after(n)) >= F.lit(target)).alias("reaches_target"),
+        F.col("gap_days").alias("mean_days_between_launches"),
+        F.col("mean_b").alias("satellites_per_launch"),
+        F.col("in_orbit_now").cast("long").alias("in_orbit_now"),
+        F.when(q < 1, F.col("mean_b") / (1 - q)).alias("steady_state_in_orbit"),
+        (F.col("last_number") + n).cast("long").alias("reached_launch_number"),
+        F.date_add(F.col("last_date"), F.rint(n * F.col("gap_days")).cast("int")).alias("reached_date"),
+        F.rint(fleet_after(n)).cast("long").alias("reached_in_orbit"),
     )
 
 

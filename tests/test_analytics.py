@@ -214,3 +214,29 @@ def test_payload_name_audit_matches_python_on_the_tables(spark, data_root):
             if strict != loose or ("starlink" in r.name.lower() and not strict and not loose):
                 expected[r.id] = (strict, loose)
         assert got == expected
+
+
+def test_forecast_with_attrition_matches_a_step_by_step_projection(spark, sf001):
+    for target in (5000, 42000):
+        (row,) = forecasting.forecast_with_attrition(spark, sf001, target=target, as_of=AS_OF).collect()
+        cur = satellites.current_satellites(
+            read_source(spark, sf001, "satellites"), ["st_launch_date", "st_decay_date"]
+        ).toPandas()
+        cur = cur[cur["st_launch_date"].notna() & (cur["st_launch_date"] <= AS_OF)]
+        decayed = cur["st_decay_date"].notna() & (cur["st_decay_date"].map(lambda d: d is not None and d <= AS_OF))
+        end = [d if e else AS_OF for d, e in zip(cur["st_decay_date"], decayed)]
+        exposure = sum(max((e - l).days, 0) for e, l in zip(end, cur["st_launch_date"]))
+        assert math.isclose(row.daily_decay_rate, decayed.sum() / exposure, rel_tol=1e-12)
+        assert row.in_orbit_now == int((~decayed).sum())
+        q = math.exp(-row.daily_decay_rate * row.mean_days_between_launches)
+        fleet, reached = float(row.in_orbit_now), None
+        for n in range(1, 1501):
+            fleet = fleet * q + row.satellites_per_launch
+            if round(fleet) >= target and reached is None:
+                reached = n
+                break
+        if reached is None:
+            assert row.reached_launch_number is None
+        else:
+            hist = star.launch_history(star.StarInputs(spark, sf001).deployments()).count()
+            assert row.reached_launch_number == hist + reached
