@@ -61,11 +61,17 @@ def failure_count(test: DataTest, tables: dict[str, DataFrame]) -> DataFrame:
     elif test.test == "not_null":
         failing = not_null_violations(df.select(test.column_name), test.column_name)
     elif test.test == "relationships":
-        failing = relationship_violations(
-            df.select(test.column_name),
-            test.column_name,
-            tables[test.parent_table],
-            test.parent_field,
+        # Count child rows per value first: the anti join then sees one row
+        # per distinct value, however many rows carry it.
+        col = test.column_name
+        per_value = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+        missing = relationship_violations(per_value, col, tables[test.parent_table], test.parent_field)
+        return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("failures")).select(
+            F.lit(test.table_name).alias("table_name"),
+            F.lit(test.column_name).alias("column_name"),
+            F.lit(test.test).alias("test"),
+            F.lit(test.severity).alias("severity"),
+            F.col("failures").cast("long").alias("failures"),
         )
     else:
         raise ValueError(f"unknown test {test.test}")

@@ -131,7 +131,8 @@ def star_tables(spark: SparkSession, source_dir: str, as_of: dt.date | None = No
     per test.
     """
     inputs = star.StarInputs(spark, source_dir, as_of)
-    fact = materialize(inputs.fact(), "data_tests")
+    tested = sorted({t.column_name for t in STAR_TESTS if t.table_name == "fact_launches"})
+    fact = materialize(inputs.fact().select(*tested), "data_tests")
     return {
         "dim_time": star.dim_time(inputs.calendar()),
         "fact_launches": fact,

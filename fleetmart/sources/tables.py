@@ -44,15 +44,15 @@ def read_source(spark: SparkSession, source_dir: str, name: str, strict: bool =
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Spread a scan of fewer files than the cluster has cores.
 
-    A source stored as a few large row groups is read by a few tasks, and
-    everything that is flattened from it and joined by broadcast stays in
-    those tasks. Spreading it costs one shuffle of a small input; a large
-    input already has more file splits than cores and is left alone.
+    A source stored as a few files of large row groups is read by a few
+    tasks, and everything that is flattened from it and joined by broadcast
+    stays in those tasks. Spreading it costs one shuffle of a small input;
+    a large input already has more files than cores and is left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 
