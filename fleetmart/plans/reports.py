@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from fleetmart.functions.json import json_array_field
 from fleetmart.functions.scalar import first_of_month, pct_one_decimal
 from fleetmart.plans.staging import stg_calendar, stg_launches
+from fleetmart.operators.series import running_totals
 from fleetmart.plans.star import CONSTELLATION_PREFIX
 from fleetmart.sources.schemas import METADATA_SOURCES
 from fleetmart.sources.tables import read_source
@@ -89,22 +90,47 @@ def launches_by_weekday(spark: SparkSession, source_dir: str, as_of=None) -> Dat
 
 
 def core_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each booster flight with the days since the same core's previous flight."""
+    """Each booster flight with the days since the same core's previous flight.
+
+    Flights are numbered in one global order (core, date, launch) with the
+    range-partitioned running count, so a core with a very large share of
+    the flights is still spread over many tasks. A flight's predecessor is
+    the flight numbered one lower when it belongs to the same core (an
+    equi-join on the number), and its position within the core is its
+    number minus the core's first number.
+    """
     flights = (
         stg_launches(read_source(spark, source_dir, "launches"))
         .select("core_id", "launch_id", F.to_date("launch_date_utc").alias("launch_date"))
         .where(F.col("core_id").isNotNull() & F.col("launch_date").isNotNull())
         .distinct()
-    )
-    w = Window.partitionBy("core_id").orderBy("launch_date", "launch_id")
-    prev_date = F.lag("launch_date").over(w)
-    return flights.select(
-        "core_id",
-        "launch_id",
-        "launch_date",
-        F.row_number().over(w).cast("long").alias("flight_seq"),
-        F.lag("launch_id").over(w).alias("previous_launch_id"),
-        F.datediff("launch_date", prev_date).cast("int").alias("days_since_previous"),
+        .withColumn("_one", F.lit(1))
+    )
+    numbered = running_totals(
+        flights,
+        [F.col("core_id"), F.col("launch_date"), F.col("launch_id")],
+        {"_seen": "_one"},
+        "_n",
+    )
+    firsts = numbered.groupBy(F.col("core_id").alias("_core")).agg(F.min("_n").alias("_first"))
+    previous = numbered.select(
+        (F.col("_n") + 1).alias("_n"),
+        F.col("core_id").alias("_prev_core"),
+        F.col("launch_id").alias("previous_launch_id"),
+        F.col("launch_date").alias("_prev_date"),
+    )
+    same_core = F.col("_prev_core") == F.col("core_id")
+    return (
+        numbered.join(firsts, F.col("core_id") == F.col("_core"))
+        .join(previous, "_n", "left")
+        .select(
+            "core_id",
+            "launch_id",
+            "launch_date",
+            (F.col("_n") - F.col("_first") + 1).cast("long").alias("flight_seq"),
+            F.when(same_core, F.col("previous_launch_id")).alias("previous_launch_id"),
+            F.when(same_core, F.datediff("launch_date", "_prev_date")).cast("int").alias("days_since_previous"),
+        )
     )
 
 
