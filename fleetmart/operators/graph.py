@@ -1,12 +1,22 @@
 """Connected components of a graph held as vertex and edge DataFrames.
 
-Minimum-label propagation with pointer jumping: every round each vertex
-takes the smallest label among itself and its neighbours, then the label of
-its label. Labels only decrease, and pointer jumping halves label chains,
-so the number of rounds grows with the logarithm of the component
-diameter. Each round's labels are written to the shared checkpoint folder,
-which keeps lineage short and lets a lost executor recompute only the
-current round.
+The edges are rewritten by alternating two star operations until they stop
+changing (Kiveris et al., "Connected Components in MapReduce and Beyond",
+2014):
+
+* large star: every vertex links each larger neighbour to the smallest of
+  itself and its neighbours;
+* small star: every vertex links itself and each smaller neighbour to the
+  smallest of those.
+
+Both keep every component connected and only ever move edges towards
+smaller vertices, so the graph ends as one star per component, centred on
+its smallest vertex, after O(log^2 n) rounds. Each step is a grouped
+minimum, one join and a distinct, all keyed by vertex; a star centre with
+very many edges is a skewed join key whose other side holds one row, which
+adaptive execution splits. Each step's edges are written to the shared
+checkpoint folder, which keeps lineage short and lets a lost executor
+recompute only the current step.
 """
 
 from __future__ import annotations
@@ -17,52 +27,67 @@ from pyspark.sql import functions as F
 from fleetmart.session import materialize
 
 
-def connected_components(
-    vertices: DataFrame, edges: DataFrame, max_rounds: int = 200, jumps: int = 2
-) -> DataFrame:
+def _undirected(pairs: DataFrame) -> DataFrame:
+    """Both directions of each pair, without self loops or repeats."""
+    both = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    )
+    return both.where(F.col("src") != F.col("dst")).distinct()
+
+
+def large_star(edges: DataFrame) -> DataFrame:
+    """Link each vertex's larger neighbours to its smallest closed neighbour."""
+    smallest = edges.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("m"))
+    pairs = (
+        edges.where(F.col("dst") > F.col("src"))
+        .join(smallest, "src")
+        .select(F.col("dst").alias("a"), F.col("m").alias("b"))
+    )
+    return _undirected(pairs)
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """Link each vertex and its smaller neighbours to the smallest of them."""
+    lower = edges.where(F.col("dst") < F.col("src"))
+    smallest = lower.groupBy("src").agg(F.min("dst").alias("m"))
+    to_smallest = lower.join(smallest, "src").select(F.col("dst").alias("a"), F.col("m").alias("b"))
+    self_link = smallest.select(F.col("src").alias("a"), F.col("m").alias("b"))
+    return _undirected(to_smallest.unionByName(self_link))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label each vertex with the smallest vertex key of its component.
 
     ``vertices`` has one column ``v``; ``edges`` has ``src`` and ``dst``
     (undirected; self loops and repeats are harmless). Returns ``v`` and
     ``component``. Vertices without edges are their own component.
-    ``jumps`` pointer jumps per round shorten label chains faster; each is
-    one join with the vertex table.
     """
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-        .distinct()
+    current = materialize(
+        _undirected(
+            edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select(
+                F.col("src").alias("a"), F.col("dst").alias("b")
+            )
+        ),
+        "components",
     )
-    both = materialize(both, "components")
-    labels = materialize(vertices.select("v").distinct().select("v", F.col("v").alias("label")), "components")
     for _ in range(max_rounds):
-        neighbour_min = (
-            both.join(labels.select(F.col("v").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("v"))
-            .agg(F.min("label").alias("_nbr"))
-        )
-        step = labels.join(neighbour_min, "v", "left").select(
-            "v",
-            F.col("label").alias("_old"),
-            F.least(F.col("label"), F.coalesce(F.col("_nbr"), F.col("label"))).alias("label"),
+        after_large = materialize(large_star(current), "components")
+        after_small = materialize(small_star(after_large), "components")
+        unchanged = (
+            after_small.subtract(current).limit(1).count() == 0
+            and current.subtract(after_small).limit(1).count() == 0
         )
-        # Pointer jumping: take the label of the vertex named by the label.
-        # Many vertices share the label of a large component, but the lookup
-        # side holds one row per vertex, so adaptive execution can split the
-        # hot key on the probe side.
-        jumped = step
-        for _ in range(jumps):
-            lookup = jumped.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
-            jumped = jumped.join(lookup, F.col("label") == F.col("_lv"), "left").select(
-                "v",
-                F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"),
-                "_old",
-            )
-        jumped = materialize(jumped.withColumn("_changed", F.col("label") != F.col("_old")), "components")
-        labels = jumped.select("v", "label")
-        if jumped.where(F.col("_changed")).limit(1).count() == 0:
+        current = after_small
+        if unchanged:
             break
     else:
         raise RuntimeError(f"components did not converge within {max_rounds} rounds")
-    return labels.select("v", F.col("label").alias("component"))
+    centre = current.groupBy(F.col("src").alias("v")).agg(
+        F.least(F.col("v"), F.min("dst")).alias("component")
+    )
+    return (
+        vertices.select("v")
+        .distinct()
+        .join(centre, "v", "left")
+        .select("v", F.coalesce(F.col("component"), F.col("v")).alias("component"))
+    )
