@@ -1,0 +1,422 @@
+-- Row counts of the 19 tables the star build publishes.
+SELECT 'stg_capsules' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+SELECT id AS capsule_id, status, type, reuse_count, water_landings, land_landings FROM capsules
+) AS t
+UNION ALL
+SELECT 'stg_cores' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+SELECT
+    c.id AS core_id, c.serial, c.status, c.rtls_attempts, c.rtls_landings, c.asds_attempts,
+    c.asds_landings, c.last_update, u.launch_id,
+    c._sdc_extracted_at, c._sdc_received_at, c._sdc_batched_at, c._sdc_deleted_at,
+    c._sdc_sequence, c._sdc_table_version, c._sdc_sync_started_at
+FROM cores AS c,
+    unnest(CASE WHEN len(c.launches) > 0 THEN c.launches ELSE [NULL::VARCHAR] END) AS u(launch_id)
+) AS t
+UNION ALL
+SELECT 'stg_crew' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+WITH numbered AS (SELECT *, row_number() OVER () AS source_row FROM crew)
+SELECT crew_id, name, status, agency, image, wikipedia, launch_id
+FROM (
+    SELECT DISTINCT
+        c.source_row, c.id AS crew_id, c.name, c.status, c.agency, c.image, c.wikipedia, u.launch_id
+    FROM numbered AS c,
+        unnest(CASE WHEN len(c.launches) > 0 THEN c.launches ELSE [NULL::VARCHAR] END) AS u(launch_id)
+)
+) AS t
+UNION ALL
+SELECT 'stg_dragons' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+SELECT
+    id AS dragon_id, name, type, active, crew_capacity, sidewall_angle_deg, orbit_duration_yr,
+    dry_mass_kg, dry_mass_lb, first_flight, heat_shield, thrusters, launch_payload_mass,
+    launch_payload_vol, return_payload_mass, return_payload_vol, pressurized_capsule, trunk,
+    height_w_trunk, diameter, flickr_images, wikipedia, description,
+    _sdc_extracted_at AS extracted_at, _sdc_received_at AS received_at,
+    _sdc_batched_at AS batched_at, _sdc_deleted_at AS deleted_at, _sdc_sequence AS sequence,
+    _sdc_table_version AS table_version, _sdc_sync_started_at AS sync_started_at
+FROM dragons
+) AS t
+UNION ALL
+SELECT 'stg_landpads' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+SELECT
+    id AS landpads_id, name AS landpads_name, full_name AS landpads_full_name,
+    status AS landpads_status, type AS landpads_type, locality AS landpads_locality,
+    region AS landpads_region, latitude AS landpads_latitude, longitude AS landpads_longitude,
+    landing_attempts AS landpads_landing_attempts, landing_successes AS landpads_landing_successes,
+    CAST(round(100.0 * CAST(landing_successes AS DECIMAL(18, 0)) / NULLIF(landing_attempts, 0), 1) AS DOUBLE)
+        AS landpads_landing_success_pct,
+    details AS landpads_details, launches AS landpads_launches,
+    _sdc_extracted_at AS landpads_sdc_extracted_at, _sdc_received_at AS landpads_sdc_received_at,
+    _sdc_batched_at AS landpads_sdc_batched_at, _sdc_deleted_at AS landpads_sdc_deleted_at,
+    _sdc_sequence AS landpads_sdc_sequence, _sdc_table_version AS landpads_sdc_table_version,
+    _sdc_sync_started_at AS landpads_sdc_sync_started_at
+FROM landpads
+) AS t
+UNION ALL
+SELECT 'stg_launches' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+SELECT
+    l.id AS launch_id,
+    l.rocket AS rocket_id,
+    l.name AS launch_name,
+    l.date_utc AS launch_date_utc,
+    l.success AS launch_success,
+    l.net AS launch_net,
+    l."window" AS launch_window,
+    l.upcoming AS launch_upcoming,
+    l.failures AS launch_failures,
+    p.payload_id,
+    c.core.core AS core_id,
+    CAST(c.core.flight AS INTEGER) AS core_flight,
+    CAST(c.core.landing_success AS BOOLEAN) AS landing_success,
+    c.core.landpad AS landpad_id,
+    k.capsule_id
+FROM launches AS l,
+    unnest(CASE WHEN len(l.payloads) > 0 THEN l.payloads ELSE [NULL::VARCHAR] END) AS p(payload_id),
+    unnest(CASE WHEN len(l.cores) > 0 THEN l.cores
+           ELSE [NULL::STRUCT(core VARCHAR, flight VARCHAR, landing_success VARCHAR, landpad VARCHAR)] END) AS c(core),
+    unnest(CASE WHEN len(l.capsules) > 0 THEN l.capsules ELSE [NULL::VARCHAR] END) AS k(capsule_id)
+) AS t
+UNION ALL
+SELECT 'stg_payloads' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+SELECT
+    p.id AS payloads_id, p.name AS payloads_name, p.type AS payloads_type,
+    p.reused AS payloads_reused, p.launch AS payloads_launch_id,
+    p.mass_kg AS payloads_mass_kg, p.mass_lbs AS payloads_mass_lbs, p.orbit AS payloads_orbit,
+    p.reference_system AS payloads_reference_system, p.regime AS payloads_regime,
+    p.longitude AS payloads_longitude, p.semi_major_axis_km AS payloads_semi_major_axis_km,
+    p.eccentricity AS payloads_eccentricity, p.periapsis_km AS payloads_periapsis_km,
+    p.apoapsis_km AS payloads_apoapsis_km, p.inclination_deg AS payloads_inclination_deg,
+    p.period_min AS payloads_period_min, p.lifespan_years AS payloads_lifespan_years,
+    p.epoch AS payloads_epoch, p.mean_motion AS payloads_mean_motion, p.raan AS payloads_raan,
+    p.arg_of_pericenter AS payloads_arg_of_pericenter, p.mean_anomaly AS payloads_mean_anomaly,
+    p._sdc_extracted_at AS payloads_sdc_extracted_at, p._sdc_received_at AS payloads_sdc_received_at,
+    p._sdc_batched_at AS payloads_sdc_batched_at, p._sdc_deleted_at AS payloads_sdc_deleted_at,
+    p._sdc_sequence AS payloads_sdc_sequence, p._sdc_table_version AS payloads_sdc_table_version,
+    p._sdc_sync_started_at AS payloads_sdc_sync_started_at,
+    c.customer,
+    CAST(n.norad AS INTEGER) AS norad_id,
+    k.nationality,
+    m.manufacturer,
+    p.dragon.capsule AS dragon_capsule_id,
+    CAST(p.dragon.mass_returned_kg AS DOUBLE) AS dragon_mass_returned_kg,
+    CAST(p.dragon.mass_returned_lbs AS DOUBLE) AS dragon_mass_returned_lbs,
+    CAST(p.dragon.flight_time_sec AS INTEGER) AS dragon_flight_time_sec,
+    p.dragon.manifest AS dragon_manifest,
+    CAST(p.dragon.water_landing AS BOOLEAN) AS dragon_water_landing,
+    CAST(p.dragon.land_landing AS BOOLEAN) AS dragon_land_landing
+FROM payloads AS p,
+    unnest(CASE WHEN len(p.customers) > 0 THEN p.customers ELSE [NULL::VARCHAR] END) AS c(customer),
+    unnest(CASE WHEN len(p.norad_ids) > 0 THEN p.norad_ids ELSE [NULL::VARCHAR] END) AS n(norad),
+    unnest(CASE WHEN len(p.nationalities) > 0 THEN p.nationalities ELSE [NULL::VARCHAR] END) AS k(nationality),
+    unnest(CASE WHEN len(p.manufacturers) > 0 THEN p.manufacturers ELSE [NULL::VARCHAR] END) AS m(manufacturer)
+) AS t
+UNION ALL
+SELECT 'stg_rockets' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+SELECT
+    r.id AS rocket_id, r.name AS rocket_name, r.active, r.cost_per_launch, r.success_rate_pct,
+    r.first_flight, r.stages, r.description,
+    CAST(r.engines.number AS INTEGER) AS engines_number,
+    r.engines.type AS engines_type, r.engines.version AS engines_version,
+    r.engines.layout AS engines_layout,
+    CAST(r.engines.isp.sea_level AS INTEGER) AS isp_sea_level,
+    CAST(r.engines.isp.vacuum AS INTEGER) AS isp_vacuum,
+    CAST(r.engines.engine_loss_max AS INTEGER) AS engine_loss_max,
+    max(CASE WHEN w.pw.id = 'leo' THEN CAST(w.pw.kg AS INTEGER) END) AS payload_leo_kg,
+    max(CASE WHEN w.pw.id = 'leo' THEN CAST(w.pw.lb AS INTEGER) END) AS payload_leo_lb,
+    max(CASE WHEN w.pw.id = 'gto' THEN CAST(w.pw.kg AS INTEGER) END) AS payload_gto_kg,
+    max(CASE WHEN w.pw.id = 'gto' THEN CAST(w.pw.lb AS INTEGER) END) AS payload_gto_lb
+FROM rockets AS r, unnest(r.payload_weights) AS w(pw)
+GROUP BY ALL
+ORDER BY rocket_id
+) AS t
+UNION ALL
+SELECT 'stg_satellites' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+SELECT
+    id AS satellite_id, version AS satellite_version, launch AS satellite_launch_id,
+    longitude AS satellite_longitude, latitude AS satellite_latitude,
+    height_km AS satellite_height_km, velocity_kms AS satellite_velocity_kms,
+    spaceTrack.OBJECT_NAME AS st_object_name,
+    CAST(spaceTrack.NORAD_CAT_ID AS INTEGER) AS st_norad_cat_id,
+    spaceTrack.OBJECT_ID AS st_object_id,
+    spaceTrack.OBJECT_TYPE AS st_object_type,
+    spaceTrack.CLASSIFICATION_TYPE AS st_classification_type,
+    spaceTrack.COUNTRY_CODE AS st_country_code,
+    CAST(spaceTrack.LAUNCH_DATE AS DATE) AS st_launch_date,
+    CAST(spaceTrack.DECAY_DATE AS DATE) AS st_decay_date,
+    spaceTrack.SITE AS st_launch_site,
+    CAST(spaceTrack.EPOCH AS TIMESTAMP) AS st_epoch,
+    CAST(spaceTrack.PERIOD AS DOUBLE) AS st_period_min,
+    CAST(spaceTrack.INCLINATION AS DOUBLE) AS st_inclination_deg,
+    CAST(spaceTrack.APOAPSIS AS DOUBLE) AS st_apoapsis_km,
+    CAST(spaceTrack.PERIAPSIS AS DOUBLE) AS st_periapsis_km,
+    spaceTrack.RCS_SIZE AS st_rcs_size,
+    spaceTrack.DECAY_DATE IS NULL AS is_in_orbit,
+    _sdc_extracted_at AS satellite_sdc_extracted_at, _sdc_received_at AS satellite_sdc_received_at,
+    _sdc_batched_at AS satellite_sdc_batched_at, _sdc_deleted_at AS satellite_sdc_deleted_at,
+    _sdc_sequence AS satellite_sdc_sequence, _sdc_table_version AS satellite_sdc_table_version,
+    _sdc_sync_started_at AS satellite_sdc_sync_started_at
+FROM satellites
+) AS t
+UNION ALL
+SELECT 'time' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+WITH days AS (
+    SELECT CAST(d AS DATE) AS d
+    FROM generate_series(DATE '2000-01-01', CAST(current_date + INTERVAL 3 YEAR AS DATE), INTERVAL 1 DAY) AS g(d)
+)
+SELECT
+    d AS _date,
+    CAST(strftime(d, '%Y%m%d') AS INTEGER) AS sk_time_id,
+    d AS date_description,
+    CAST(day(d) AS INTEGER) AS day,
+    CAST(month(d) AS INTEGER) AS month,
+    CAST(quarter(d) AS INTEGER) AS quarter,
+    CAST(year(d) AS INTEGER) AS year,
+    CAST(weekofyear(d) AS INTEGER) AS calendar_week_name,
+    monthname(d) AS month_description,
+    CAST(quarter(d) AS VARCHAR) || '. Quarter' AS quarter_description,
+    CASE WHEN month(d) <= 6 THEN '1. Halfyear' ELSE '2. Halfyear' END AS half_year_descr,
+    CASE WHEN month(d) <= 6 THEN 1 ELSE 2 END AS half_year,
+    CAST(dayofweek(d) AS INTEGER) AS day_n,
+    dayname(d) AS weekday_description,
+    CASE WHEN dayofweek(d) BETWEEN 1 AND 5 THEN 1 ELSE 0 END AS is_weekday,
+    CASE WHEN dayofweek(d) BETWEEN 1 AND 5 THEN 1 ELSE 0 END AS is_working_day,
+    CAST(isodow(d) AS INTEGER) AS weekday
+FROM days
+) AS t
+UNION ALL
+SELECT 'dim_capsules' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+SELECT id AS capsule_id, status, type, reuse_count, water_landings, land_landings FROM capsules
+) AS t
+UNION ALL
+SELECT 'dim_cores' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+SELECT
+    c.id AS core_id, c.serial, c.status, c.rtls_attempts, c.rtls_landings, c.asds_attempts,
+    c.asds_landings, c.last_update
+FROM cores AS c,
+    unnest(CASE WHEN len(c.launches) > 0 THEN c.launches ELSE [NULL::VARCHAR] END) AS u(launch_id)
+) AS t
+UNION ALL
+SELECT 'dim_landpads' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+SELECT
+    id AS landpads_id, name AS landpads_name, full_name AS landpads_full_name,
+    status AS landpads_status, type AS landpads_type, locality AS landpads_locality,
+    region AS landpads_region, latitude AS landpads_latitude, longitude AS landpads_longitude,
+    landing_attempts AS landpads_landing_attempts, landing_successes AS landpads_landing_successes,
+    CAST(round(100.0 * CAST(landing_successes AS DECIMAL(18, 0)) / NULLIF(landing_attempts, 0), 1) AS DOUBLE)
+        AS landpads_landing_success_pct
+FROM landpads
+) AS t
+UNION ALL
+SELECT 'dim_payloads' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+SELECT
+    p.id AS payloads_id, p.name AS payloads_name, p.type AS payloads_type,
+    p.reused AS payloads_reused, p.launch AS payloads_launch_id,
+    p.mass_kg AS payloads_mass_kg, p.mass_lbs AS payloads_mass_lbs, p.orbit AS payloads_orbit,
+    p.reference_system AS payloads_reference_system, p.regime AS payloads_regime,
+    p.inclination_deg AS payloads_inclination_deg, p.period_min AS payloads_period_min,
+    p.lifespan_years AS payloads_lifespan_years,
+    c.customer, CAST(n.norad AS INTEGER) AS norad_id, k.nationality, m.manufacturer
+FROM payloads AS p,
+    unnest(CASE WHEN len(p.customers) > 0 THEN p.customers ELSE [NULL::VARCHAR] END) AS c(customer),
+    unnest(CASE WHEN len(p.norad_ids) > 0 THEN p.norad_ids ELSE [NULL::VARCHAR] END) AS n(norad),
+    unnest(CASE WHEN len(p.nationalities) > 0 THEN p.nationalities ELSE [NULL::VARCHAR] END) AS k(nationality),
+    unnest(CASE WHEN len(p.manufacturers) > 0 THEN p.manufacturers ELSE [NULL::VARCHAR] END) AS m(manufacturer)
+) AS t
+UNION ALL
+SELECT 'dim_rockets' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+SELECT
+    rocket_id, rocket_name, active, first_flight, stages, description, cost_per_launch,
+    success_rate_pct, engines_number, engines_type, engines_version, engines_layout,
+    isp_sea_level, isp_vacuum, engine_loss_max, payload_leo_kg, payload_leo_lb,
+    payload_gto_kg, payload_gto_lb
+FROM (
+    SELECT
+        r.id AS rocket_id, r.name AS rocket_name, r.active, r.cost_per_launch, r.success_rate_pct,
+        r.first_flight, r.stages, r.description,
+        CAST(r.engines.number AS INTEGER) AS engines_number,
+        r.engines.type AS engines_type, r.engines.version AS engines_version,
+        r.engines.layout AS engines_layout,
+        CAST(r.engines.isp.sea_level AS INTEGER) AS isp_sea_level,
+        CAST(r.engines.isp.vacuum AS INTEGER) AS isp_vacuum,
+        CAST(r.engines.engine_loss_max AS INTEGER) AS engine_loss_max,
+        max(CASE WHEN w.pw.id = 'leo' THEN CAST(w.pw.kg AS INTEGER) END) AS payload_leo_kg,
+        max(CASE WHEN w.pw.id = 'leo' THEN CAST(w.pw.lb AS INTEGER) END) AS payload_leo_lb,
+        max(CASE WHEN w.pw.id = 'gto' THEN CAST(w.pw.kg AS INTEGER) END) AS payload_gto_kg,
+        max(CASE WHEN w.pw.id = 'gto' THEN CAST(w.pw.lb AS INTEGER) END) AS payload_gto_lb
+    FROM rockets AS r, unnest(r.payload_weights) AS w(pw)
+    GROUP BY ALL
+)
+) AS t
+UNION ALL
+SELECT 'dim_satellites' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+SELECT
+    id AS satellite_id, version AS satellite_version, launch AS satellite_launch_id,
+    longitude AS satellite_longitude, latitude AS satellite_latitude,
+    height_km AS satellite_height_km, velocity_kms AS satellite_velocity_kms,
+    spaceTrack.OBJECT_NAME AS st_object_name,
+    CAST(spaceTrack.NORAD_CAT_ID AS INTEGER) AS st_norad_cat_id,
+    spaceTrack.OBJECT_ID AS st_object_id,
+    spaceTrack.OBJECT_TYPE AS st_object_type,
+    CAST(spaceTrack.LAUNCH_DATE AS DATE) AS st_launch_date,
+    CAST(spaceTrack.DECAY_DATE AS DATE) AS st_decay_date,
+    spaceTrack.SITE AS st_launch_site,
+    CAST(spaceTrack.EPOCH AS TIMESTAMP) AS st_epoch,
+    CAST(spaceTrack.PERIOD AS DOUBLE) AS st_period_min,
+    CAST(spaceTrack.INCLINATION AS DOUBLE) AS st_inclination_deg,
+    CAST(spaceTrack.APOAPSIS AS DOUBLE) AS st_apoapsis_km,
+    CAST(spaceTrack.PERIAPSIS AS DOUBLE) AS st_periapsis_km,
+    spaceTrack.RCS_SIZE AS st_rcs_size,
+    spaceTrack.DECAY_DATE IS NULL AS is_in_orbit
+FROM satellites
+) AS t
+UNION ALL
+SELECT 'dim_time' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+WITH days AS (
+    SELECT CAST(d AS DATE) AS d
+    FROM generate_series(DATE '2000-01-01', CAST(current_date + INTERVAL 3 YEAR AS DATE), INTERVAL 1 DAY) AS g(d)
+)
+SELECT
+    CAST(strftime(d, '%Y%m%d') AS INTEGER) AS sk_time_id,
+    d AS _date,
+    CAST(day(d) AS INTEGER) AS day,
+    CAST(month(d) AS INTEGER) AS month,
+    monthname(d) AS month_description,
+    CAST(quarter(d) AS INTEGER) AS quarter,
+    CAST(quarter(d) AS VARCHAR) || '. Quarter' AS quarter_description,
+    CASE WHEN month(d) <= 6 THEN 1 ELSE 2 END AS half_year,
+    CASE WHEN month(d) <= 6 THEN '1. Halfyear' ELSE '2. Halfyear' END AS half_year_descr,
+    CAST(year(d) AS INTEGER) AS year,
+    CAST(weekofyear(d) AS INTEGER) AS calendar_week_name,
+    CAST(dayofweek(d) AS INTEGER) AS day_n,
+    CAST(isodow(d) AS INTEGER) AS weekday,
+    dayname(d) AS weekday_description,
+    CASE WHEN dayofweek(d) BETWEEN 1 AND 5 THEN 1 ELSE 0 END AS is_weekday,
+    CASE WHEN dayofweek(d) BETWEEN 1 AND 5 THEN 1 ELSE 0 END AS is_working_day
+FROM days
+) AS t
+UNION ALL
+SELECT 'fact_launches' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+WITH l AS (
+    SELECT
+        l.id AS launch_id, l.rocket AS rocket_id, l.name AS launch_name,
+        l.date_utc AS launch_date_utc, l.success AS launch_success, l.net AS launch_net,
+        l."window" AS launch_window, l.upcoming AS launch_upcoming, l.failures AS launch_failures,
+        p.payload_id, c.core.core AS core_id, CAST(c.core.flight AS INTEGER) AS core_flight,
+        CAST(c.core.landing_success AS BOOLEAN) AS landing_success, c.core.landpad AS landpad_id
+    FROM launches AS l,
+        unnest(CASE WHEN len(l.payloads) > 0 THEN l.payloads ELSE [NULL::VARCHAR] END) AS p(payload_id),
+        unnest(CASE WHEN len(l.cores) > 0 THEN l.cores
+               ELSE [NULL::STRUCT(core VARCHAR, flight VARCHAR, landing_success VARCHAR, landpad VARCHAR)] END) AS c(core),
+        unnest(CASE WHEN len(l.capsules) > 0 THEN l.capsules ELSE [NULL::VARCHAR] END) AS k(capsule_id)
+),
+p AS (
+    SELECT
+        p.id AS payloads_id, p.name AS payloads_name, p.mass_kg AS payloads_mass_kg,
+        p.mass_lbs AS payloads_mass_lbs, p.reused AS payloads_reused,
+        CAST(n.norad AS INTEGER) AS norad_id
+    FROM payloads AS p,
+        unnest(CASE WHEN len(p.customers) > 0 THEN p.customers ELSE [NULL::VARCHAR] END) AS c(customer),
+        unnest(CASE WHEN len(p.norad_ids) > 0 THEN p.norad_ids ELSE [NULL::VARCHAR] END) AS n(norad),
+        unnest(CASE WHEN len(p.nationalities) > 0 THEN p.nationalities ELSE [NULL::VARCHAR] END) AS k(nationality),
+        unnest(CASE WHEN len(p.manufacturers) > 0 THEN p.manufacturers ELSE [NULL::VARCHAR] END) AS m(manufacturer)
+),
+s AS (
+    SELECT
+        id AS satellite_id, CAST(spaceTrack.NORAD_CAT_ID AS INTEGER) AS st_norad_cat_id,
+        CAST(spaceTrack.LAUNCH_DATE AS DATE) AS satellite_launch_date,
+        CAST(spaceTrack.DECAY_DATE AS DATE) AS satellite_decay_date,
+        spaceTrack.DECAY_DATE IS NULL AS is_in_orbit,
+        height_km AS satellite_height_km, velocity_kms AS satellite_velocity_kms,
+        CAST(spaceTrack.INCLINATION AS DOUBLE) AS st_inclination_deg,
+        CAST(spaceTrack.APOAPSIS AS DOUBLE) AS st_apoapsis_km,
+        CAST(spaceTrack.PERIAPSIS AS DOUBLE) AS st_periapsis_km,
+        CAST(spaceTrack.PERIOD AS DOUBLE) AS st_period_min
+    FROM satellites
+),
+cal AS (
+    SELECT CAST(d AS DATE) AS cal_date,
+           CAST(strftime(CAST(d AS DATE), '%Y%m%d') AS INTEGER) AS sk_time_id
+    FROM generate_series(DATE '2000-01-01', CAST(current_date + INTERVAL 3 YEAR AS DATE), INTERVAL 1 DAY) AS g(d)
+)
+SELECT
+    l.launch_id, l.rocket_id, l.core_id, l.landpad_id, p.payloads_id, s.satellite_id,
+    s.st_norad_cat_id, cal.sk_time_id AS launch_date_id, l.launch_name, l.launch_date_utc,
+    l.launch_success, l.launch_net, l.launch_window, l.launch_upcoming, l.launch_failures,
+    l.core_flight, l.landing_success, p.payloads_mass_kg, p.payloads_mass_lbs, p.payloads_reused,
+    s.satellite_launch_date, s.satellite_decay_date, s.is_in_orbit, s.satellite_height_km,
+    s.satellite_velocity_kms, s.st_inclination_deg, s.st_apoapsis_km, s.st_periapsis_km,
+    s.st_period_min
+FROM l
+JOIN p ON l.payload_id = p.payloads_id
+LEFT JOIN s ON p.norad_id = s.st_norad_cat_id
+LEFT JOIN cal ON cal.cal_date = CAST(l.launch_date_utc AS DATE)
+WHERE p.payloads_name ILIKE 'Starlink%'
+) AS t
+UNION ALL
+SELECT 'fact_forecast' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (
+WITH lp AS (
+    SELECT l.id AS launch_id, l.name AS launch_name, CAST(l.date_utc AS DATE) AS launch_date,
+           l.success, u.payload_id
+    FROM launches AS l, unnest(l.payloads) AS u(payload_id)
+),
+pn AS (
+    SELECT p.id AS payloads_id, CAST(u.norad AS INTEGER) AS norad_id
+    FROM payloads AS p, unnest(p.norad_ids) AS u(norad)
+    WHERE p.name ILIKE 'Starlink%'
+),
+s AS (
+    SELECT id AS satellite_id, CAST(spaceTrack.NORAD_CAT_ID AS INTEGER) AS norad_id,
+           spaceTrack.DECAY_DATE IS NULL AS is_in_orbit
+    FROM satellites
+),
+facts AS (
+    SELECT DISTINCT lp.launch_id, lp.launch_name, lp.launch_date, s.satellite_id, s.is_in_orbit
+    FROM lp JOIN pn ON lp.payload_id = pn.payloads_id JOIN s ON s.norad_id = pn.norad_id
+    WHERE lp.success
+),
+per_launch AS (
+    SELECT launch_id, min(launch_name) AS launch_name, min(launch_date) AS launch_date,
+           count(*) AS deployed, count(*) FILTER (WHERE is_in_orbit) AS in_orbit
+    FROM facts GROUP BY launch_id
+),
+history AS (
+    SELECT *,
+        row_number() OVER w AS launch_number,
+        sum(deployed) OVER w AS cum_deployed,
+        sum(in_orbit) OVER w AS cum_in_orbit
+    FROM per_launch
+    WINDOW w AS (ORDER BY launch_date ASC NULLS LAST, launch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+params AS (
+    SELECT max(launch_date) AS last_date, max(launch_number) AS n_launches,
+           CAST(max(cum_deployed) AS DOUBLE) AS total_deployed,
+           CAST(max(cum_in_orbit) AS DOUBLE) AS total_in_orbit,
+           avg(deployed) AS mean_deployed, avg(in_orbit) AS mean_in_orbit,
+           CAST(max(launch_date) - min(launch_date) AS DOUBLE) / NULLIF(count(*) - 1, 0) AS gap
+    FROM history
+),
+steps AS (
+    SELECT g.n,
+        last_date + CAST(round_even(g.n * gap, 0) AS INTEGER) AS launch_date,
+        n_launches + g.n AS launch_number,
+        CAST(round_even(mean_deployed, 0) AS BIGINT) AS deployed,
+        CAST(round_even(mean_in_orbit, 0) AS BIGINT) AS in_orbit,
+        CAST(round_even(total_deployed + g.n * mean_deployed, 0) AS BIGINT) AS cum_deployed,
+        CAST(round_even(total_in_orbit + g.n * mean_in_orbit, 0) AS BIGINT) AS cum_in_orbit
+    FROM params, range(1, 1501) AS g(n)
+),
+kept AS (
+    SELECT * FROM steps WHERE n <= (SELECT min(n) FROM steps WHERE cum_in_orbit >= 42000)
+)
+SELECT launch_id, launch_name, launch_date,
+       CAST(strftime(launch_date, '%Y%m%d') AS INTEGER) AS launch_date_id,
+       CAST(launch_number AS BIGINT) AS launch_number,
+       CAST(deployed AS BIGINT) AS satellites_deployed, CAST(in_orbit AS BIGINT) AS satellites_in_orbit,
+       CAST(cum_deployed AS BIGINT) AS cumulative_deployed, CAST(cum_in_orbit AS BIGINT) AS cumulative_in_orbit,
+       false AS is_projected
+FROM history
+UNION ALL
+SELECT NULL, 'Projected Launch #' || CAST(launch_number AS VARCHAR), launch_date,
+       CAST(strftime(launch_date, '%Y%m%d') AS INTEGER), CAST(launch_number AS BIGINT),
+       deployed, in_orbit, cum_deployed, cum_in_orbit, true
+FROM kept
+) AS t
