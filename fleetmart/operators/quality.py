@@ -84,9 +84,39 @@ def failure_count(test: DataTest, tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def not_null_counts(tests: list[DataTest], df: DataFrame) -> DataFrame:
+    """Failure counts of several not-null tests on one table, in one pass."""
+    counts = df.agg(
+        *[F.count_if(F.col(t.column_name).isNull()).alias(f"_n{i}") for i, t in enumerate(tests)]
+    )
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(t.table_name).alias("table_name"),
+                F.lit(t.column_name).alias("column_name"),
+                F.lit(t.test).alias("test"),
+                F.lit(t.severity).alias("severity"),
+                F.col(f"_n{i}").cast("long").alias("failures"),
+            )
+            for i, t in enumerate(tests)
+        ]
+    )
+    return counts.select(F.explode(rows).alias("_r")).select("_r.*")
+
+
 def quality_report(tests: list[DataTest], tables: dict[str, DataFrame]) -> DataFrame:
-    """Failure count and status ('pass', 'warn' or 'error') of each test."""
-    parts = [failure_count(t, tables) for t in tests]
+    """Failure count and status ('pass', 'warn' or 'error') of each test.
+
+    Not-null tests on the same table share one scan of it.
+    """
+    not_null: dict[str, list[DataTest]] = {}
+    parts = []
+    for t in tests:
+        if t.test == "not_null":
+            not_null.setdefault(t.table_name, []).append(t)
+        else:
+            parts.append(failure_count(t, tables))
+    parts += [not_null_counts(ts, tables[name]) for name, ts in not_null.items()]
     report = parts[0]
     for part in parts[1:]:
         report = report.unionByName(part)

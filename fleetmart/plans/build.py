@@ -126,9 +126,10 @@ def build_star_schema(
 def star_tables(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> dict[str, DataFrame]:
     """The tables the data tests read, computed from the raw sources.
 
-    The launch fact and the forecast are read by several tests each, so they
-    are written once to the shared checkpoint folder rather than recomputed
-    per test.
+    The launch fact is read by several tests (its not-null tests share one
+    scan, and each reference test joins it), so the columns they read are
+    written once to the shared checkpoint folder rather than recomputed per
+    test. The forecast is read twice (not-null tests and uniqueness).
     """
     inputs = star.StarInputs(spark, source_dir, as_of)
     tested = sorted({t.column_name for t in STAR_TESTS if t.table_name == "fact_launches"})
@@ -141,7 +142,7 @@ def star_tables(spark: SparkSession, source_dir: str, as_of: dt.date | None = No
         "dim_rockets": star.dim_rockets(staging.stg_rockets(inputs.raw("rockets"))),
         "dim_cores": star.dim_cores(staging.stg_cores(inputs.raw("cores"))),
         "dim_landpads": star.dim_landpads(staging.stg_landpads(inputs.raw("landpads"))),
-        "fact_forecast": materialize(star.fact_forecast(inputs.deployments()), "data_tests"),
+        "fact_forecast": star.fact_forecast(inputs.deployments()),
     }
 
 
