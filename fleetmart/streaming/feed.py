@@ -60,6 +60,12 @@ def _run(stream_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _maybe_compact(every: int | None, batch_id: int, compact_now) -> None:
+    """Fold the sink into a new base after every ``every`` batches."""
+    if every and (batch_id + 1) % every == 0:
+        compact_now()
+
+
 def _folders(spark: SparkSession, purpose: str, out_root: str | None, checkpoint: str | None):
     base = work_dir(spark, purpose) if out_root is None or checkpoint is None else None
     return (out_root or f"{base}/table", checkpoint or f"{base}/checkpoint")
@@ -82,6 +88,7 @@ def run_satellite_state(
     checkpoint: str,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = None,
 ) -> None:
     """Process every new feed file into the current-state table.
 
@@ -96,6 +103,7 @@ def run_satellite_state(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table_root, batch_id)
+        _maybe_compact(compact_every, batch_id, lambda: compact_satellite_state(spark, table_root))
 
     _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
@@ -157,6 +165,7 @@ def run_received_hourly(
     checkpoint: str,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = None,
 ) -> None:
     """Count each micro-batch's records per hour of extraction and satellite.
 
@@ -179,6 +188,7 @@ def run_received_hourly(
             )
         )
         write_batch(hourly, table_root, batch_id)
+        _maybe_compact(compact_every, batch_id, lambda: compact_received_hourly(spark, table_root))
 
     _run(feed.writeStream.foreachBatch(count_batch), checkpoint)
 
@@ -229,6 +239,7 @@ def run_decay_alerts(
     checkpoint: str,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = None,
 ) -> None:
     """Append one alert per satellite the first time the feed reports it decayed.
 
@@ -262,6 +273,7 @@ def run_decay_alerts(
         )
         fresh = alerts.join(earlier, F.col("satellite_id") == F.col("_done"), "left_anti")
         write_batch(fresh, table_root, batch_id)
+        _maybe_compact(compact_every, batch_id, lambda: compact_decay_alerts(spark, table_root))
 
     _run(feed.writeStream.foreachBatch(alert_batch), checkpoint)
 
@@ -300,6 +312,7 @@ def run_launch_feed(
     checkpoint: str,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = None,
 ) -> None:
     """Count each micro-batch's records per launch and satellite.
 
@@ -314,6 +327,7 @@ def run_launch_feed(
             F.count(F.lit(1)).alias("records")
         )
         write_batch(counts, table_root, batch_id)
+        _maybe_compact(compact_every, batch_id, lambda: compact_launch_feed(spark, table_root))
 
     _run(feed.writeStream.foreachBatch(count_batch), checkpoint)
 

@@ -125,3 +125,15 @@ def test_compacted_counts_and_alerts_read_the_same(spark, sf0001, scratch):
     ids = [r.satellite_id for r in alerts.collect()]
     decayed = sats.where(F.col("spaceTrack.DECAY_DATE").isNotNull()).select("id").distinct().count()
     assert len(ids) == len(set(ids)) == decayed
+
+
+def test_compacting_every_batch_keeps_results(spark, sf0001, scratch):
+    def runner(spark, feed_dir, table, checkpoint, pattern, per_trigger):
+        feed.run_launch_feed(spark, feed_dir, table, checkpoint, pattern, per_trigger, compact_every=2)
+
+    counts = _run_in_two_halves(spark, sf0001, scratch, runner, feed.read_launch_feed)
+    sats = read_source(spark, sf0001, "satellites")
+    expected = sats.groupBy(F.col("launch").alias("satellite_launch_id")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("id").alias("satellites")
+    )
+    assert_same_rows(counts.toPandas(), expected.toPandas())
