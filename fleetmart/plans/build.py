@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetmart.operators.quality import DataTest, enforce, quality_report
 from fleetmart.plans import staging, star
 from fleetmart.session import configure, materialize, work_dir
-from fleetmart.sources.publish import new_build_id, publish_table, read_published
+from fleetmart.sources.publish import committed_build, new_build_id, publish_table, read_published
 from fleetmart.sources.tables import read_source
 
 # Staged tables, each from one raw source.
@@ -73,14 +73,23 @@ def publish_star_schema(
     as_of: dt.date | None = None,
     target: int = star.DEFAULT_TARGET,
     horizon: int = star.DEFAULT_HORIZON,
+    build_id: str | None = None,
 ) -> list[str]:
-    """Build and publish all 19 tables under ``warehouse``; returns their names in build order."""
+    """Build and publish all 19 tables under ``warehouse``; returns their names in build order.
+
+    Pass the ``build_id`` of a build that stopped to resume it: tables that
+    build already committed are kept, and the others are built. Every table
+    is a deterministic function of the sources, so the result equals an
+    uninterrupted build.
+    """
     configure(spark)
-    build_id = new_build_id()
+    build_id = build_id or new_build_id()
     order = []
 
     def publish(name: str, df: DataFrame) -> DataFrame:
-        publish_table(df, warehouse, name, build_id)
+        done = committed_build(spark, warehouse, name, build_id)
+        if done is None:
+            publish_table(df, warehouse, name, build_id)
         order.append(name)
         return read_published(spark, warehouse, name)
 

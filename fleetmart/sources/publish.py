@@ -49,6 +49,15 @@ def published_path(spark: SparkSession, root: str, name: str) -> str | None:
     return builds[-1] if builds else None
 
 
+def committed_build(spark: SparkSession, root: str, name: str, build_id: str) -> str | None:
+    """Folder of a committed write of ``build_id`` for table ``name``, or None."""
+    prefix = f"build={build_id}"
+    for path in _committed_builds(spark, f"{root.rstrip('/')}/{name}"):
+        if path.rstrip("/").rsplit("/", 1)[1].startswith(prefix):
+            return path
+    return None
+
+
 def publish_table(
     df: DataFrame,
     root: str,
@@ -58,11 +67,19 @@ def publish_table(
 ) -> str:
     """Write ``df`` as the new build of table ``name``; returns its folder.
 
-    Build ids are unique, so every build goes to a folder of its own and no
-    earlier build is touched.
+    Every write goes to a folder of its own and no earlier build is
+    touched. When a write of the same build id stopped halfway earlier, the
+    new write takes the next free folder name for that build, which sorts
+    after the unfinished one.
     """
     build_id = build_id or new_build_id()
-    path = f"{root.rstrip('/')}/{name}/build={build_id}"
+    base = f"{root.rstrip('/')}/{name}/build={build_id}"
+    fs, _ = _fs(df.sparkSession, base)
+    jvm = df.sparkSession.sparkContext._jvm
+    path, retry = base, 0
+    while fs.exists(jvm.org.apache.hadoop.fs.Path(path)):
+        retry += 1
+        path = f"{base}-retry{retry:03d}"
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -129,3 +129,22 @@ def test_load_sources_counts_rows(spark, sf0001, scratch):
     report = {r.table_name: r.rows for r in load_sources(spark, sf0001, os.path.join(scratch, "raw")).collect()}
     assert report["satellites"] == read_source(spark, sf0001, "satellites").count()
     assert len(report) == 9
+
+
+def test_resumed_star_build_keeps_committed_tables(spark, sf0001, scratch):
+    import datetime as dt
+
+    from fleetmart.plans.build import publish_star_schema
+    from fleetmart.sources.publish import published_path
+
+    wh = os.path.join(scratch, "wh")
+    as_of = dt.date(2027, 1, 9)
+    build_id = "20270109000000000000-resume"
+    first = publish_star_schema(spark, sf0001, wh, as_of, build_id=build_id)
+    kept = published_path(spark, wh, "stg_capsules")
+    # A stopped write of the forecast: a folder without its commit marker.
+    os.makedirs(os.path.join(wh, "fact_forecast", f"build={build_id}-retry001"))
+    again = publish_star_schema(spark, sf0001, wh, as_of, build_id=build_id)
+    assert first == again
+    assert published_path(spark, wh, "stg_capsules") == kept
+    assert read_published(spark, wh, "fact_forecast").count() > 0
