@@ -1,6 +1,6 @@
 """Command line: build the star schema, run its data tests, or run one job.
 
-    python -m fleetmart build SOURCE_DIR WAREHOUSE_DIR [--as-of YYYY-MM-DD]
+    python -m fleetmart build SOURCE_DIR WAREHOUSE_DIR [--as-of YYYY-MM-DD] [--build-id ID]
     python -m fleetmart test SOURCE_DIR [--as-of YYYY-MM-DD]
     python -m fleetmart run JOB SOURCE_DIR [--out DIR] [--show N]
     python -m fleetmart list
@@ -35,6 +35,7 @@ def main(argv=None) -> int:
     b.add_argument("source_dir")
     b.add_argument("warehouse")
     b.add_argument("--as-of", type=_date)
+    b.add_argument("--build-id", help="resume the stopped build with this id")
     t = sub.add_parser("test", help="run the data tests; exit 1 on an error")
     t.add_argument("source_dir")
     t.add_argument("--as-of", type=_date)
@@ -51,7 +52,10 @@ def main(argv=None) -> int:
         return 0
     spark = configure(SparkSession.builder.appName("fleetmart").getOrCreate())
     if args.command == "build":
-        build.build_star_schema(spark, args.source_dir, args.warehouse, args.as_of).show(50, False)
+        report = build.build_star_schema(
+            spark, args.source_dir, args.warehouse, args.as_of, build_id=args.build_id
+        )
+        report.show(50, False)
     elif args.command == "test":
         rows = build.run_data_tests(spark, args.source_dir, args.as_of).collect()
         for row in rows:

@@ -116,10 +116,15 @@ def build_star_schema(
     source_dir: str,
     warehouse: str | None = None,
     as_of: dt.date | None = None,
+    build_id: str | None = None,
 ) -> DataFrame:
-    """Build the star schema and report each table's row count."""
+    """Build the star schema and report each table's row count.
+
+    With the ``build_id`` of a stopped build, only its unfinished tables are
+    built.
+    """
     warehouse = warehouse or work_dir(spark, "star")
-    names = publish_star_schema(spark, source_dir, warehouse, as_of)
+    names = publish_star_schema(spark, source_dir, warehouse, as_of, build_id=build_id)
     parts = [
         read_published(spark, warehouse, n)
         .agg(F.count(F.lit(1)).cast("long").alias("rows"))
