@@ -16,6 +16,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -51,7 +52,7 @@ class WordEncoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in encoded]
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
