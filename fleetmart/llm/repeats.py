@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetmart.llm.hash_filter import HashFilter, build_filter, packed_counts
 from fleetmart.llm.textarrays import mix, prefix_hashes, span_hashes, text_chunks
@@ -301,18 +302,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Cut from each text what repeats a document with a smaller id.
 
     A byte goes if it lies within 50 bytes that also stand in such a document.
-    Columns: doc_id, kept (the remaining bytes), n_bytes, n_removed, and begins
-    and ends of the removed runs. A null text is empty. Rows with a null id are
+    Columns: doc_id, kept (the remaining bytes), n_bytes, n_removed, begins and
+    ends of the removed runs, and rest, a struct of all other columns. A null text is empty. Rows with a null id are
     returned whole. Equal rows lose the same bytes and never each other's;
     different texts under one id lose the bytes at the places where any of them
     repeats another document.
     """
-    chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    spans = repeated_spans(chosen.where("doc_id is not null and text is not null"))
+    others = [docs[name] for name in docs.columns if name not in (id_col, text_col)]
+    rest = F.struct(*others) if others else F.struct(F.lit(None).cast("int").alias("none"))
+    chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), rest.alias("rest"))
+    spans = repeated_spans(chosen.where("doc_id is not null and text is not null").select("doc_id", "text"))
     per_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("begins", "ends")).alias("spans"))
 
     def cut(batches):
-        names = ["doc_id", "kept", "n_bytes", "n_removed", "begins", "ends"]
+        names = ["doc_id", "kept", "n_bytes", "n_removed", "begins", "ends", "rest"]
         for batch in batches:
             texts, found = batch.column(1).cast(pa.binary()), batch.column(2)
             rows = []
@@ -327,13 +330,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((doc, kept, len(text), len(text) - len(kept), begin.tolist(), end.tolist()))
             types = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 6, types)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 6, types)] + [batch.column(3)], names)
 
-    joined = chosen.join(per_doc, "doc_id", "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, begins array<long>, ends array<long>")
+    joined = chosen.join(per_doc, "doc_id", "left").select("doc_id", "text", "spans", "rest")
+    fields = T.StructType.fromDDL("doc_id long, kept binary, n_bytes long, n_removed long, begins array<long>, ends array<long>")
+    return joined.mapInArrow(cut, fields.add("rest", joined.schema["rest"].dataType))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of all documents, as lengths and digests."""
-    kept = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    kept = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", F.size("begins").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
