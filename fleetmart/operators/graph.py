@@ -12,11 +12,11 @@ changing (Kiveris et al., "Connected Components in MapReduce and Beyond",
 Both keep every component connected and only ever move edges towards
 smaller vertices, so the graph ends as one star per component, centred on
 its smallest vertex, after O(log^2 n) rounds. Each step is a grouped
-minimum, one join and a distinct, all keyed by vertex; a star centre with
-very many edges is a skewed join key whose other side holds one row, which
-adaptive execution splits. Each step's edges are written to the shared
-checkpoint folder, which keeps lineage short and lets a lost executor
-recompute only the current step.
+minimum, one join and a distinct, all keyed by vertex. The minimums are
+written before they are joined: adaptive execution splits the many edges of
+a star's centre only if neither side of the join was just grouped by it.
+Each step's edges are written to the shared checkpoint folder too, which
+keeps lineage short and lets a lost executor recompute only that step.
 """
 
 from __future__ import annotations
@@ -37,7 +37,9 @@ def _undirected(pairs: DataFrame) -> DataFrame:
 
 def large_star(edges: DataFrame) -> DataFrame:
     """Link each vertex's larger neighbours to its smallest closed neighbour."""
-    smallest = edges.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("m"))
+    smallest = materialize(
+        edges.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("m")), "components"
+    )
     pairs = (
         edges.where(F.col("dst") > F.col("src"))
         .join(smallest, "src")
@@ -49,7 +51,7 @@ def large_star(edges: DataFrame) -> DataFrame:
 def small_star(edges: DataFrame) -> DataFrame:
     """Link each vertex and its smaller neighbours to the smallest of them."""
     lower = edges.where(F.col("dst") < F.col("src"))
-    smallest = lower.groupBy("src").agg(F.min("dst").alias("m"))
+    smallest = materialize(lower.groupBy("src").agg(F.min("dst").alias("m")), "components")
     to_smallest = lower.join(smallest, "src").select(F.col("dst").alias("a"), F.col("m").alias("b"))
     self_link = smallest.select(F.col("src").alias("a"), F.col("m").alias("b"))
     return _undirected(to_smallest.unionByName(self_link))
@@ -73,9 +75,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     for _ in range(max_rounds):
         after_large = materialize(large_star(current), "components")
         after_small = materialize(small_star(after_large), "components")
+        # Neither set repeats an edge, so equal sizes and no new edge prove
+        # them equal.
         unchanged = (
-            after_small.subtract(current).limit(1).count() == 0
-            and current.subtract(after_small).limit(1).count() == 0
+            after_small.count() == current.count()
+            and after_small.subtract(current).limit(1).count() == 0
         )
         current = after_small
         if unchanged:

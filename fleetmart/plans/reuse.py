@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.operators.graph import connected_components
+from fleetmart.session import materialize
 from fleetmart.sources.tables import read_source
 
 
@@ -43,9 +44,13 @@ def core_reuse_components(spark: SparkSession, source_dir: str) -> DataFrame:
         _key("launch", F.col("launch_id")).alias("src"), _key("core", F.col("core_id")).alias("dst")
     )
     components = connected_components(nodes.select("v"), edges)
-    labelled = nodes.join(components, "v")
-    per_component = labelled.groupBy("component").agg(
-        F.min("node_id").alias("component_id"), F.count(F.lit(1)).alias("component_size")
+    labelled = materialize(nodes.join(components, "v"), "reuse-components")
+    # Written before the join, so that a large component's rows can be split.
+    per_component = materialize(
+        labelled.groupBy("component").agg(
+            F.min("node_id").alias("component_id"), F.count(F.lit(1)).alias("component_size")
+        ),
+        "reuse-components",
     )
     return labelled.join(per_component, "component").select(
         "node_id", "node_type", "component_id", "component_size"
