@@ -39,7 +39,7 @@ ANCHOR_BYTES = 24
 #: Longest surroundings of an anchor: all 50-byte strings that contain it.
 CONTEXT_BYTES = 2 * REPEAT_BYTES - ANCHOR_BYTES
 
-BUCKET_TEXT_BYTES = 8_000_000
+BUCKET_TEXT_BYTES = 4_000_000
 MAX_FILTER_BYTES = 256_000_000
 
 

@@ -20,7 +20,7 @@ _powers: dict[int, np.ndarray] = {}
 
 #: Bytes of text handled at once, which bounds the temporary arrays. One
 #: longer document is still handled whole.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
