@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -186,20 +187,16 @@ def later_spans(contexts: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> tu
     return np.concatenate([full, which]), np.concatenate([np.zeros(len(full), np.int64), begin[runs] % (width + 1)]), np.concatenate([sizes[full], (end[runs] - 1) % (width + 1) + 1])
 
 
-_SPANS = "bucket int, doc_id long, begins binary, ends binary, contexts binary"
-
-
-def _spans_row(doc: int, begin: np.ndarray, end: np.ndarray) -> tuple:
-    return (-1, doc, begin.astype("<i8").tobytes(), end.astype("<i8").tobytes(), None)
-
-
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "doc_id", "begins", "ends", "contexts"])
+_SENT = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("begin", pa.int64()), ("end", pa.int64()), ("docs", pa.binary()), ("starts", pa.binary()), ("contexts", pa.binary())])
+_SENT_COLUMNS = "bucket int, doc_id long, begin long, end long, docs binary, starts binary, contexts binary"
 
 
 def _context_rows(batch: pa.RecordBatch, repeated: HashFilter, buckets: int) -> list[tuple]:
-    """What one batch sends to the buckets, and the repeats it settles itself."""
+    """What one batch sends to the buckets, and the repeats it settles itself.
+
+    The latter are rows (None, doc_id, begin, end), the former have a bucket and
+    the packed ids, positions and bytes of all its contexts.
+    """
     import zstandard
 
     ids = batch.column(0).to_numpy()
@@ -228,14 +225,14 @@ def _context_rows(batch: pa.RecordBatch, repeated: HashFilter, buckets: int) ->
         if len(own):
             low = start[own].min()
             begin, end = covered_runs(int((start[own] + size[own]).max() - low), start[own] - low, start[own] + size[own] - low)
-            rows.append(_spans_row(int(doc[own[0]]), begin + low, end + low))
+            rows += [(None, int(doc[own[0]]), a, b, None, None, None) for a, b in zip((begin + low).tolist(), (end + low).tolist())]
     kept = np.flatnonzero(doc == earliest)
     bucket = (seed[kept] % np.uint64(buckets)).astype(np.int64)
     kept, bucket = kept[np.argsort(bucket, kind="stable")], np.sort(bucket)
     pack = zstandard.ZstdCompressor(level=1).compress
     for own, b in zip(np.split(kept, np.flatnonzero(np.diff(bucket)) + 1), np.unique(bucket)):
         filled = text[own]
-        rows.append((int(b), None, doc[own].astype("<i8").tobytes(), start[own].astype("<i8").tobytes(), pack(size[own].astype(np.uint8).tobytes() + filled[filled > 0].tobytes())))
+        rows.append((int(b), None, None, None, doc[own].astype("<i8").tobytes(), start[own].astype("<i8").tobytes(), pack(size[own].astype(np.uint8).tobytes() + filled[filled > 0].tobytes())))
     return rows
 
 
@@ -244,10 +241,9 @@ def _settle(table: pa.Table) -> pa.Table:
     import zstandard
 
     unpack = zstandard.ZstdDecompressor().decompress
-    docs = np.frombuffer(b"".join(table["begins"].to_pylist()), "<i8")
-    starts = np.frombuffer(b"".join(table["ends"].to_pylist()), "<i8")
+    docs, starts = (np.frombuffer(b"".join(table[c].to_pylist()), "<i8") for c in ("docs", "starts"))
     sizes, texts = [], []
-    for n, packed in zip((len(d) // 8 for d in table["begins"].to_pylist()), table["contexts"].to_pylist()):
+    for n, packed in zip((len(d) // 8 for d in table["docs"].to_pylist()), table["contexts"].to_pylist()):
         raw = np.frombuffer(unpack(packed), np.uint8)
         sizes.append(raw[:n])
         texts.append(raw[n:])
@@ -255,18 +251,13 @@ def _settle(table: pa.Table) -> pa.Table:
     contexts = np.zeros((len(sizes), CONTEXT_BYTES), np.uint8)
     contexts[np.repeat(np.arange(len(sizes)), sizes), _ranges(np.zeros(len(sizes), np.int64), sizes)] = np.concatenate(texts)
     which, begin, end = later_spans(contexts, sizes, docs)
-    order = np.argsort(docs[which], kind="stable")
-    doc, begin, end = docs[which][order], (starts[which] + begin)[order], (starts[which] + end)[order]
-    cuts = np.flatnonzero(np.diff(doc)) + 1
-    rows = [_spans_row(int(d[0]), b, e) for d, b, e in zip(np.split(doc, cuts), np.split(begin, cuts), np.split(end, cuts)) if len(d)]
-    return pa.Table.from_batches([_batch(rows)]) if rows else table.slice(0, 0)
+    return pa.table({"doc_id": docs[which], "begin": starts[which] + begin, "end": starts[which] + end})
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans of (doc_id, text) rows that repeat a document with a smaller id.
 
-    Columns: doc_id, begins and ends (packed 64-bit byte positions). A document
-    may have several rows, and its spans may overlap.
+    Columns: doc_id, begin and end (in bytes). Spans may overlap.
     """
     text_bytes = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n = max(16, math.ceil(text_bytes / BUCKET_TEXT_BYTES))
@@ -291,11 +282,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = _context_rows(batch, shared.value, n)
             if rows:
-                yield _batch(rows)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SENT)], schema=_SENT)
 
-    sent = materialize(docs.mapInArrow(contexts, _SPANS), "repeat-contexts")
-    settled = sent.where("bucket >= 0").groupBy("bucket").applyInArrow(_settle, _SPANS)
-    return sent.where("bucket < 0").unionByName(settled).select("doc_id", "begins", "ends")
+    sent = materialize(docs.mapInArrow(contexts, _SENT_COLUMNS), "repeat-contexts")
+    packed = sent.where("bucket is not null").select("bucket", "docs", "starts", "contexts")
+    settled = packed.groupBy("bucket").applyInArrow(_settle, "doc_id long, begin long, end long")
+    return sent.where("bucket is null").select("doc_id", "begin", "end").unionByName(settled)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -312,20 +304,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rest = F.struct(*others) if others else F.struct(F.lit(None).cast("int").alias("none"))
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), rest.alias("rest"))
     spans = repeated_spans(chosen.where("doc_id is not null and text is not null").select("doc_id", "text"))
-    per_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("begins", "ends")).alias("spans"))
+    per_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
     def cut(batches):
         names = ["doc_id", "kept", "n_bytes", "n_removed", "begins", "ends", "rest"]
         for batch in batches:
             texts, found = batch.column(1).cast(pa.binary()), batch.column(2)
+            counts = np.asarray(pc.fill_null(pc.list_value_length(found), 0), np.int64)
+            last = np.cumsum(counts)
+            begins, ends = (np.asarray(f, np.int64) for f in found.flatten().flatten())
             rows = []
-            for doc, text, spans in zip(batch.column(0).to_pylist(), texts.to_pylist(), found.to_pylist()):
+            for doc, text, a, b in zip(batch.column(0).to_pylist(), texts.to_pylist(), last - counts, last):
                 text = text or b""
-                if not spans:
+                if a == b:
                     rows.append((doc, text, len(text), 0, [], []))
                     continue
-                begin, end = (np.minimum(np.frombuffer(b"".join(s[c] for s in spans), "<i8"), len(text)) for c in ("begins", "ends"))
-                begin, end = covered_runs(len(text), begin, end)
+                begin, end = covered_runs(len(text), *(np.minimum(x[a:b], len(text)) for x in (begins, ends)))
                 edges = [0, *np.stack([begin, end], 1).ravel().tolist(), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((doc, kept, len(text), len(text) - len(kept), begin.tolist(), end.tolist()))
