@@ -31,10 +31,10 @@ MAX_ITEMS = 20_000
 STRIDE = 32
 
 #: Words of more than this share of all documents don't tell passages apart.
-MAX_DOCUMENT_SHARE = 0.1
+MAX_DOCUMENT_SHARE = 0.03
 
-RANK = 256
-MIN_COSINE = 0.4
+RANK = 128
+MIN_COSINE = 0.6
 
 #: Share of an item's words that stand in the text in order, ...
 MIN_OVERLAP = 0.7
@@ -121,6 +121,7 @@ def gram_times(entries: tuple, test: np.ndarray) -> np.ndarray:
     passage, term, value = entries[:3]
     if not len(passage):
         return np.zeros_like(test)
+    value = value.astype(test.dtype)
     product = _sums(test[term] * value[:, None], passage, int(passage[-1]) + 1)
     order = np.argsort(term, kind="stable")
     return _sums(product[passage[order]] * value[order][:, None], term[order], len(test))
@@ -189,11 +190,11 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     counts[found["term"].to_numpy()] = found["n"].to_numpy()
     weights = np.where(counts <= max(MAX_DOCUMENT_SHARE * total, 10), np.log((total + 1) / (counts + 1)) + 1, 0)
     test = np.linalg.qr(np.random.default_rng(1).standard_normal((n_terms, min(RANK, n_terms))))[0] if n_terms else np.zeros((0, 0))
-    basis = spark.sparkContext.broadcast((weights, test))
+    basis = spark.sparkContext.broadcast((weights, test.astype(np.float32)))
 
     def project(batches):
         weights, test = basis.value
-        product, seen = np.zeros_like(test), 0
+        product, seen = np.zeros(test.shape), 0
         for _, texts in read(batches):
             entries = passages(texts, weights)
             product += gram_times(entries, test)
