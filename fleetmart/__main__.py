@@ -36,9 +36,8 @@ def main(argv=None) -> int:
     b.add_argument("warehouse")
     b.add_argument("--as-of", type=_date)
     b.add_argument("--build-id", help="resume the stopped build with this id")
-    t = sub.add_parser("test", help="run the data tests; exit 1 on an error")
-    t.add_argument("source_dir")
-    t.add_argument("--as-of", type=_date)
+    t = sub.add_parser("test", help="test the published star tables; exit 1 on an error")
+    t.add_argument("warehouse")
     r = sub.add_parser("run", help="run one job and show or save its result")
     r.add_argument("job", choices=sorted(JOBS))
     r.add_argument("source_dir")
@@ -57,7 +56,7 @@ def main(argv=None) -> int:
         )
         report.show(50, False)
     elif args.command == "test":
-        rows = build.run_data_tests(spark, args.source_dir, args.as_of).collect()
+        rows = build.check_warehouse(spark, args.warehouse).collect()
         for row in rows:
             print(row["status"].ljust(5), row["table_name"], row["column_name"], row["test"], row["failures"])
         try:

@@ -33,9 +33,13 @@ def not_null_violations(df: DataFrame, col: str) -> DataFrame:
 def relationship_violations(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL value has no equal parent value.
 
-    Parent values may repeat; the anti join only asks whether one exists.
+    Parent values may repeat; they are combined before they are moved.
     """
-    keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
+    keys = (
+        parent.select(F.col(field).alias("_parent_key"))
+        .where(F.col("_parent_key").isNotNull())
+        .distinct()
+    )
     return child.where(F.col(col).isNotNull()).join(
         keys, F.col(col) == F.col("_parent_key"), "left_anti"
     )

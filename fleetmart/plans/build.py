@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.operators.quality import DataTest, enforce, quality_report
 from fleetmart.plans import staging, star
-from fleetmart.session import configure, materialize, work_dir
+from fleetmart.session import configure, work_dir
 from fleetmart.sources.publish import committed_build, new_build_id, publish_table, read_published
 from fleetmart.sources.tables import read_source
 
@@ -86,25 +86,28 @@ def publish_star_schema(
     build_id = build_id or new_build_id()
     order = []
 
+    def built(name: str) -> DataFrame:
+        return spark.read.parquet(committed_build(spark, warehouse, name, build_id))
+
     def publish(name: str, df: DataFrame) -> DataFrame:
         done = committed_build(spark, warehouse, name, build_id)
         if done is None:
             publish_table(df, warehouse, name, build_id)
         order.append(name)
-        return read_published(spark, warehouse, name)
+        return built(name)
 
     for name, (source, model) in STAGED.items():
         publish(name, model(read_source(spark, source_dir, source)))
     publish("time", staging.stg_calendar(spark, as_of))
     for name, (upstream, model) in DIMENSIONS.items():
-        publish(name, model(read_published(spark, warehouse, upstream)))
+        publish(name, model(built(upstream)))
     fact = publish(
         "fact_launches",
         star.fact_launches(
-            read_published(spark, warehouse, "stg_launches"),
-            read_published(spark, warehouse, "dim_payloads"),
-            read_published(spark, warehouse, "dim_satellites"),
-            read_published(spark, warehouse, "time"),
+            built("stg_launches"),
+            built("dim_payloads"),
+            built("dim_satellites"),
+            built("time"),
         ),
     )
     publish("fact_forecast", star.fact_forecast(fact, target, horizon))
@@ -124,9 +127,10 @@ def build_star_schema(
     built.
     """
     warehouse = warehouse or work_dir(spark, "star")
+    build_id = build_id or new_build_id()
     names = publish_star_schema(spark, source_dir, warehouse, as_of, build_id=build_id)
     parts = [
-        read_published(spark, warehouse, n)
+        spark.read.parquet(committed_build(spark, warehouse, n, build_id))
         .agg(F.count(F.lit(1)).cast("long").alias("rows"))
         .select(F.lit(n).alias("table_name"), "rows")
         for n in names
@@ -137,45 +141,29 @@ def build_star_schema(
     return out
 
 
-def star_tables(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> dict[str, DataFrame]:
-    """The tables the data tests read, computed from the raw sources.
+def check_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The 15 declared data tests on the newest published tables.
 
-    The launch fact is read by several tests (its not-null tests share one
-    scan, and each reference test joins it), so the columns they read are
-    written once to the shared checkpoint folder rather than recomputed per
-    test. The forecast is read twice (not-null tests and uniqueness).
+    Returns failure counts and status. A relationship failure is a warning;
+    other failures are errors.
     """
-    inputs = star.StarInputs(spark, source_dir, as_of)
-    tested = sorted({t.column_name for t in STAR_TESTS if t.table_name == "fact_launches"})
-    fact = materialize(inputs.fact().select(*tested), "data_tests")
-    return {
-        "dim_time": star.dim_time(inputs.calendar()),
-        "fact_launches": fact,
-        "dim_payloads": inputs.payload_bridge(),
-        "dim_satellites": inputs.satellite_dim(),
-        "dim_rockets": star.dim_rockets(staging.stg_rockets(inputs.raw("rockets"))),
-        "dim_cores": star.dim_cores(staging.stg_cores(inputs.raw("cores"))),
-        "dim_landpads": star.dim_landpads(staging.stg_landpads(inputs.raw("landpads"))),
-        "fact_forecast": star.fact_forecast(inputs.deployments()),
-    }
+    return quality_report(STAR_TESTS, published_tables(spark, warehouse))
 
 
-def run_data_tests(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """The 15 declared data tests with failure counts and status.
-
-    A relationship failure is a warning; other failures are errors. Use
-    :func:`run_data_tests_or_fail` to fail a pipeline after the report.
-    """
-    return quality_report(STAR_TESTS, star_tables(spark, source_dir, as_of))
-
-
-def run_data_tests_or_fail(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> list:
+def check_warehouse_or_fail(spark: SparkSession, warehouse: str) -> list:
     """Run the data tests, return the report rows, and raise on any error."""
-    rows = run_data_tests(spark, source_dir, as_of).collect()
+    rows = check_warehouse(spark, warehouse).collect()
     enforce(rows)
     return rows
 
 
+def run_data_tests(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Publish the star schema to a new warehouse and test what was published."""
+    warehouse = work_dir(spark, "star")
+    publish_star_schema(spark, source_dir, warehouse, as_of)
+    return check_warehouse(spark, warehouse)
+
+
 def published_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """The published star tables the data tests read."""
     names = {

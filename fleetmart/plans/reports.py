@@ -29,11 +29,13 @@ FLEET_OPERATOR = "Fleet Operator"
 
 
 def _launch_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per launch id with its date (the smallest, should ids repeat)."""
-    return (
-        read_source(spark, source_dir, "launches")
-        .groupBy(F.col("id").alias("_lid"))
-        .agg(F.min("date_utc").alias("_date_utc"))
+    """One row per launch with its date.
+
+    Launch ids are unique, so nothing is grouped before the joins, and
+    adaptive execution can split the many rows of one launch.
+    """
+    return read_source(spark, source_dir, "launches").select(
+        F.col("id").alias("_lid"), F.col("date_utc").alias("_date_utc")
     )
 
 

@@ -203,11 +203,11 @@ def satellites_by_rocket(spark: SparkSession, source_dir: str) -> DataFrame:
     with_rocket = per_launch.join(
         launches, F.col("satellite_launch_id") == F.col("_launch_id"), "left"
     )
+    # A rocket id without a rocket counts as no rocket.
     return (
-        with_rocket.groupBy("rocket_id")
+        with_rocket.join(rockets, F.col("rocket_id") == F.col("_rocket_id"), "left")
+        .groupBy(F.col("_rocket_id").alias("rocket_id"), "rocket_name")
         .agg(F.sum("satellites").alias("satellites"), F.sum("in_orbit").alias("in_orbit"))
-        .join(rockets, F.col("rocket_id") == F.col("_rocket_id"), "left")
-        .select("rocket_id", "rocket_name", "satellites", "in_orbit")
     )
 
 

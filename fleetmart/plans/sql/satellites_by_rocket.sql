@@ -14,8 +14,9 @@ cur AS (
     FROM ranked
     WHERE rn = 1 AND _sdc_deleted_at IS NULL
 )
-SELECT l.rocket AS rocket_id,
-    (SELECT min(r.name) FROM rockets AS r WHERE r.id = l.rocket) AS rocket_name,
+SELECT r.id AS rocket_id, min(r.name) AS rocket_name,
     count(*) AS satellites, count(*) FILTER (WHERE cur.is_in_orbit) AS in_orbit
-FROM cur LEFT JOIN launches AS l ON l.id = cur.satellite_launch_id
+FROM cur
+LEFT JOIN launches AS l ON l.id = cur.satellite_launch_id
+LEFT JOIN rockets AS r ON r.id = l.rocket
 GROUP BY 1

@@ -26,17 +26,27 @@ CORRUPT = "_corrupt_record"
 def parse_json_source(spark: SparkSession, path: str, name: str) -> DataFrame:
     """JSON lines of one source, parsed with its declared schema.
 
-    Adds ``_corrupt_record`` (the raw line when it did not parse or fit) and
-    ``_source_file``.
+    A line must hold exactly one object, and text columns must hold JSON
+    strings. Adds ``_corrupt_record`` (the raw line when it did not parse or
+    fit) and ``_source_file``. Blank lines hold no record and are skipped.
     """
     schema = T.StructType(source_schema(name).fields + [T.StructField(CORRUPT, T.StringType())])
-    df = (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .json(path)
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("_source_file"))
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    parsed = lines.where(F.trim("value") != "").withColumn("_row", F.from_json("value", schema, options))
+    # A line with two documents or trailing text is no array of one element.
+    single = F.ltrim("value").startswith("{") & (
+        F.coalesce(F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))), F.lit(0)) == 1
     )
-    return df.withColumn("_source_file", F.col("_metadata.file_path"))
+    document = F.try_parse_json("value")
+    fits = F.lit(True)
+    for field in schema.fields[:-1]:
+        if isinstance(field.dataType, T.StringType):
+            kind = F.schema_of_variant(F.try_variant_get(document, f"$.{field.name}", "variant"))
+            fits = fits & F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))
+    corrupt = F.when(F.col(f"_row.{CORRUPT}").isNotNull() | ~single | ~fits, F.col("value"))
+    columns = [F.col(f"_row.`{field.name}`").alias(field.name) for field in schema.fields[:-1]]
+    return parsed.select(*columns, corrupt.alias(CORRUPT), "_source_file")
 
 
 def load_json_sources(

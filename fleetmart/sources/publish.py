@@ -11,6 +11,7 @@ Older builds are left in place for the operator's retention policy.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +52,9 @@ def published_path(spark: SparkSession, root: str, name: str) -> str | None:
 
 def committed_build(spark: SparkSession, root: str, name: str, build_id: str) -> str | None:
     """Folder of a committed write of ``build_id`` for table ``name``, or None."""
-    prefix = f"build={build_id}"
+    own = re.compile(rf"build={re.escape(build_id)}(-retry\d+)?")
     for path in _committed_builds(spark, f"{root.rstrip('/')}/{name}"):
-        if path.rstrip("/").rsplit("/", 1)[1].startswith(prefix):
+        if own.fullmatch(path.rstrip("/").rsplit("/", 1)[1]):
             return path
     return None
 

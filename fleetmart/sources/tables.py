@@ -43,20 +43,6 @@ def read_source(spark: SparkSession, source_dir: str, name: str, strict: bool =
     return df.select(*[F.col(f"`{f.name}`") for f in declared.fields])
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan of fewer files than the cluster has cores.
-
-    A source stored as a few files of large row groups is read by a few
-    tasks, and everything that is flattened from it and joined by broadcast
-    stays in those tasks. Spreading it costs one shuffle of a small input;
-    a large input already has more files than cores and is left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_sources(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
     """Several raw sources by name (all nine by default)."""
     return {n: read_source(spark, source_dir, n) for n in (names or SOURCE_NAMES)}

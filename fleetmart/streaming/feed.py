@@ -27,9 +27,18 @@ def read_feed(
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The tracking feed as a streaming DataFrame with its declared schema."""
+    """The tracking feed as a streaming DataFrame with its declared schema.
+
+    A pattern with a wildcard selects files in ``feed_dir``; a plain name is a
+    dataset there, which may be one file or a folder of part files.
+    """
     configure(spark)
-    reader = spark.readStream.schema(source_schema("satellites")).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(source_schema("satellites"))
+    if set(pattern) & set("*?[{"):
+        reader = reader.option("pathGlobFilter", pattern)
+    else:
+        # As a glob, the path of a single file is accepted as well.
+        feed_dir = f"{feed_dir.rstrip('/')}/{pattern[:-1]}[{pattern[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(feed_dir)

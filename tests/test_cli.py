@@ -6,6 +6,7 @@ import os
 
 from fleetmart.__main__ import main
 from fleetmart.catalog import JOBS
+from fleetmart.sources.publish import publish_table, read_published
 
 
 def test_list_and_run(spark, sf0001, scratch, capsys):
@@ -17,9 +18,15 @@ def test_list_and_run(spark, sf0001, scratch, capsys):
     assert spark.read.parquet(out).count() > 0
 
 
-def test_data_tests_fail_on_errors(spark, sf0001, capsys):
-    status = main(["test", sf0001, "--as-of", "2027-01-09"])
+def test_data_tests_read_the_published_tables(spark, sf0001, scratch, capsys):
+    assert main(["build", sf0001, scratch, "--as-of", "2027-01-09"]) == 0
+    capsys.readouterr()
+    before = main(["test", scratch])
     report = capsys.readouterr().out
-    assert "fact_forecast" in report
-    has_error = any(line.startswith("error") for line in report.splitlines())
-    assert status == (1 if has_error else 0)
+    assert before == (1 if any(line.startswith("error") for line in report.splitlines()) else 0)
+    # Publish a spoiled calendar: every date key twice.
+    calendar = read_published(spark, scratch, "dim_time")
+    publish_table(calendar.union(calendar), scratch, "dim_time")
+    assert main(["test", scratch]) == 1
+    spoiled = capsys.readouterr().out
+    assert any(line.startswith("error") and "dim_time" in line for line in spoiled.splitlines())
