@@ -27,6 +27,9 @@ TRAINING_ROWS = 8000
 MODEL_FEATURES = 1000
 MIN_FEATURE_ROWS = 5
 
+#: Standard deviations by which a feature's rows must differ from chance.
+MIN_SURPRISE = 2.5
+
 #: A document repeats itself if this share of its words equals the word before.
 REPETITION_SHARE = 0.1
 _REPEATS = np.uint64(1)
@@ -91,7 +94,8 @@ def fit_text_model(features: list[np.ndarray], poor: np.ndarray, size: int = MOD
     expected = in_all * bad / n
     surprise = np.abs(in_bad - expected) / np.sqrt(expected * (1 - bad / n) + 1)
     surprise[in_all < min(MIN_FEATURE_ROWS, bad)] = 0
-    chosen = np.sort(np.argsort(-surprise, kind="stable")[:size])
+    chosen = np.argsort(-surprise, kind="stable")[:size]
+    chosen = np.sort(chosen[surprise[chosen] >= MIN_SURPRISE])
     place = np.full(len(names), -1)
     place[chosen] = np.arange(len(chosen))
     present = place[index] >= 0
