@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fleetmart.plans import build, forecasting, models, reports, reuse, satellites, staging, star
+from fleetmart.plans import build, forecasting, models, reports, reuse, satellites, staging, star, tracking
 from fleetmart.sources import tables
 from fleetmart.streaming import feed
 
@@ -47,6 +47,9 @@ JOBS = {
     "sample_satellites": satellites.sample_satellites,
     "approx_height_quantiles": satellites.approx_height_quantiles,
     "approx_distinct_norad_by_year": satellites.approx_distinct_norad_by_year,
+    "satellite_history": tracking.satellite_history,
+    "satellite_altitude_drift": tracking.satellite_altitude_drift,
+    "satellite_launch_reconcile": tracking.satellite_launch_reconcile,
     # Launches, boosters, payloads and crew.
     "launches_by_year": reports.launches_by_year,
     "rocket_launch_stats": reports.rocket_launch_stats,
@@ -67,12 +70,15 @@ JOBS = {
     "approx_top_customers": reports.approx_top_customers,
     "booster_reuse_by_year": reports.booster_reuse_by_year,
     "pad_utilisation_by_month": reports.pad_utilisation_by_month,
+    "customer_orbit_mix": reports.customer_orbit_mix,
+    "launch_failure_causes": reports.launch_failure_causes,
     "core_reuse_components": reuse.core_reuse_components,
     # Forecasts and models.
     "forecast_sensitivity": forecasting.forecast_sensitivity,
     "fleet_growth_monthly": forecasting.fleet_growth_monthly,
     "fleet_growth_trend": forecasting.fleet_growth_trend,
     "forecast_with_attrition": forecasting.forecast_with_attrition,
+    "forecast_backtest": forecasting.forecast_backtest,
     "constellation_launch_cadence": forecasting.constellation_launch_cadence,
     "launch_success_model": models.launch_success_model,
     "orbit_shell_clusters": models.orbit_shell_clusters,

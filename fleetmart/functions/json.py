@@ -32,3 +32,16 @@ def json_array_field(text, field: str) -> Column:
     """
     items = F.try_variant_get(parse_json_lenient(text), "$", "array<variant>")
     return F.transform(items, lambda e: F.try_variant_get(e, f"$.{field}", "string"))
+
+
+def json_objects(text, fields: dict[str, str]) -> Column:
+    """From JSON text holding an array, its objects as structs of typed ``fields``.
+
+    Fields that are missing or don't fit their type are NULL. Elements that are
+    not objects are left out; text that is not a JSON array gives NULL.
+    """
+    items = F.try_variant_get(parse_json_lenient(text), "$", "array<variant>")
+    objects = F.filter(items, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+    return F.transform(
+        objects, lambda e: F.struct(*[F.try_variant_get(e, f"$.{f}", t).alias(f) for f, t in fields.items()])
+    )

@@ -9,19 +9,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmart.functions.scalar import first_of_month
+from fleetmart.operators.changelog import latest_per_key
 from fleetmart.plans.satellites import current_satellites
 from fleetmart.plans.star import (
     DEFAULT_HORIZON,
     DEFAULT_TARGET,
     StarInputs,
-    fact_forecast,
+    constellation_deployments,
+    extend_history,
     launch_history,
     projection_params,
 )
+from fleetmart.session import materialize
 from fleetmart.sources.tables import read_source
 
 # Fleet targets compared by the sensitivity report.
 DEFAULT_TARGETS = (12000, 30000, 42000)
+# How many launches ahead the forecast is tested.
+DEFAULT_AHEAD = (1, 10, 100)
 # Day zero of the trend fit's time axis.
 TREND_EPOCH = dt.date(2000, 1, 1)
 
@@ -53,8 +58,8 @@ def forecast_sensitivity(
     horizon: int = DEFAULT_HORIZON,
 ) -> DataFrame:
     """Date and launch number at which each of several fleet targets is reached."""
-    fact = StarInputs(spark, source_dir).deployments()
-    parts = [first_reaching(fact_forecast(fact, t, horizon), t) for t in sorted(set(targets))]
+    history = materialize(launch_history(StarInputs(spark, source_dir).deployments()), "history")
+    parts = [first_reaching(extend_history(history, t, horizon), t) for t in sorted(set(targets))]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -158,8 +163,9 @@ def forecast_with_attrition(
 
     The decay hazard is estimated from the current satellites as decays per
     satellite-day in orbit (exposure runs from launch to decay, or to
-    ``as_of``). Launches continue at the forecast's mean cadence and mean
-    deployed satellites per launch; between launches the fleet in orbit
+    ``as_of``). From ``as_of`` on, launches continue at the mean cadence and
+    mean deployed satellites per launch so far, where each satellite counts
+    once, whether it has decayed or not; between launches the fleet in orbit
     shrinks by ``q = exp(-hazard * gap)``. Starting from the satellites in
     orbit on ``as_of``, after ``n`` launches the fleet is
     ``I0 * q^n + y * (1 - q^n) / (1 - q)``, which levels off at
@@ -183,7 +189,17 @@ def forecast_with_attrition(
         ).alias("hazard"),
         F.count_if(~decayed).cast("double").alias("in_orbit_now"),
     )
-    params = projection_params(launch_history(StarInputs(spark, source_dir, as_of).deployments()))
+    records = read_source(spark, source_dir, "satellites").select(
+        "id",
+        "_sdc_sequence",
+        F.struct("spaceTrack.NORAD_CAT_ID", "spaceTrack.DECAY_DATE").alias("spaceTrack"),
+    )
+    deployments = constellation_deployments(
+        read_source(spark, source_dir, "launches"),
+        read_source(spark, source_dir, "payloads"),
+        latest_per_key(records, "id", "_sdc_sequence"),
+    )
+    params = projection_params(launch_history(deployments))
     # Both inputs are single-row aggregates; joining them on a constant key
     # pairs exactly one row with one row.
     both = params.withColumn("_k", F.lit(1)).join(hazard.withColumn("_k", F.lit(1)), "_k")
@@ -209,7 +225,7 @@ def forecast_with_attrition(
         F.col("in_orbit_now").cast("long").alias("in_orbit_now"),
         F.when(q < 1, F.col("mean_b") / (1 - q)).alias("steady_state_in_orbit"),
         (F.col("last_number") + n).cast("long").alias("reached_launch_number"),
-        F.date_add(F.col("last_date"), F.rint(n * F.col("gap_days")).cast("int")).alias("reached_date"),
+        F.date_add(F.lit(as_of), F.rint(n * F.col("gap_days")).cast("int")).alias("reached_date"),
         F.rint(fleet_after(n)).cast("long").alias("reached_in_orbit"),
     )
 
@@ -239,3 +255,46 @@ def constellation_launch_cadence(spark: SparkSession, source_dir: str) -> DataFr
         F.avg("gap_days").alias("mean_gap_days"),
         F.max("gap_days").cast("int").alias("max_gap_days"),
     )
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str, ahead=DEFAULT_AHEAD) -> DataFrame:
+    """How far the run-rate forecast would have been off, had it been made earlier.
+
+    After every launch but the first, the date and the satellites deployed are
+    forecast for the launch that came ``ahead`` launches later, knowing only
+    the launches so far, and compared with what happened. ``error_days`` is
+    positive when the forecast was too late. Launches without a date are left
+    out; they come last in the history's numbering.
+    """
+    history = materialize(
+        launch_history(StarInputs(spark, source_dir).deployments())
+        .where(F.col("launch_date").isNotNull())
+        .select("launch_number", "launch_date", "cumulative_deployed"),
+        "history",
+    )
+    first_date = history.agg(F.min("launch_date")).first()[0]
+    n = F.col("launch_number")
+    cutoffs = history.where(n >= 2).select(
+        n,
+        F.explode(F.array(*[F.lit(h) for h in sorted(set(ahead))])).alias("ahead"),
+        F.col("launch_date").alias("cutoff_date"),
+        (F.datediff("launch_date", F.lit(first_date).cast("date")) / (n - 1).cast("double")).alias("_gap"),
+        F.col("cumulative_deployed").alias("_deployed"),
+    )
+    actual = history.select(
+        n.alias("_actual"),
+        F.col("launch_date").alias("actual_date"),
+        F.col("cumulative_deployed").cast("long").alias("actual_deployed"),
+    )
+    predicted_date = F.date_add("cutoff_date", F.rint(F.col("ahead") * F.col("_gap")).cast("int"))
+    predicted = F.rint(F.col("_deployed") + F.col("ahead") * (F.col("_deployed") / n.cast("double")))
+    return cutoffs.join(actual, n + F.col("ahead") == F.col("_actual")).select(
+        n,
+        "ahead",
+        "cutoff_date",
+        predicted_date.alias("predicted_date"),
+        "actual_date",
+        F.datediff(predicted_date, "actual_date").alias("error_days"),
+        predicted.cast("long").alias("predicted_deployed"),
+        "actual_deployed",
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetmart.functions.json import json_array_field
+from fleetmart.functions.json import json_array_field, json_objects
 from fleetmart.functions.scalar import first_of_month, pct_one_decimal
 from fleetmart.plans.staging import stg_calendar, stg_launches
 from fleetmart.operators.series import running_totals
@@ -579,3 +579,32 @@ def pad_utilisation_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return per_pad.join(pads, F.col("landpad_id") == F.col("_pad"), "left").select(
         "landpad_id", "month", "pad_type", "attempts", "successes"
     )
+
+
+def customer_orbit_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer, orbit and regime: the payloads carried, each counted once."""
+    payloads = read_source(spark, source_dir, "payloads").select(
+        "id", "orbit", "regime", F.explode("customers").alias("customer")
+    )
+    return (
+        payloads.where(F.col("customer").isNotNull())
+        .groupBy("customer", "orbit", "regime")
+        .agg(F.count_distinct("id").alias("payloads"))
+    )
+
+
+def launch_failure_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per rocket and recorded reason: failures, launches and mean time of failure.
+
+    Launches whose failure list is missing, malformed or not a list have none.
+    """
+    failures = read_source(spark, source_dir, "launches").select(
+        F.col("id").alias("launch_id"),
+        F.col("rocket").alias("rocket_id"),
+        F.inline(json_objects("failures", {"reason": "string", "time": "double"})),
+    )
+    return failures.groupBy("rocket_id", "reason").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.count_distinct("launch_id").alias("launches"),
+        F.avg("time").alias("mean_time_s"),
+    )

@@ -369,7 +369,11 @@ def fact_forecast(
     ``horizon`` launches. Projected rows have a NULL launch id and the name
     ``Projected Launch #<number>``.
     """
-    history = launch_history(fact)
+    return extend_history(launch_history(fact), target, horizon)
+
+
+def extend_history(history: DataFrame, target: int, horizon: int) -> DataFrame:
+    """The forecast from an already computed launch history."""
     past = history.select(
         "launch_id",
         "launch_name",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from fleetmart.plans import reports, satellites
+from fleetmart.plans import forecasting, reports, satellites, tracking
 from fleetmart.sources.schemas import source_schema
 
 
@@ -99,3 +99,68 @@ def test_current_state_takes_the_latest_live_record(spark, scratch):
     per_launch = {r.satellite_launch_id: (r.satellites, r.in_orbit, r.decayed, r.mean_height_km)
                   for r in satellites.satellites_per_launch(spark, src).collect()}
     assert per_launch == {"L1": (2, 1, 1, 425.0), None: (1, 1, 0, None)}
+
+
+def test_failure_causes_skip_what_is_no_list_of_objects(spark, scratch):
+    # Made-up failure records; some are damaged on purpose.
+    common = {"name": "a", "net": False, "upcoming": False}
+    src = write_sources(
+        spark,
+        scratch,
+        {
+            "launches": [
+                dict(common, id="L1", rocket="r1", failures='[{"time": 10, "altitude": null, "reason": "valve"}, {"time": 20, "reason": "valve"}]'),
+                dict(common, id="L2", rocket="r1", failures='[{"time": null, "reason": "valve"}, {"time": 5}, 7]'),
+                dict(common, id="L3", rocket=None, failures='{"time": 1, "reason": "valve"}'),
+                dict(common, id="L4", rocket=None, failures='[{"time": 1'),
+                dict(common, id="L5", rocket=None, failures='[{"time": -3.5, "reason": " Valve"}]'),
+                dict(common, id="L6", rocket="r1", failures="[]"),
+                dict(common, id="L7", rocket="r1", failures=None),
+            ]
+        },
+    )
+    got = {(r.rocket_id, r.reason): (r.failures, r.launches, r.mean_time_s) for r in reports.launch_failure_causes(spark, src).collect()}
+    assert got == {("r1", "valve"): (3, 2, 15.0), ("r1", None): (1, 1, 5.0), (None, " Valve"): (1, 1, -3.5)}
+
+
+def test_history_and_drift_follow_each_satellite(spark, scratch):
+    def record(seq, height, decay=None, launch="L1", month=1, **more):
+        at = dt.datetime(2024, month, seq)
+        times = {"_sdc_extracted_at": at, "_sdc_received_at": at, "_sdc_batched_at": at, "_sdc_sync_started_at": 1}
+        return dict(times, id="s1", version="v1", launch=launch, height_km=height, _sdc_sequence=seq, spaceTrack=_track("1", "2020-01-01", decay)) | more
+
+    rows = [record(3, 540.0, launch="L2"), record(1, 550.0), record(2, None), record(1, 550.0), record(5, 530.0, month=2), record(6, 500.0, id="s2", version=None)]
+    src = write_sources(spark, scratch, {"satellites": rows})
+    periods = [(r.first_sequence, r.satellite_launch_id, r.valid_from.day, r.valid_to and r.valid_to.day)
+               for r in tracking.satellite_history(spark, src).where("satellite_id = 's1'").orderBy("first_sequence").collect()]
+    assert periods == [(1, "L1", 1, 3), (3, "L2", 3, 5), (5, "L1", 5, None)]
+    drift = sorted(tuple(r) for r in tracking.satellite_altitude_drift(spark, src).collect())
+    assert drift == [(dt.date(2024, 1, 1), "v1", 1, 550.0, 540.0, -10.0), (dt.date(2024, 2, 1), "v1", 1, 540.0, 530.0, -10.0)]
+
+
+def test_attrition_forecast_counts_a_satellite_with_two_states_once(spark, scratch):
+    at = dt.datetime(2024, 1, 1)
+    meta = {"_sdc_extracted_at": at, "_sdc_received_at": at, "_sdc_batched_at": at, "_sdc_sync_started_at": 1}
+    launch = {"net": False, "upcoming": False, "success": True}
+    src = write_sources(
+        spark,
+        scratch,
+        {
+            "launches": [
+                dict(launch, id="L1", name="a", date_utc=dt.datetime(2020, 1, 1), payloads=["p1"]),
+                dict(launch, id="L2", name="b", date_utc=dt.datetime(2020, 1, 11), payloads=["p2"]),
+            ],
+            "payloads": [
+                dict(meta, id="p1", name="Starlink 1", norad_ids=["1"], _sdc_sequence=1),
+                dict(meta, id="p2", name="Starlink 2", norad_ids=["2"], _sdc_sequence=1),
+            ],
+            "satellites": [
+                dict(meta, id="s1", _sdc_sequence=1, spaceTrack=_track("1", "2020-01-01", None)),
+                dict(meta, id="s1", _sdc_sequence=2, spaceTrack=_track("1", "2020-01-01", "2020-01-31")),
+                dict(meta, id="s2", _sdc_sequence=1, spaceTrack=_track("2", "2020-01-11", None)),
+            ],
+        },
+    )
+    (row,) = forecasting.forecast_with_attrition(spark, src, target=2, as_of=dt.date(2020, 3, 1)).collect()
+    assert (row.satellites_per_launch, row.in_orbit_now) == (1.0, 1)
+    assert row.reached_date == dt.date(2020, 3, 1) + dt.timedelta(days=10 * (row.reached_launch_number - 2))
