@@ -1,7 +1,8 @@
 """Command line: build the star schema, run its data tests, or run one job.
 
     python -m fleetmart build SOURCE_DIR WAREHOUSE_DIR [--as-of YYYY-MM-DD] [--build-id ID]
-    python -m fleetmart test SOURCE_DIR [--as-of YYYY-MM-DD]
+    python -m fleetmart refresh SOURCE_DIR WAREHOUSE_DIR [--as-of YYYY-MM-DD]
+    python -m fleetmart test WAREHOUSE_DIR
     python -m fleetmart run JOB SOURCE_DIR [--out DIR] [--show N]
     python -m fleetmart list
 
@@ -36,6 +37,10 @@ def main(argv=None) -> int:
     b.add_argument("warehouse")
     b.add_argument("--as-of", type=_date)
     b.add_argument("--build-id", help="resume the stopped build with this id")
+    f = sub.add_parser("refresh", help="build and test the star tables; publish them only without errors")
+    f.add_argument("source_dir")
+    f.add_argument("warehouse")
+    f.add_argument("--as-of", type=_date)
     t = sub.add_parser("test", help="test the published star tables; exit 1 on an error")
     t.add_argument("warehouse")
     r = sub.add_parser("run", help="run one job and show or save its result")
@@ -55,6 +60,8 @@ def main(argv=None) -> int:
             spark, args.source_dir, args.warehouse, args.as_of, build_id=args.build_id
         )
         report.show(50, False)
+    elif args.command == "refresh":
+        build.refresh_warehouse(spark, args.source_dir, args.warehouse, args.as_of).show(50, False)
     elif args.command == "test":
         rows = build.check_warehouse(spark, args.warehouse).collect()
         for row in rows:

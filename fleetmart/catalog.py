@@ -35,6 +35,7 @@ JOBS = {
     "source_key_checks": tables.source_key_checks,
     "build_star_schema": build.build_star_schema,
     "run_data_tests": build.run_data_tests,
+    "refresh_warehouse": build.refresh_warehouse,
     # Satellites.
     "satellites_merge": satellites.satellites_merge,
     "satellites_per_launch": satellites.satellites_per_launch,

@@ -12,6 +12,7 @@ the same input with the same result.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetmart.operators.quality import DataTest, enforce, quality_report
 from fleetmart.plans import staging, star
 from fleetmart.session import configure, work_dir
-from fleetmart.sources.publish import committed_build, new_build_id, publish_table, read_published
+from fleetmart.sources.publish import committed_build, new_build_id, publish_table, published_path, read_published
 from fleetmart.sources.tables import read_source
 
 # Staged tables, each from one raw source.
@@ -129,6 +130,10 @@ def build_star_schema(
     warehouse = warehouse or work_dir(spark, "star")
     build_id = build_id or new_build_id()
     names = publish_star_schema(spark, source_dir, warehouse, as_of, build_id=build_id)
+    return _row_counts(spark, warehouse, names, build_id)
+
+
+def _row_counts(spark: SparkSession, warehouse: str, names: list[str], build_id: str) -> DataFrame:
     parts = [
         spark.read.parquet(committed_build(spark, warehouse, n, build_id))
         .agg(F.count(F.lit(1)).cast("long").alias("rows"))
@@ -141,6 +146,49 @@ def build_star_schema(
     return out
 
 
+def released_warehouse(spark: SparkSession, warehouse: str) -> str:
+    """The folder that readers of a refreshed warehouse take their tables from.
+
+    A warehouse that was never refreshed holds its tables itself.
+    """
+    release = published_path(spark, warehouse, "release")
+    if release is None:
+        return warehouse
+    return f"{warehouse.rstrip('/')}/candidates/{spark.read.parquet(release).first()['build_id']}"
+
+
+def refresh_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    as_of: dt.date | None = None,
+    target: int = star.DEFAULT_TARGET,
+    horizon: int = star.DEFAULT_HORIZON,
+) -> DataFrame:
+    """Build all star tables, test them, and publish them together if no test ends in an error.
+
+    The new build stands in a folder of its own, where nobody reads it. One
+    small table names the build that readers use (see
+    :func:`released_warehouse`), so writing it publishes all tables in one
+    step; a rejected build leaves it alone. Returns one row per built table
+    with its rows, its tests' errors and warnings, and whether the build was
+    published. Keep a warehouse either with this job or with plain builds.
+    """
+    warehouse = (warehouse or work_dir(spark, "warehouse")).rstrip("/")
+    build_id = new_build_id()
+    candidate = f"{warehouse}/candidates/{build_id}"
+    names = publish_star_schema(spark, source_dir, candidate, as_of, target, horizon, build_id)
+    statuses = Counter((r["table_name"], r["status"]) for r in check_warehouse(spark, candidate).collect())
+    published = not any(status == "error" for _, status in statuses)
+    if published:
+        publish_table(spark.createDataFrame([(build_id,)], "build_id string"), warehouse, "release", build_id)
+    rows = {r["table_name"]: r["rows"] for r in _row_counts(spark, candidate, names, build_id).collect()}
+    return spark.createDataFrame(
+        [(n, rows[n], statuses[n, "error"], statuses[n, "warn"], published) for n in names],
+        "table_name string, rows bigint, errors bigint, warnings bigint, published boolean",
+    )
+
+
 def check_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
     """The 15 declared data tests on the newest published tables.
 
@@ -176,4 +224,5 @@ def published_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame
         "dim_landpads": "dim_landpads",
         "fact_forecast": "fact_forecast",
     }
-    return {k: read_published(spark, warehouse, v) for k, v in names.items()}
+    folder = released_warehouse(spark, warehouse)
+    return {k: read_published(spark, folder, v) for k, v in names.items()}

@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from fleetmart.functions.scalar import first_of_month, round_half_away_int
 from fleetmart.operators.changelog import latest_per_key
 from fleetmart.plans.staging import satellite_typed_columns
+from fleetmart.session import work_dir
+from fleetmart.sources.schemas import source_schema
 from fleetmart.sources.tables import read_source
+from fleetmart.streaming.sink import compact, last_batch, read_state, write_batch
 
 CURRENT_COLUMNS = [
     "satellite_id",
@@ -106,9 +109,41 @@ def typed_latest(latest: DataFrame, columns: list[str]) -> DataFrame:
     return latest.select(*[typed[c].alias(c) for c in columns])
 
 
-def satellites_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current satellite state from the whole change log (the published columns)."""
-    return current_satellites(read_source(spark, source_dir, "satellites"), CURRENT_COLUMNS)
+def merge_new_records(satellites: DataFrame, table: str, compact_every: int = 20) -> int:
+    """Merge the records received since the last merge into a kept table.
+
+    ``table`` is a folder of batches, each holding the latest record per id of
+    what was new; every ``compact_every`` batches are folded into one state.
+    Deleted ids stay as such, so a late older record doesn't bring them back.
+    A merge that stopped left nothing that is read, and the next one takes its
+    records too. Those received at the very moment of the last merge's newest
+    are merged again, which changes nothing. Returns the new batch's id.
+    """
+    spark, schema = satellites.sparkSession, source_schema("satellites")
+    received = schema["_sdc_received_at"].dataType
+    since = read_state(spark, table, schema).agg(F.max("_sdc_received_at").cast("string")).first()[0]
+    new = satellites if since is None else satellites.where(F.col("_sdc_received_at") >= F.lit(since).cast(received))
+    last = last_batch(spark, table)
+    batch_id = 0 if last is None else last + 1
+    write_batch(latest_records(new, keep_deleted=True), table, batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        compact(spark, table, schema, lambda state: latest_records(state, keep_deleted=True))
+    return batch_id
+
+
+def merged_satellites(spark: SparkSession, table: str) -> DataFrame:
+    """Current state of every live satellite in a kept table."""
+    return typed_latest(latest_records(read_state(spark, table, source_schema("satellites"))), CURRENT_COLUMNS)
+
+
+def satellites_merge(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Merge what is new in the change log into the kept table and return its current state.
+
+    Without a ``table`` folder, a new one takes the whole log.
+    """
+    table = table or work_dir(spark, "satellites")
+    merge_new_records(read_source(spark, source_dir, "satellites"), table)
+    return merged_satellites(spark, table)
 
 
 def _current(spark: SparkSession, source_dir: str, columns: list[str]) -> DataFrame:

@@ -64,29 +64,37 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     return path
 
 
-def _latest_committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+def _latest_committed(
+    spark: SparkSession, root: str, before: int | None = None, after: int | None = None
+) -> list[tuple[int, str]]:
+    """(batch id, newest committed attempt), for ids below ``before`` and above ``after``.
+
+    Only the attempts at these batches are looked at.
+    """
     out = []
     for batch in _children(spark, root, "batch="):
+        batch_id = int(batch.getName().split("=", 1)[1])
+        if (before is not None and batch_id >= before) or (after is not None and batch_id <= after):
+            continue
         attempts = sorted(
             (a for a in _children(spark, batch.toString(), "attempt=") if _committed(spark, a)),
             key=lambda a: a.getName(),
         )
         if attempts:
-            out.append((int(batch.getName().split("=", 1)[1]), attempts[-1].toString()))
+            out.append((batch_id, attempts[-1].toString()))
     return sorted(out)
 
 
 def committed_batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
     """The newest committed attempt of each batch, oldest batch first
     (optionally only batch ids below ``before``)."""
-    return [p for b, p in _latest_committed(spark, root) if before is None or b < before]
+    return [p for _, p in _latest_committed(spark, root, before)]
 
 
 def read_batch(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
     """The rows of one batch (its newest committed attempt)."""
-    for b, path in _latest_committed(spark, root):
-        if b == batch_id:
-            return spark.read.schema(schema).parquet(path)
+    for _, path in _latest_committed(spark, root, batch_id + 1, batch_id - 1):
+        return spark.read.schema(schema).parquet(path)
     raise FileNotFoundError(f"batch {batch_id} has no committed attempt under {root}")
 
 
@@ -99,6 +107,14 @@ def latest_base(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return int(newest.getName().split("=", 1)[1].split("-", 1)[0]), newest.toString()
 
 
+def last_batch(spark: SparkSession, root: str) -> int | None:
+    """The newest committed batch id, also if a base covers it."""
+    base = latest_base(spark, root)
+    covered = None if base is None else base[0]
+    later = _latest_committed(spark, root, after=covered)
+    return later[-1][0] if later else covered
+
+
 def read_state(spark: SparkSession, root: str, schema, upto: int | None = None) -> DataFrame:
     """Rows of the newest base plus every committed batch after it (up to
     batch ``upto`` when given).
@@ -123,10 +139,9 @@ def compact(spark: SparkSession, root: str, schema, reduce) -> int | None:
     committed meanwhile stay outside it and are read after it. Returns the
     last batch id the base covers (None when there is no batch).
     """
-    latest = _latest_committed(spark, root)
-    if not latest:
+    last = last_batch(spark, root)
+    if last is None:
         return None
-    last = latest[-1][0]
     state = reduce(read_state(spark, root, schema, upto=last))
     state.write.parquet(f"{root.rstrip('/')}/base={last:012d}-{new_attempt_name().split('=', 1)[1]}")
     return last
@@ -141,11 +156,7 @@ def read_batches(
 ) -> DataFrame:
     """Committed batch rows (ids below ``before`` and above ``after`` when
     given), each tagged with ``_batch``; empty when none."""
-    chosen = [
-        (b, p)
-        for b, p in _latest_committed(spark, root)
-        if (before is None or b < before) and (after is None or b > after)
-    ]
+    chosen = _latest_committed(spark, root, before, after)
     if not chosen:
         return spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("long"))
     df = spark.read.schema(schema).parquet(*[p for _, p in chosen])

@@ -240,3 +240,17 @@ def test_forecast_with_attrition_matches_a_step_by_step_projection(spark, sf001)
         else:
             hist = star.launch_history(star.StarInputs(spark, sf001).deployments()).count()
             assert row.reached_launch_number == hist + reached
+
+
+def test_refresh_publishes_all_tables_or_none(spark, sf0001, scratch, monkeypatch):
+    from fleetmart.operators.quality import DataTest
+
+    monkeypatch.setattr(build, "STAR_TESTS", [DataTest("dim_time", "sk_time_id", "unique", "error"), DataTest("dim_payloads", "payloads_mass_kg", "not_null", "warn")])
+    first = build.refresh_warehouse(spark, sf0001, scratch, AS_OF).collect()
+    assert len(first) == 19 and all(r.published and r.errors == 0 for r in first)
+    assert {r.table_name for r in first if r.warnings} == {"dim_payloads"}
+    released = build.released_warehouse(spark, scratch)
+    monkeypatch.setattr(build, "STAR_TESTS", [DataTest("dim_payloads", "payloads_mass_kg", "not_null", "error")])
+    second = build.refresh_warehouse(spark, sf0001, scratch, AS_OF).collect()
+    assert [r.rows for r in second] == [r.rows for r in first] and not any(r.published for r in second)
+    assert build.released_warehouse(spark, scratch) == released

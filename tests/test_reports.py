@@ -164,3 +164,71 @@ def test_attrition_forecast_counts_a_satellite_with_two_states_once(spark, scrat
     (row,) = forecasting.forecast_with_attrition(spark, src, target=2, as_of=dt.date(2020, 3, 1)).collect()
     assert (row.satellites_per_launch, row.in_orbit_now) == (1.0, 1)
     assert row.reached_date == dt.date(2020, 3, 1) + dt.timedelta(days=10 * (row.reached_launch_number - 2))
+
+
+def test_reports_on_launches_and_payloads(spark, scratch):
+    at = dt.datetime(2024, 1, 5)
+    meta = {"_sdc_extracted_at": at, "_sdc_received_at": at, "_sdc_batched_at": at, "_sdc_sync_started_at": 1, "_sdc_sequence": 1}
+    launch = {"name": "a", "net": False, "upcoming": False}
+    core = lambda name: (name, "1", "true", None)
+    late = {"_sdc_received_at": at + dt.timedelta(hours=25)}
+    src = write_sources(
+        spark,
+        scratch,
+        {
+            "rockets": [{"id": "r1", "name": "Alpha"}],
+            "launches": [
+                dict(launch, id="L1", rocket="r1", success=True, date_utc=dt.datetime(2020, 1, 1, 23), cores=[core("c1"), core("c1")]),
+                dict(launch, id="L2", rocket="r1", success=False, date_utc=dt.datetime(2020, 1, 11, 1), cores=[core("c1"), core(None)]),
+                dict(launch, id="L3", upcoming=True, cores=[core("c1")]),
+                dict(launch, id="L4", rocket="unknown", success=True, date_utc=dt.datetime(2020, 3, 1), cores=[core("c1"), core("c2")]),
+            ],
+            "payloads": [
+                dict(meta, id="p1", launch="L1", orbit="LEO", mass_kg=10.0, customers=["A", "A", "Fleet Operator"]) | late,
+                dict(meta, id="p2", launch="L1", orbit="LEO", customers=["A", None]),
+                dict(meta, id="p3", launch="unknown", mass_kg=5.0, _sdc_deleted_at=dt.datetime(2024, 2, 10)),
+            ],
+            "satellites": [
+                dict(meta, id="s1", launch="L1", spaceTrack=_track("1", "2020-01-01", None)),
+                dict(meta, id="s2", launch="L4", spaceTrack=_track("2", "2020-03-01", "2021-01-01")),
+                dict(meta, id="s3", launch=None, spaceTrack=None),
+            ],
+            "cores": [], "landpads": [], "dragons": [],
+        },
+    )
+    day = lambda month, d: dt.date(2020, month, d)
+
+    def rows(job):
+        return {tuple(r) for r in job(spark, src).collect()}
+
+    assert rows(reports.launches_by_year) == {(2020, 3, 2, 1, 0, 0, 66.7), (None, 1, 0, 0, 1, 1, None)}
+    assert rows(reports.rocket_launch_stats) == {
+        ("r1", "Alpha", 2, 1, day(1, 1), day(1, 11)), ("unknown", None, 1, 1, day(3, 1), day(3, 1)), (None, None, 1, 0, None, None),
+    }
+    assert rows(reports.core_turnaround) == {
+        ("c1", "L1", day(1, 1), 1, None, None), ("c1", "L2", day(1, 11), 2, "L1", 10), ("c1", "L4", day(3, 1), 3, "L2", 50), ("c2", "L4", day(3, 1), 1, None, None),
+    }
+    assert rows(reports.customer_payloads) == {("A", 2, 10.0, 1), ("Fleet Operator", 1, 10.0, 1)}
+    assert rows(reports.payload_mass_by_orbit_year) == {("LEO", 2020, 2, 10.0, 1), (None, None, 1, 5.0, 0)}
+    assert rows(reports.payload_customer_mix) == {(2020, 2, 1, 2, 1.5), (None, 1, 0, 0, 0.0)}
+    assert rows(reports.late_arrivals) == {("payloads", dt.date(2024, 1, 1), 3, 1, 25.0), ("satellites", dt.date(2024, 1, 1), 3, 0, 0.0)}
+    assert rows(reports.deleted_rows_report) == {("payloads", dt.date(2024, 2, 1), 1, 1)}
+    assert rows(satellites.satellites_by_rocket) == {("r1", "Alpha", 1, 1), (None, None, 2, 1)}
+
+
+def test_kept_satellite_table_merges_what_is_new(spark, scratch):
+    def record(name, seq, day, **more):
+        at = dt.datetime(2024, 1, day, 1, 2, 3, 456789)
+        return dict({"_sdc_extracted_at": at, "_sdc_received_at": at, "_sdc_batched_at": at, "_sdc_sync_started_at": 1}, id=name, _sdc_sequence=seq, height_km=float(seq), **more)
+
+    log = [
+        record("a", 2, 1), record("b", 5, 1, _sdc_deleted_at=dt.datetime(2024, 1, 1)), record("c", 1, 2),
+        record("a", 3, 3), record("b", 4, 3), record("c", 2, 4, _sdc_deleted_at=dt.datetime(2024, 1, 4)), record("d", 1, 4),
+    ]
+    schema, table = source_schema("satellites"), os.path.join(scratch, "kept")
+    states = []
+    for n in (3, 5, 7, 7):
+        rows = [tuple(r.get(f) for f in schema.fieldNames()) for r in log[:n]]
+        satellites.merge_new_records(spark.createDataFrame(rows, schema), table, compact_every=2)
+        states.append({(r.satellite_id, r.last_sequence) for r in satellites.merged_satellites(spark, table).collect()})
+    assert states == [{("a", 2), ("c", 1)}, {("a", 3), ("c", 1)}, {("a", 3), ("d", 1)}, {("a", 3), ("d", 1)}]
