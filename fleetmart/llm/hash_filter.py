@@ -1,4 +1,4 @@
-"""Counts of hashed keys in a log-frequency Bloom filter that workers share.
+"""Counts of hashed keys in a log-frequency Bloom filter.
 
 A key whose count has q binary digits is entered q times, as (key, 1) to
 (key, q). Probing (key, 1), (key, 2), ... until a probe fails gives the count
@@ -6,7 +6,8 @@ back to within a factor of two.
 
 Keys are counted in buckets by hash, and each bucket's task builds its own
 region of the filter, so neither the keys nor their counts ever meet in one
-place; only the finished bits do, and their size is bounded.
+place. Either the finished bits do, and their size is bounded, or keys are sent
+to their region and answered there, and its size follows its keys.
 """
 
 from __future__ import annotations
@@ -43,7 +44,13 @@ def _positions(keys: np.ndarray, level: int, sizes: np.ndarray) -> np.ndarray:
     return np.stack([(h + np.uint64(i) * step) % sizes for i in range(PROBES)])
 
 
-def build_region(keys: np.ndarray, counts: np.ndarray, max_bytes: int) -> bytes:
+def estimate(digits: np.ndarray) -> np.ndarray:
+    """The middle of the counts that have so many binary digits."""
+    digits = digits.astype(np.float64)
+    return np.where(digits > 0, (np.exp2(digits - 1) + np.exp2(digits) - 1) / 2, 0)
+
+
+def build_region(keys: np.ndarray, counts: np.ndarray, max_bytes: float = math.inf) -> bytes:
     """The Bloom filter region of one bucket's keys (40 bits each)."""
     digits = _digits(counts)
     size = min(max_bytes, max(8, math.ceil(int(digits.sum()) * BITS_PER_ENTRY / 8)))
@@ -62,6 +69,10 @@ class HashFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Estimated counts of keys, 0 for those never entered."""
+        return estimate(self.digits(keys))
+
+    def digits(self, keys: np.ndarray) -> np.ndarray:
+        """Binary digits of the keys' counts."""
         buckets = _buckets(keys, len(self.starts) - 1)
         begin = self.starts[buckets]
         sizes = ((self.starts[buckets + np.uint64(1)] - begin) * 8).astype(np.uint64)
@@ -74,7 +85,7 @@ class HashFilter:
             found = ((self.data[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
             alive = alive[found]
             digits[alive] = level
-        return np.where(digits > 0, (np.exp2(digits - 1) + np.exp2(digits) - 1) / 2, 0)
+        return digits
 
 
 _PACKED = "bucket int, once binary, often binary, counts binary"
@@ -103,6 +114,31 @@ def _unpack(parts: list[bytes]) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
+def by_bucket(keys: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys' order by bucket, and where each of the n buckets starts and ends in it."""
+    buckets = _buckets(keys, n).astype(np.int64)
+    return np.argsort(buckets, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(buckets, minlength=n))])
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """The lower 40 bits of keys, which tell them apart within a bucket."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def answer_region(packed: list[bytes], counts: np.ndarray, min_count: int) -> np.ndarray:
+    """Enter one bucket's keys into a region of their own, then look all of them up.
+
+    ``packed`` holds lists of keys from ``pack_keys``, ``counts`` how often each
+    was seen where its list comes from, also 0. Returns the binary digits of
+    each key's count in all lists together.
+    """
+    keys, index = np.unique(_unpack(packed), return_inverse=True)
+    totals = np.bincount(index, counts, minlength=len(keys))
+    entered = totals >= min_count
+    bits = np.frombuffer(build_region(keys[entered], totals[entered]), np.uint8)
+    return HashFilter(bits, np.array([0, len(bits)])).digits(keys).astype(np.uint8)[index]
+
+
 def build_filter(rows: DataFrame, pack, n: int, min_count: int, max_bytes: int, frequencies: bool = True) -> HashFilter:
     """Enter all keys that occur ``min_count`` times or more.
 

@@ -189,6 +189,30 @@ def test_base_scores_match_brute_force(docs, texts):
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
 
 
+@pytest.mark.parametrize("region_tokens", [20, 1_000_000])
+def test_pair_scores_match_brute_force_in_any_number_of_regions(spark, monkeypatch, region_tokens):
+    monkeypatch.setattr(language_model, "REGION_TOKENS", region_tokens)
+    monkeypatch.setattr(language_model, "PART_TOKENS", 500)
+    texts = {i: prose(i // 2, 30) for i in range(60)}
+    rows = language_model.score_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), F.lit(False)).collect()
+    tokens = {i: [*t.split(), None] for i, t in texts.items()}
+    words = Counter(w for t in tokens.values() for w in t)
+    pairs = Counter(p for t in tokens.values() for p in zip([0, *t], t))
+    scale = sum(words.values()) + 0.1 * (len(words) + 1)
+
+    def middle(n):
+        return (2 ** (n.bit_length() - 1) + 2 ** n.bit_length() - 1) / 2
+
+    assert len(rows) == len(texts)
+    for r in rows:
+        own, expected = tokens[r["doc_id"]], 0
+        for before, word in zip([0, *own], own):
+            n_before = middle(words[before]) if before else len(texts)
+            expected += math.log10(0.1 * min(middle(pairs[before, word]), n_before) / n_before + 0.9 * (middle(words[word]) + 0.1) / scale)
+        # A Bloom filter may overstate a few counts.
+        assert r["score"] == pytest.approx(expected, rel=0.02)
+
+
 def test_empty_tables_give_empty_results(spark, docs, tokenizer, scratch):
     none = docs.where("false")
     items = spark.createDataFrame([(1, prose(1, 20))], "item_id long, text string")
