@@ -125,7 +125,7 @@ def pack_keys(keys: np.ndarray) -> bytes:
     return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
 
 
-def answer_region(packed: list[bytes], counts: np.ndarray, min_count: int) -> np.ndarray:
+def answer_region(packed: list[bytes], counts: np.ndarray) -> np.ndarray:
     """Enter one bucket's keys into a region of their own, then look all of them up.
 
     ``packed`` holds lists of keys from ``pack_keys``, ``counts`` how often each
@@ -134,7 +134,7 @@ def answer_region(packed: list[bytes], counts: np.ndarray, min_count: int) -> np
     """
     keys, index = np.unique(_unpack(packed), return_inverse=True)
     totals = np.bincount(index, counts, minlength=len(keys))
-    entered = totals >= min_count
+    entered = totals > 0
     bits = np.frombuffer(build_region(keys[entered], totals[entered]), np.uint8)
     return HashFilter(bits, np.array([0, len(bits)])).digits(keys).astype(np.uint8)[index]
 

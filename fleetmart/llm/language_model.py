@@ -28,9 +28,6 @@ ADDED = 0.1
 #: Weight of the word-pair estimate; the rest goes to the single word's.
 PAIR_WEIGHT = 0.1
 
-#: N-grams seen less often are not entered and count as unseen.
-MIN_COUNT = 2
-
 #: Words whose exact counts every worker holds; the others are joined.
 FREQUENT_WORDS = 500_000
 
@@ -158,7 +155,7 @@ def ngram_digits(parts: DataFrame, n: int) -> DataFrame:
 
     def answer(table: pa.Table) -> pa.Table:
         counts = [unpack_numbers(c) for c in table["counts"].to_pylist()]
-        digits = answer_region(table["keys"].to_pylist(), np.concatenate(counts), MIN_COUNT)
+        digits = answer_region(table["keys"].to_pylist(), np.concatenate(counts))
         own = np.split(digits, np.cumsum([len(c) for c in counts])[:-1])
         return pa.table({"part": table["part"], "bucket": table["bucket"], "digits": pa.array([d.tobytes() for d in own], pa.binary())})
 

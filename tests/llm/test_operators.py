@@ -213,6 +213,15 @@ def test_pair_scores_match_brute_force_in_any_number_of_regions(spark, monkeypat
         assert r["score"] == pytest.approx(expected, rel=0.02)
 
 
+def test_words_and_pairs_seen_once_count(spark):
+    rows = language_model.score_texts(spark.createDataFrame([(1, "red fox"), (2, "red fox"), (3, "fox red")], "doc_id long, text string"), F.col("doc_id") > 1).collect()
+    # Three tokens for training, all different: red, fox and the end.
+    single = 0.9 * 1.1 / (3 + 0.1 * 4)
+    score = {r["doc_id"]: r["score"] for r in rows}
+    assert score[1] == score[2] == pytest.approx(3 * math.log10(0.1 + single))
+    assert score[3] == pytest.approx(3 * math.log10(single))
+
+
 def test_empty_tables_give_empty_results(spark, docs, tokenizer, scratch):
     none = docs.where("false")
     items = spark.createDataFrame([(1, prose(1, 20))], "item_id long, text string")
