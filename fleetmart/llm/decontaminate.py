@@ -30,8 +30,8 @@ MAX_ITEMS = 20_000
 #: A passage starts at every STRIDE-th word and is twice as long.
 STRIDE = 32
 
-#: Words of more than this share of all documents don't tell passages apart.
-MAX_DOCUMENT_SHARE = 0.03
+#: Weight of a word that all documents have; rarer ones weigh more.
+LEAST_WEIGHT = 0.1
 
 RANK = 128
 MIN_COSINE = 0.6
@@ -93,8 +93,8 @@ def passages(terms: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray,
     rows = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
     place = np.concatenate([np.arange(len(t)) for t in terms]) if terms else rows
     term = np.concatenate(terms) if terms else rows
-    telling = np.append(weights, 0)[term] > 0
-    rows, part, term = rows[telling], place[telling] // STRIDE, term[telling].astype(np.int64)
+    known = term < len(weights)
+    rows, part, term = rows[known], place[known] // STRIDE, term[known].astype(np.int64)
     # Each word belongs to the passage that starts in its stretch and the one before.
     rows, part, term = np.tile(rows, 2), np.concatenate([part, part - 1]), np.tile(term, 2)
     inside = part >= 0
@@ -188,7 +188,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     found = encoded.mapInArrow(document_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     total, counts = encoded.count(), np.zeros(n_terms)
     counts[found["term"].to_numpy()] = found["n"].to_numpy()
-    weights = np.where(counts <= max(MAX_DOCUMENT_SHARE * total, 10), np.log((total + 1) / (counts + 1)) + 1, 0)
+    weights = np.log((total + 1) / (counts + 1)) + LEAST_WEIGHT
     test = np.linalg.qr(np.random.default_rng(1).standard_normal((n_terms, min(RANK, n_terms))))[0] if n_terms else np.zeros((0, 0))
     basis = spark.sparkContext.broadcast((weights, test.astype(np.float32)))
 
