@@ -3,7 +3,9 @@
 Documents are cut into overlapping passages, which are weighted by TF-IDF over
 the benchmark's words. A randomised singular value decomposition, computed where
 the passages are, gives the space in which passages and items are compared by
-cosine. Candidates are then checked word by word: an item is found if most of
+cosine. Passages that share a run of words with an item are candidates as well,
+whatever their cosine, so no literal copy depends on how the space turns out.
+Candidates are then checked word by word: an item is found if most of
 its words stand there in order, or fewer of them together with its ending, the
 answer.
 
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.llm.textarrays import ASCII_LOWER, WORD_BYTES, prefix_hashes, span_hashes, text_chunks, word_spans
+from fleetmart.llm.textarrays import ASCII_LOWER, WORD_BYTES, mix, prefix_hashes, span_hashes, text_chunks, word_spans
 from fleetmart.session import materialize
 
 #: Items in one run, at most; split a larger benchmark.
@@ -33,6 +35,10 @@ STRIDE = 32
 #: Weight of a word that all documents have; rarer ones weigh more.
 LEAST_WEIGHT = 0.1
 
+#: A passage with so many consecutive words of an item, or all of a shorter
+#: one, is a candidate.
+RUN_WORDS = 4
+
 RANK = 128
 MIN_COSINE = 0.6
 
@@ -107,6 +113,44 @@ def passages(terms: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray,
     return passage, term, value, names // slots, names % slots * STRIDE
 
 
+def run_keys(terms: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` consecutive terms."""
+    n = max(0, len(terms) - size + 1)
+    keys = np.zeros(n, np.uint64)
+    for i in range(size):
+        keys = mix(keys + terms[i : i + n].astype(np.uint64) + np.uint64(1))
+    return keys
+
+
+def item_runs(terms: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per length of runs, the items' runs in order and the item of each."""
+    runs = {}
+    for size in range(1, RUN_WORDS + 1):
+        own = [(i, np.unique(run_keys(t, size))) for i, t in enumerate(terms) if len(t) == size or len(t) > size == RUN_WORDS]
+        if own:
+            keys, items = np.concatenate([k for _, k in own]), np.repeat([i for i, _ in own], [len(k) for _, k in own])
+            order = np.argsort(keys, kind="stable")
+            runs[size] = keys[order], items[order]
+    return runs
+
+
+def shared_runs(texts: list[np.ndarray], runs: dict[int, tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word and item of all runs that texts share with items."""
+    terms = np.concatenate(texts)
+    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    starts = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    found = [np.zeros((2, 0), np.int64)]
+    for size, (keys, items) in runs.items():
+        own = run_keys(terms, size)
+        first = np.searchsorted(keys, own)
+        at = np.flatnonzero((keys[np.minimum(first, len(keys) - 1)] == own) & (rows[: len(own)] == rows[size - 1 :]))
+        first, n = first[at], np.searchsorted(keys, own[at], "right") - first[at]
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        found.append(np.stack([np.repeat(at, n), items[np.repeat(first, n) + within]]))
+    at, item = np.concatenate(found, axis=1)
+    return rows[at], at - starts[rows[at]], item
+
+
 def _sums(values: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
     """Sums of rows per group; groups are sorted."""
     out = np.zeros((n, values.shape[1]), values.dtype)
@@ -216,11 +260,11 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     passage, term, value, item, _ = own
     queries = _sums(space[term] * value[:, None].astype(np.float32), passage, len(item)) if len(item) else np.zeros((0, space.shape[1]), np.float32)
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
-    search = spark.sparkContext.broadcast((space, queries, item))
+    search = spark.sparkContext.broadcast((space, queries, item, item_runs(benchmark.terms)))
 
     def match(batches):
         weights, benchmark = basis.value[0], shared.value
-        space, queries, item = search.value
+        space, queries, item, runs = search.value
         for ids, texts in read(batches):
             passage, term, value, text, start = passages(texts, weights)
             rows = []
@@ -228,7 +272,12 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
                 latent = _sums(space[term] * value[:, None].astype(np.float32), passage, len(text))
                 latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
                 cosine = latent @ queries.T
-                for p, q in zip(*np.nonzero(cosine >= MIN_COSINE)):
+                near = cosine >= MIN_COSINE
+                row, place, shared_item = shared_runs(texts, runs)
+                # Passages are in order of text and start, items' passages in order of items.
+                width = int(max(start.max(), place.max(initial=0))) + 1
+                near[np.searchsorted(text * width + start, row * width + place // STRIDE * STRIDE), np.searchsorted(item, shared_item)] = True
+                for p, q in zip(*np.nonzero(near)):
                     words = benchmark.terms[item[q]]
                     around = texts[text[p]][max(0, start[p] - len(words)) : start[p] + 2 * STRIDE + len(words)]
                     overlap = common_subsequence(words, around) / len(words)

@@ -87,6 +87,22 @@ def test_benchmark_items_are_found(spark, texts, docs):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(5, 1), (5, 2)}
 
 
+def test_widespread_benchmark_items_are_found(spark):
+    item = prose(5005, 25)
+    reworded = item.split()
+    reworded[6] = reworded[15] = "other"
+    rows = [(i, f"{prose(1000 + i, 90)} {item if i % 4 else ' '.join(reworded)} {prose(2000 + i, 90)}" if i % 2 == 0 else prose(i, 200)) for i in range(80)]
+    found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r["doc_id"] for r in found.collect()} == set(range(0, 80, 2))
+
+
+def test_literal_copies_are_found_among_many_items(spark):
+    texts = {i: prose(i, 300) for i in range(400)}
+    items = [(i * 10 + k, " ".join(t.split()[k * 60 + 7 : k * 60 + 22])) for i, t in texts.items() for k in range(4)] + [(9000, " ".join(texts[3].split()[50:53]))]
+    found = decontaminate.contaminated(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(i // 10, i) for i, _ in items[:-1]} | {(3, 9000)} <= {(r["doc_id"], r["item_id"]) for r in found.collect()}
+
+
 def test_section_tokens_add_up(docs, texts):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = token_counts.section_tokens(docs.withColumn("text", F.replace("text", F.lit(" ka"), F.lit("\nka"))), ranks).collect()
