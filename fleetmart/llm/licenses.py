@@ -1,4 +1,4 @@
-"""Find licence notices in texts with ordered signature rules.
+"""Find licence names, notices and texts with ordered signature rules.
 
 Texts are read as plain words. Every rule is a regular expression over a few
 consecutive words and is tried only where its first word, the keyword, occurs.
@@ -96,6 +96,26 @@ NAMES = [
     ("cc-by", r"creative commons attribution( [1-4]( [05])?)?"),
 ]
 
+#: Characteristic sentences of licence texts and notices, which need no name:
+#: label, expression and confidence. Each starts at a plain word that is rare in
+#: other texts. Sentences that several licences share have the family's label.
+SENTENCES = [
+    ("mit", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", 0.95),
+    ("isc", r"permission to use copy modify and (or )?distribute this software for any purpose with or without fee is hereby granted", 0.9),
+    ("bsd", r"redistribution and use in source and binary forms with or without modification are permitted", 0.9),
+    ("bsd-3-clause", r"neither the names? of .{1,80}? nor the names of (its|their|any) contributors may be used", 0.95),
+    ("bsd-4-clause", r"advertising materials mentioning features or use of this software must display", 0.95),
+    ("zlib", r"permission is granted to anyone to use this software for any purpose including commercial applications and to alter it", 0.95),
+    ("boost-1.0", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation", 0.95),
+    ("postgresql", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement", 0.95),
+    ("unlicense", r"unencumbered software released into the public domain", 0.95),
+    ("wtfpl", r"fuck you want to public licen[sc]e", 0.95),
+    ("apache-2.0", r"contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable", 0.9),
+    ("gpl", r"redistribute it and or modify it under the terms of the gnu general public licen[sc]e", 0.95),
+    ("lgpl", r"redistribute it and or modify it under the terms of the gnu (lesser|library) general public licen[sc]e", 0.95),
+    ("agpl-3.0", r"redistribute it and or modify it under the terms of the gnu affero general public licen[sc]e", 0.95),
+]
+
 #: Words that introduce a licence's name, and the confidence they give.
 LEADS = [
     (r"spdx license identifier ", 1.0),
@@ -113,6 +133,7 @@ NEED_LEAD = {"mit", "isc"}
 def signature_rules() -> list[tuple[int, str, str, str, float, bool]]:
     """All rules in order: number, label, keyword, expression, confidence, base."""
     rules = [(label, phrase.split()[0], phrase, 0.6, True) for phrase, label in BASE_PHRASES.items()]
+    rules += [(label, sentence.split(" ")[0], sentence, confidence, False) for label, sentence, confidence in SENTENCES]
     for lead, confidence in LEADS:
         for label, name in NAMES:
             if lead or name not in NEED_LEAD:
@@ -162,7 +183,7 @@ def suppress_contained(found: DataFrame) -> DataFrame:
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Licences named by each row's text.
+    """Licences that each row's text names or quotes.
 
     Columns: doc_id, n_words, n_base, first_word, last_word, base_labels,
     labels, score (the confidence in the clearest detection, 0 without one).
@@ -186,5 +207,5 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Licences named in all documents."""
+    """Licences named or quoted in all documents."""
     return scan(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -193,6 +193,18 @@ def test_licences_and_suppression(spark):
     assert {r["doc_id"]: (r["base_labels"], r["labels"], r["first_word"]) for r in rows} == {i: c[1:] for i, c in cases.items()}
 
 
+def test_licence_texts_without_a_name_are_found(spark):
+    cases = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that",
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "bsd-3-clause": "Neither the name of the copyright holder nor the names of its\ncontributors may be used to endorse or promote products derived",
+        "": "Permission is granted to park here; this is free. All people use the software.",
+    }
+    rows = licenses.scan(spark.createDataFrame([(i, t) for i, t in enumerate(cases.values())], "doc_id long, text string")).collect()
+    assert [r["labels"] for r in sorted(rows, key=lambda r: r["doc_id"])] == list(cases)
+
+
 def test_base_scores_match_brute_force(docs, texts):
     rows = {r["doc_id"]: r for r in language_model.score_texts(docs, F.col("doc_id") % 5 == 0).collect()}
     tokens = {i: [*(t or "").lower().split(), None] for i, t in texts.items()}
