@@ -80,6 +80,13 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def running_hashes(values: np.ndarray) -> np.ndarray:
+    """Running sums like ``prefix_hashes``, of any 64-bit values instead of bytes."""
+    out = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_table(_BASE, len(values)), out=out[1:])
+    return out
+
+
 def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the spans' bytes; equal bytes give equal hashes anywhere."""
     return mix((prefix[ends] - prefix[starts]) * _power_table(_INVERSE, len(prefix))[starts])
