@@ -33,10 +33,10 @@ def _rank_pairs(pairs: np.ndarray) -> np.ndarray:
     so that a constant share of the pairs is replaced in every round.
     """
     names, index, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-    order = np.lexsort((mix(names.view(np.uint64)), np.frexp(counts)[1]))
-    rank = np.empty(len(names), np.int64)
-    rank[order] = np.arange(1, len(names) + 1)
-    rank[counts == 1] = 0
+    often = np.flatnonzero(counts > 1)
+    order = np.lexsort((mix(names[often].view(np.uint64)), np.frexp(counts[often])[1]))
+    rank = np.zeros(len(names), np.int64)
+    rank[often[order]] = np.arange(1, len(often) + 1)
     return rank[index]
 
 
