@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.llm.textarrays import WHITE_SPACE, mix, prefix_hashes, running_hashes, span_hashes, text_chunks, word_spans
+from fleetmart.llm.textarrays import WHITE_SPACE, join_words, mix, prefix_hashes, running_hashes, span_hashes, text_chunks, word_spans
 
 #: A run has at least this many words and this many periods.
 MIN_WORDS = 6
@@ -158,19 +158,6 @@ def word_runs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return begin[new][order], stop[new][order], period[new][order]
 
 
-def _collapse(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
-    """The given words of each text, joined by single spaces."""
-    gap = np.zeros(len(rows), np.int64)
-    gap[1:] = rows[1:] == rows[:-1]
-    lengths = ends - starts + gap
-    bounds = np.concatenate([[0], np.cumsum(lengths)])
-    source = np.repeat(starts - gap - bounds[:-1], lengths) + np.arange(bounds[-1])
-    out = data[source]
-    out[bounds[:-1][gap == 1]] = 0x20
-    offsets = bounds[np.searchsorted(rows, np.arange(n + 1))]
-    return pa.Array.from_buffers(pa.large_string(), n, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out)])
-
-
 def find_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row's runs and its text without the repetitions.
 
@@ -195,7 +182,7 @@ def find_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
                 text = np.searchsorted(bounds, begin, "right") - 1
                 runs = pa.StructArray.from_arrays([pa.array(begin - bounds[text]), pa.array(stop - begin), pa.array(period)], ["start", "length", "period"])
                 lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(n + 1)).astype(np.int32)), runs)
-                collapsed = _collapse(data, starts[kept], ends[kept], rows[kept], n)
+                collapsed = join_words(data, starts[kept], ends[kept], rows[kept], n)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, n), pa.array(np.diff(bounds)), lists, collapsed.cast(pa.string())], ["doc_id", "n_words", "runs", "collapsed"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

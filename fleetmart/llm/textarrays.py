@@ -107,6 +107,19 @@ def word_spans(is_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return start, np.flatnonzero(ends) + 1, np.searchsorted(offsets, start, "right") - 1
 
 
+def join_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
+    """The given words of each text, joined by single spaces."""
+    gap = np.zeros(len(rows), np.int64)
+    gap[1:] = rows[1:] == rows[:-1]
+    lengths = ends - starts + gap
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    source = np.repeat(starts - gap - bounds[:-1], lengths) + np.arange(bounds[-1])
+    out = data[source]
+    out[bounds[:-1][gap == 1]] = 0x20
+    offsets = bounds[np.searchsorted(rows, np.arange(n + 1))]
+    return pa.Array.from_buffers(pa.large_string(), n, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out)])
+
+
 def shingle_hashes(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of ``size`` consecutive words of one text, and each one's first word."""
     if len(words) < size:

@@ -70,11 +70,17 @@ def test_an_empty_corpus_has_no_parts(spark):
     assert audited(spark, [], {}) == {}
 
 
+def test_a_corpus_of_empty_texts_fails_for_length(spark):
+    rows = [(1, None, "a"), (2, "", "a"), (3, " ", "a")]
+    assert audited(spark, rows, {}) == replay(rows, {})
+
+
 def test_matrix_counts_every_word_under_one_number(spark, texts, monkeypatch):
     monkeypatch.setattr(term_matrix, "SHARD_BYTES", 2000)
+    monkeypatch.setattr(term_matrix, "REGION_WORDS", 3000)
     docs = spark.createDataFrame([(i, t[0]) for i, t in texts.items()], "doc_id long, text string").repartition(2)
     matrix, dictionary = term_matrix.term_matrix(docs, "text", ["doc_id"])
-    words = {r["term"]: r["word"].decode() for r in dictionary.collect()}
+    words = {r["term"]: r["word"] for r in dictionary.collect()}
     assert len(set(words.values())) == len(words)
     shards = matrix.collect()
     assert len(shards) > 5
