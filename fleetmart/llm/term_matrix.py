@@ -18,7 +18,7 @@ from fleetmart.llm.textarrays import WHITE_SPACE, join_words, prefix_hashes, spa
 from fleetmart.session import materialize
 
 #: Bytes of text per shard, about; a longer text is a shard of its own.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 2_000_000
 
 #: Words that one region numbers, on average; a word counts once per shard.
 REGION_WORDS = 500_000
