@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fleetmart.plans import build, forecasting, models, reports, reuse, satellites, staging, star, tracking
+from fleetmart.plans import build, fleet_state, forecasting, models, reports, reuse, satellites, staging, star, tracking
 from fleetmart.sources import tables
 from fleetmart.streaming import feed
 
@@ -48,6 +48,7 @@ JOBS = {
     "sample_satellites": satellites.sample_satellites,
     "approx_height_quantiles": satellites.approx_height_quantiles,
     "approx_distinct_norad_by_year": satellites.approx_distinct_norad_by_year,
+    "fleet_state_at_launch": fleet_state.fleet_state_at_launch,
     "satellite_history": tracking.satellite_history,
     "satellite_altitude_drift": tracking.satellite_altitude_drift,
     "satellite_launch_reconcile": tracking.satellite_launch_reconcile,
