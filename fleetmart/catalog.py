@@ -81,6 +81,7 @@ JOBS = {
     "fleet_growth_trend": forecasting.fleet_growth_trend,
     "forecast_with_attrition": forecasting.forecast_with_attrition,
     "forecast_backtest": forecasting.forecast_backtest,
+    "forecast_interval": forecasting.forecast_interval,
     "constellation_launch_cadence": forecasting.constellation_launch_cadence,
     "launch_success_model": models.launch_success_model,
     "orbit_shell_clusters": models.orbit_shell_clusters,

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetmart.functions.scalar import first_of_month
+from fleetmart.functions.scalar import first_of_month, round_half_even_long
+from fleetmart.operators.bootstrap import DEFAULT_REPLICATES, bootstrap_means
 from fleetmart.operators.changelog import latest_per_key
 from fleetmart.plans.satellites import current_satellites
 from fleetmart.plans.star import (
@@ -298,3 +299,61 @@ def forecast_backtest(spark: SparkSession, source_dir: str, ahead=DEFAULT_AHEAD)
         predicted.cast("long").alias("predicted_deployed"),
         "actual_deployed",
     )
+
+
+def interval_of(
+    history: DataFrame,
+    target: int = DEFAULT_TARGET,
+    horizon: int = DEFAULT_HORIZON,
+    replicates: int = DEFAULT_REPLICATES,
+    seed: int = 0,
+) -> DataFrame:
+    """A 90% range for date and fleet size at each of the next ``horizon`` launches.
+
+    The past launches are redrawn at random many times, and every redraw continues at
+    its own mean number of satellites per launch and mean gap between launches. As
+    dates and totals grow with these means, the range of all redraws at a launch comes
+    from the range of the means. ``target_share`` is the share of redraws that have
+    reached the target by then. Dates are null if no gap between launches is known;
+    without history there are no rows.
+    """
+    launches = materialize(history.select("launch_number", "launch_date", "satellites_in_orbit", "cumulative_in_orbit"), "history")
+    before = launches.select((F.col("launch_number") + 1).alias("launch_number"), F.col("launch_date").alias("_before"))
+    gaps = launches.join(before, "launch_number", "left").withColumn("gap", F.datediff("launch_date", "_before"))
+    means = bootstrap_means(gaps, "launch_number", ["satellites_in_orbit", "gap"], replicates, seed)
+    past = launches.agg(F.max("launch_number").alias("n"), F.max("launch_date").alias("last_date"), F.max("cumulative_in_orbit").alias("in_orbit")).where("n is not null")
+    # One row with two arrays of at most one number per replicate.
+    redrawn = means.agg(F.array_sort(F.collect_list("satellites_in_orbit")).alias("yields"), F.array_sort(F.collect_list("gap")).alias("gaps"))
+    # Both sides have one row.
+    steps = past.join(F.broadcast(redrawn)).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+
+    def quantile(values: str, share: float) -> Column:
+        return F.try_element_at(values, F.greatest(F.lit(1), F.ceil(F.size(values) * F.lit(share)).cast("int")))
+
+    def date_at(share: float) -> Column:
+        return F.date_add("last_date", F.rint(F.col("step") * quantile("gaps", share)).cast("int"))
+
+    def in_orbit_at(mean: Column) -> Column:
+        return round_half_even_long(F.col("in_orbit") + F.col("step") * mean)
+
+    reached = F.size(F.filter("yields", lambda mean: in_orbit_at(mean) >= target))
+    return steps.select(
+        (F.col("n") + F.col("step")).cast("long").alias("launch_number"),
+        date_at(0.05).alias("date_low"),
+        date_at(0.95).alias("date_high"),
+        in_orbit_at(quantile("yields", 0.05)).alias("in_orbit_low"),
+        in_orbit_at(quantile("yields", 0.95)).alias("in_orbit_high"),
+        (reached / F.size("yields")).alias("target_share"),
+    )
+
+
+def forecast_interval(
+    spark: SparkSession,
+    source_dir: str,
+    target: int = DEFAULT_TARGET,
+    horizon: int = DEFAULT_HORIZON,
+    replicates: int = DEFAULT_REPLICATES,
+    seed: int = 0,
+) -> DataFrame:
+    """How certain the fleet forecast is, from random redraws of the past launches."""
+    return interval_of(launch_history(StarInputs(spark, source_dir).deployments()), target, horizon, replicates, seed)
