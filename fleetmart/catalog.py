@@ -50,6 +50,9 @@ JOBS = {
     "approx_distinct_norad_by_year": satellites.approx_distinct_norad_by_year,
     "fleet_state_at_launch": fleet_state.fleet_state_at_launch,
     "satellite_history": tracking.satellite_history,
+    "satellite_manoeuvres": tracking.satellite_manoeuvres,
+    "tracked_ids_any_period": tracking.tracked_ids_any_period,
+    "fleet_cube": satellites.fleet_cube,
     "satellite_altitude_drift": tracking.satellite_altitude_drift,
     "satellite_launch_reconcile": tracking.satellite_launch_reconcile,
     # Launches, boosters, payloads and crew.

@@ -375,3 +375,25 @@ def approx_distinct_norad_by_year(spark: SparkSession, source_dir: str) -> DataF
         .cast("long")
         .alias("approx_ids")
     )
+
+
+def fleet_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current satellites by version, launch year and site, with every subtotal.
+
+    A flag tells a dimension that was summed over from one whose value is unknown.
+    Satellites are counted per combination first, so that only combinations, not
+    satellites, are repeated for the subtotals.
+    """
+    dimensions = {"satellite_version": "all_versions", "launch_year": "all_years", "launch_site": "all_sites"}
+    current = _current(spark, source_dir, ["satellite_version", "st_launch_date", "st_launch_site", "is_in_orbit", "satellite_height_km"])
+    in_orbit = F.when(F.col("is_in_orbit"), F.col("satellite_height_km"))
+    finest = current.groupBy("satellite_version", F.year("st_launch_date").alias("launch_year"), F.col("st_launch_site").alias("launch_site")).agg(
+        F.count(F.lit(1)).alias("satellites"), F.count_if("is_in_orbit").alias("in_orbit"), F.sum(in_orbit).alias("_height"), F.count(in_orbit).alias("_heights")
+    )
+    totals = finest.cube(*dimensions).agg(
+        *[(F.grouping(d) == 1).alias(flag) for d, flag in dimensions.items()],
+        F.sum("satellites").alias("satellites"),
+        F.sum("in_orbit").alias("in_orbit"),
+        F.try_divide(F.sum("_height"), F.sum("_heights")).alias("mean_height_km"),
+    )
+    return totals.where("satellites > 0")

@@ -9,12 +9,13 @@ that one window partition holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmart.functions.scalar import first_of_month
+from fleetmart.operators.steps import level_steps
 from fleetmart.plans.satellites import current_satellites
-from fleetmart.session import work_dir
+from fleetmart.session import materialize, work_dir
 from fleetmart.sources.publish import new_build_id, publish_table, read_published
 from fleetmart.sources.tables import read_source
 
@@ -28,6 +29,13 @@ STATUS_COLUMNS = [
     "is_deleted",
 ]
 
+# What a further run must save in squared deviations, in km²: with two readings, a
+# step of over 50 km counts.
+MANOEUVRE_PENALTY = 1250.0
+
+# Size of the daily sketches of tracked ids: 2^15 registers keep estimates within some 2 %.
+SKETCH_LOG_SIZE = 15
+
 
 def status_periods(satellites: DataFrame) -> DataFrame:
     """One row per satellite and period in which its status stayed the same.
@@ -133,3 +141,55 @@ def satellite_launch_reconcile(spark: SparkSession, source_dir: str) -> DataFram
         F.count_if("is_linked").alias("linked"),
         F.count_if(F.col("is_stated") & F.col("is_linked")).alias("agreed"),
     )
+
+
+def satellite_manoeuvres(spark: SparkSession, source_dir: str, penalty: float = MANOEUVRE_PENALTY) -> DataFrame:
+    """When satellites changed altitude for good, and between which mean heights."""
+    readings = read_source(spark, source_dir, "satellites").select(
+        F.col("id").alias("key"),
+        F.col("_sdc_sequence").alias("position"),
+        F.col("height_km").alias("value"),
+        F.col("_sdc_extracted_at").cast("timestamp_ntz").alias("moment"),
+    )
+    return level_steps(readings, penalty).select(
+        F.col("key").alias("satellite_id"),
+        F.col("first_position").alias("first_sequence"),
+        "changed_at",
+        F.col("level_before").alias("height_before_km"),
+        F.col("level_after").alias("height_after_km"),
+    )
+
+
+def daily_tracked_ids(satellites: DataFrame) -> DataFrame:
+    """One sketch per day of the NORAD ids that were tracked: (day, ids)."""
+    return satellites.groupBy(F.to_date("_sdc_extracted_at").alias("day")).agg(
+        F.hll_sketch_agg("spaceTrack.NORAD_CAT_ID", SKETCH_LOG_SIZE).alias("ids")
+    )
+
+
+def tracked_between(daily: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """One row: about how many ids were tracked from one day to another, both included."""
+    merged = daily.where(F.col("day").between(first_day, last_day)).agg(F.hll_union_agg("ids").alias("ids"))
+    return merged.select(F.coalesce(F.hll_sketch_estimate("ids"), F.lit(0)).alias("approx_ids"))
+
+
+def tracked_by_months(daily: DataFrame) -> DataFrame:
+    """About how many ids were tracked, for every pair of months with records.
+
+    Each first month's sketches are merged month by month, so every pair costs one
+    merge. There is one sketch per month, whatever the number of records.
+    """
+    months = daily.where("day is not null").groupBy(first_of_month("day").alias("to_month")).agg(F.hll_union_agg("ids").alias("ids"))
+    months = materialize(months, "tracked-months")
+    first = F.lit(months.agg(F.min("to_month")).first()[0]).cast("date")
+    pairs = months.withColumn("from_month", F.explode(F.sequence(first, F.col("to_month"), F.expr("interval 1 month"))))
+    pairs = pairs.join(F.broadcast(months.select(F.col("to_month").alias("from_month"))), "from_month", "left_semi")
+    so_far = Window.partitionBy("from_month").orderBy("to_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return pairs.select("from_month", "to_month", F.hll_sketch_estimate(F.hll_union_agg("ids").over(so_far)).alias("approx_ids"))
+
+
+def tracked_ids_any_period(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publish the daily sketches as table ``daily_tracked_ids`` and answer from it."""
+    warehouse = warehouse or work_dir(spark, "tracked-ids")
+    publish_table(daily_tracked_ids(read_source(spark, source_dir, "satellites")), warehouse, "daily_tracked_ids", new_build_id())
+    return tracked_by_months(read_published(spark, warehouse, "daily_tracked_ids"))
