@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fleetmart.plans import build, fleet_state, forecasting, models, reports, reuse, satellites, staging, star, tracking
 from fleetmart.sources import tables
-from fleetmart.streaming import feed
+from fleetmart.streaming import contacts, feed
 
 JOBS = {
     # Staged tables.
@@ -93,4 +93,6 @@ JOBS = {
     "satellites_received_hourly": feed.satellites_received_hourly,
     "decay_alerts_stream": feed.decay_alerts_stream,
     "launch_feed_stream": feed.launch_feed_stream,
+    "silent_satellites_stream": contacts.silent_satellites_stream,
+    "first_contact_stream": contacts.first_contact_stream,
 }

@@ -1,12 +1,9 @@
--- One alert per satellite reported decayed, from its decayed record with the smallest sequence.
+-- One alert per satellite reported decayed, from the decayed record that was received first.
 WITH decayed AS (
-    SELECT id, _sdc_sequence AS seq, spaceTrack.NORAD_CAT_ID AS norad, spaceTrack.DECAY_DATE AS decay
+    SELECT id, _sdc_received_at, _sdc_sequence, spaceTrack.NORAD_CAT_ID AS norad, spaceTrack.DECAY_DATE AS decay
     FROM satellites
-),
-first_alert AS (
-    SELECT id, min(seq) AS seq FROM decayed WHERE decay IS NOT NULL GROUP BY id
+    WHERE spaceTrack.DECAY_DATE IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY _sdc_received_at, _sdc_sequence) = 1
 )
-SELECT DISTINCT d.id AS satellite_id, CAST(d.norad AS INTEGER) AS norad_id,
-    CAST(d.decay AS DATE) AS decay_date, d.seq AS alert_sequence
-FROM decayed AS d JOIN first_alert AS f ON f.id = d.id AND f.seq = d.seq
-WHERE d.decay IS NOT NULL
+SELECT id AS satellite_id, CAST(norad AS INTEGER) AS norad_id, CAST(decay AS DATE) AS decay_date, _sdc_sequence AS alert_sequence
+FROM decayed

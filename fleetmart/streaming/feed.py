@@ -26,14 +26,15 @@ def read_feed(
     feed_dir: str,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    source: str = "satellites",
 ) -> DataFrame:
-    """The tracking feed as a streaming DataFrame with its declared schema.
+    """A source, the tracking feed by default, as a stream with its declared schema.
 
     A pattern with a wildcard selects files in ``feed_dir``; a plain name is a
     dataset there, which may be one file or a folder of part files.
     """
     configure(spark)
-    reader = spark.readStream.schema(source_schema("satellites"))
+    reader = spark.readStream.schema(source_schema(source))
     if set(pattern) & set("*?[{"):
         reader = reader.option("pathGlobFilter", pattern)
     else:
@@ -62,7 +63,7 @@ def use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def _run(stream_writer, checkpoint: str) -> None:
+def run_to_end(stream_writer, checkpoint: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -75,7 +76,7 @@ def _maybe_compact(every: int | None, batch_id: int, compact_now) -> None:
         compact_now()
 
 
-def _folders(spark: SparkSession, purpose: str, out_root: str | None, checkpoint: str | None):
+def output_folders(spark: SparkSession, purpose: str, out_root: str | None, checkpoint: str | None):
     base = work_dir(spark, purpose) if out_root is None or checkpoint is None else None
     return (out_root or f"{base}/table", checkpoint or f"{base}/checkpoint")
 
@@ -114,7 +115,7 @@ def run_satellite_state(
         write_batch(batch, table_root, batch_id)
         _maybe_compact(compact_every, batch_id, lambda: compact_satellite_state(spark, table_root))
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    run_to_end(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
 def read_satellite_state(spark: SparkSession, table_root: str) -> DataFrame:
@@ -157,7 +158,7 @@ def satellite_state_stream(
     checkpoint: str | None = None,
 ) -> DataFrame:
     """Maintain current satellite state from the feed; returns the table."""
-    table_root, checkpoint = _folders(spark, "satellite_state", table_root, checkpoint)
+    table_root, checkpoint = output_folders(spark, "satellite_state", table_root, checkpoint)
     run_satellite_state(spark, feed_dir, table_root, checkpoint, pattern)
     return read_satellite_state(spark, table_root)
 
@@ -199,7 +200,7 @@ def run_received_hourly(
         write_batch(hourly, table_root, batch_id)
         _maybe_compact(compact_every, batch_id, lambda: compact_received_hourly(spark, table_root))
 
-    _run(feed.writeStream.foreachBatch(count_batch), checkpoint)
+    run_to_end(feed.writeStream.foreachBatch(count_batch), checkpoint)
 
 
 def _reduce_hourly(counts: DataFrame) -> DataFrame:
@@ -231,7 +232,7 @@ def satellites_received_hourly(
     checkpoint: str | None = None,
 ) -> DataFrame:
     """Tracking records, satellites and decayed records per hour of extraction."""
-    table_root, checkpoint = _folders(spark, "received_hourly", table_root, checkpoint)
+    table_root, checkpoint = output_folders(spark, "received_hourly", table_root, checkpoint)
     run_received_hourly(spark, feed_dir, table_root, checkpoint, pattern)
     return read_received_hourly(spark, table_root)
 
@@ -252,8 +253,8 @@ def run_decay_alerts(
 ) -> None:
     """Append one alert per satellite the first time the feed reports it decayed.
 
-    Within a micro-batch the decayed record with the smallest sequence
-    stands for the id; ids alerted by an earlier batch are skipped. A
+    The decayed record that was received first, then the one with the smallest
+    sequence, stands for the id; ids alerted by an earlier batch are skipped. A
     replayed batch rewrites its own alerts against the same earlier ones,
     so no id is ever alerted twice.
     """
@@ -265,6 +266,7 @@ def run_decay_alerts(
         first = decayed.groupBy("id").agg(
             F.min(
                 F.struct(
+                    "_sdc_received_at",
                     F.col("_sdc_sequence").alias("seq"),
                     F.col("spaceTrack.NORAD_CAT_ID").cast("int").alias("norad_id"),
                     F.col("spaceTrack.DECAY_DATE").cast("date").alias("decay_date"),
@@ -284,7 +286,7 @@ def run_decay_alerts(
         write_batch(fresh, table_root, batch_id)
         _maybe_compact(compact_every, batch_id, lambda: compact_decay_alerts(spark, table_root))
 
-    _run(feed.writeStream.foreachBatch(alert_batch), checkpoint)
+    run_to_end(feed.writeStream.foreachBatch(alert_batch), checkpoint)
 
 
 def read_decay_alerts(spark: SparkSession, table_root: str) -> DataFrame:
@@ -304,7 +306,7 @@ def decay_alerts_stream(
     checkpoint: str | None = None,
 ) -> DataFrame:
     """One alert per satellite the first time the feed reports it decayed."""
-    table_root, checkpoint = _folders(spark, "decay_alerts", table_root, checkpoint)
+    table_root, checkpoint = output_folders(spark, "decay_alerts", table_root, checkpoint)
     run_decay_alerts(spark, feed_dir, table_root, checkpoint, pattern)
     return read_decay_alerts(spark, table_root)
 
@@ -338,7 +340,7 @@ def run_launch_feed(
         write_batch(counts, table_root, batch_id)
         _maybe_compact(compact_every, batch_id, lambda: compact_launch_feed(spark, table_root))
 
-    _run(feed.writeStream.foreachBatch(count_batch), checkpoint)
+    run_to_end(feed.writeStream.foreachBatch(count_batch), checkpoint)
 
 
 def _reduce_launch_feed(counts: DataFrame) -> DataFrame:
@@ -366,6 +368,6 @@ def launch_feed_stream(
     checkpoint: str | None = None,
 ) -> DataFrame:
     """Running per-launch counts of records and satellites seen in the feed."""
-    table_root, checkpoint = _folders(spark, "launch_feed", table_root, checkpoint)
+    table_root, checkpoint = output_folders(spark, "launch_feed", table_root, checkpoint)
     run_launch_feed(spark, feed_dir, table_root, checkpoint, pattern)
     return read_launch_feed(spark, table_root)
