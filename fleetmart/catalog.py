@@ -51,6 +51,7 @@ JOBS = {
     "fleet_state_at_launch": fleet_state.fleet_state_at_launch,
     "satellite_history": tracking.satellite_history,
     "satellite_manoeuvres": tracking.satellite_manoeuvres,
+    "close_approaches": tracking.close_approaches,
     "tracked_ids_any_period": tracking.tracked_ids_any_period,
     "fleet_cube": satellites.fleet_cube,
     "satellite_altitude_drift": tracking.satellite_altitude_drift,

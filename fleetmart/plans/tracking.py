@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmart.functions.scalar import first_of_month
+from fleetmart.operators.nearby import close_pairs
 from fleetmart.operators.steps import level_steps
 from fleetmart.plans.satellites import current_satellites
 from fleetmart.session import materialize, work_dir
@@ -36,6 +37,9 @@ MANOEUVRE_PENALTY = 1250.0
 # Size of the daily sketches of tracked ids: 2^15 registers keep estimates within some 2 %.
 SKETCH_LOG_SIZE = 15
 
+EARTH_RADIUS_KM = 6371.0
+CLOSE_KM = 50.0
+
 
 def status_periods(satellites: DataFrame) -> DataFrame:
     """One row per satellite and period in which its status stayed the same.
@@ -193,3 +197,27 @@ def tracked_ids_any_period(spark: SparkSession, source_dir: str, warehouse: str
     warehouse = warehouse or work_dir(spark, "tracked-ids")
     publish_table(daily_tracked_ids(read_source(spark, source_dir, "satellites")), warehouse, "daily_tracked_ids", new_build_id())
     return tracked_by_months(read_published(spark, warehouse, "daily_tracked_ids"))
+
+
+def close_approaches(spark: SparkSession, source_dir: str, limit: float = CLOSE_KM) -> DataFrame:
+    """Pairs of satellites at most ``limit`` km apart, as positioned by one sync of the feed.
+
+    Positions are points around a spherical Earth, so the 180th meridian and the poles
+    are like any other place.
+    """
+    known = read_source(spark, source_dir, "satellites").where("longitude is not null and latitude is not null and height_km is not null")
+    places = known.select(
+        "_sdc_sync_started_at", "id", F.struct("_sdc_sequence", "longitude", "latitude", "height_km").alias("place")
+    ).groupBy("_sdc_sync_started_at", "id").agg(F.max("place").alias("place"))
+    latitude, longitude = F.radians("place.latitude"), F.radians("place.longitude")
+    radius = F.col("place.height_km") + EARTH_RADIUS_KM
+    points = places.select(
+        "_sdc_sync_started_at", "id",
+        (radius * F.cos(latitude) * F.cos(longitude)).alias("x"),
+        (radius * F.cos(latitude) * F.sin(longitude)).alias("y"),
+        (radius * F.sin(latitude)).alias("z"),
+    )
+    # Written once, as both sides of the join read them.
+    return close_pairs(materialize(points, "positions"), "_sdc_sync_started_at", "id", limit).select(
+        F.col("_sdc_sync_started_at").alias("sync_started_at"), F.col("key_a").alias("satellite_a"), F.col("key_b").alias("satellite_b"), F.col("distance").alias("distance_km")
+    )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetmart.operators.nearby import close_pairs
 from fleetmart.plans.satellites import fleet_cube
-from fleetmart.plans.tracking import daily_tracked_ids, satellite_manoeuvres, tracked_between, tracked_by_months, tracked_ids_any_period
+from fleetmart.plans.tracking import close_approaches, daily_tracked_ids, satellite_manoeuvres, tracked_between, tracked_by_months, tracked_ids_any_period
 from fleetmart.sources.publish import read_published
 from fleetmart.sources.schemas import source_schema
 from fleetmart.sources.tables import read_source
@@ -76,3 +79,26 @@ def test_days_without_ids_count_none(spark, scratch):
     assert rows == [(dt.date(2024, 1, 1), dt.date(2024, 1, 1), 0), (dt.date(2024, 1, 1), dt.date(2024, 3, 1), 1), (dt.date(2024, 3, 1), dt.date(2024, 3, 1), 1)]
     assert tracked_by_months(daily.limit(0)).collect() == []
     assert tracked_between(daily.limit(0), F.lit("2024-01-01").cast("date"), F.lit("2024-01-01").cast("date")).first()[0] == 0
+
+
+def test_close_pairs_equal_all_pairs(spark):
+    pick = np.random.default_rng(3)
+    places = np.concatenate([pick.uniform(-40, 40, (300, 3)), pick.normal(0, 2, (60, 3)), np.zeros((2, 3)), [[10.0, 0, 0], [20.0, 0, 0]]])
+    rows = [(i % 2, f"p{i:03}", *map(float, p)) for i, p in enumerate(places)]
+    rows += [(2, "a", 10.0, 0.0, 0.0), (2, "b", 20.0, 0.0, 0.0), (2, "c", -1e-12, 0.0, 0.0)]
+    out = close_pairs(spark.createDataFrame(rows, "g int, k string, x double, y double, z double"), "g", "k", 10.0).collect()
+    expected = {(g, a, b): math.dist(p, q) for g, a, *p in rows for h, b, *q in rows if g == h and a < b and math.dist(p, q) <= 10}
+    assert {tuple(r)[:3]: r["distance"] for r in out} == pytest.approx(expected) and len(out) == len(expected)
+
+
+def test_approaches_across_the_date_line_and_the_pole(spark, scratch):
+    def at(i, longitude, latitude, height=500.0, sequence=1, sync=7):
+        return record(i, sequence, longitude=longitude, latitude=latitude, height_km=height, _sdc_sync_started_at=sync)
+
+    records = [
+        at("a", 179.9, 0.0), at("b", -179.9, 0.0), at("c", 180.1, 0.0), at("d", 10.0, 89.9), at("e", -170.0, 89.9), at("f", 50.0, 20.0, None),
+        at("g", 50.0, 20.0, sequence=1), at("g", 50.0, 40.0, sequence=2), at("h", 50.0, 20.0), at("g", 50.0, 20.0, sync=8), at("h", 50.0, 20.0, sync=8), at("a", 179.9, 0.0),
+    ]
+    out = {tuple(r)[:3]: r["distance_km"] for r in close_approaches(spark, write_satellites(spark, scratch, records)).collect()}
+    across = 2 * 6871 * math.sin(math.radians(0.1))
+    assert out == pytest.approx({(7, "a", "b"): across, (7, "a", "c"): across, (7, "b", "c"): 0.0, (7, "d", "e"): across, (8, "g", "h"): 0.0}, abs=1e-6)
