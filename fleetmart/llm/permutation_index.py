@@ -94,10 +94,11 @@ def nearest_neighbours(rows: DataFrame, is_query, k: int = 20, id_col: str = "ve
     """The ``k`` rows with the largest inner product for each query row.
 
     ``is_query`` is a condition on the column ``id``. Columns: query_id, rank,
-    vec_id, score. Ties go to the smaller id; rows that share a query's id are
-    not its neighbours; all candidates are returned if there are fewer than k.
+    vec_id, score. Ties go to the smaller id; all candidates are returned if there are
+    fewer than k. Repeated rows count once, as queries and as neighbours; of several
+    vectors with one id, the first in the order of their components counts.
     """
-    vectors = materialize(usable_vectors(rows, id_col, vector_col), "vectors")
+    vectors = materialize(usable_vectors(rows, id_col, vector_col).groupBy("id").agg(F.min("v").alias("v")), "vectors")
     queries = vectors.where(is_query)
     shards, blocks = (max(1, math.ceil(df.count() / size)) for df, size in ((vectors, SHARD_ROWS), (queries, BLOCK_QUERIES)))
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("v").toArrow()

@@ -127,6 +127,35 @@ def test_neighbours_match_brute_force(spark):
         assert got[q] == [i for i in order if i != q][:5]
 
 
+def test_repeated_vectors_count_once(spark):
+    vectors = np.random.default_rng(4).standard_normal((4000, 16))
+    rows = [(i, v.tolist(), "x", 1.0) for i, v in enumerate(vectors)]
+    rows += [rows[0]] * 3 + rows[20:400:20] + rows[1:900]
+    found = permutation_index.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>, id string, score double"), F.col("id") % 20 == 0)
+    got = {}
+    for r in found.collect():
+        got.setdefault(r["query_id"], {})[r["rank"]] = r["vec_id"]
+    hits = 0
+    for q in range(0, 4000, 20):
+        assert sorted(got[q]) == list(range(1, 21)) and len(set(got[q].values())) == 20 and q not in got[q].values()
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & set(got[q].values()))
+    assert hits >= 0.9 * 20 * 200
+
+
+def test_block_products_equal_plain_algebra():
+    pick = np.random.default_rng(2)
+    texts, weights = [pick.integers(0, 301, n).astype("<i4") for n in (0, 5, 3000, 64, 700)], pick.uniform(0.1, 5, 300)
+    entries = decontaminate.passages(texts, weights)
+    matrix = np.zeros((len(entries[3]), 300))
+    matrix[entries[0], entries[1]] = entries[2]
+    test = pick.standard_normal((300, 20))
+    assert np.allclose(decontaminate.gram_times(entries, test), matrix.T @ (matrix @ test), rtol=1e-4, atol=1e-3)
+    rows = matrix @ test
+    assert np.allclose(decontaminate.latent_rows(entries, test.astype(np.float32)), rows / np.linalg.norm(rows, axis=1, keepdims=True), atol=1e-5)
+
+
 def test_quality_separates_held_out_documents(spark):
     rows = [(i, prose(i, 60) + (" vile" if i % 4 == 0 else ""), f"h{i % 5}", "p") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, host string, path string")
