@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,14 @@ LEAST_WEIGHT = 0.1
 RUN_WORDS = 4
 
 RANK = 128
+
+#: Passages multiplied at once, and compared with all items at once.
+BLOCK_PASSAGES = 48
+COSINE_PASSAGES = 1024
+
+#: Partial sums that one task adds up.
+FAN_IN = 64
+
 MIN_COSINE = 0.6
 
 #: Share of an item's words that stand in the text in order, ...
@@ -151,24 +160,51 @@ def shared_runs(texts: list[np.ndarray], runs: dict[int, tuple[np.ndarray, np.nd
     return rows[at], at - starts[rows[at]], item
 
 
-def _sums(values: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
-    """Sums of rows per group; groups are sorted."""
-    out = np.zeros((n, values.shape[1]), values.dtype)
-    if len(groups):
-        starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
-        out[groups[starts]] = np.add.reduceat(values, starts, axis=0)
-    return out
+def dense_blocks(entries: tuple):
+    """Yield the passages' matrix as small dense blocks: first passage, terms, values.
+
+    A few dozen passages share so few terms that a block with a column for each of them
+    is small, and dense products are much faster than gathering row by row.
+    """
+    passage, term, value = entries[:3]
+    n = int(passage[-1]) + 1 if len(passage) else 0
+    bounds = np.searchsorted(passage, np.arange(0, n + BLOCK_PASSAGES, BLOCK_PASSAGES))
+    for block, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        terms, column = np.unique(term[a:b], return_inverse=True)
+        first = block * BLOCK_PASSAGES
+        values = np.zeros((min(BLOCK_PASSAGES, n - first), len(terms)), np.float32)
+        values[passage[a:b] - first, column] = value[a:b]
+        yield first, terms, values
 
 
 def gram_times(entries: tuple, test: np.ndarray) -> np.ndarray:
     """A^T (A test) for the passages' matrix A."""
-    passage, term, value = entries[:3]
-    if not len(passage):
-        return np.zeros_like(test)
-    value = value.astype(test.dtype)
-    product = _sums(test[term] * value[:, None], passage, int(passage[-1]) + 1)
-    order = np.argsort(term, kind="stable")
-    return _sums(product[passage[order]] * value[order][:, None], term[order], len(test))
+    product = np.zeros(test.shape)
+    test = test.astype(np.float32)
+    for _, terms, values in dense_blocks(entries):
+        product[terms] += values.T @ (values @ test[terms])
+    return product
+
+
+def latent_rows(entries: tuple, space: np.ndarray) -> np.ndarray:
+    """Each passage's place in the latent space, as a vector of unit length."""
+    rows = [values @ space[terms] for _, terms, values in dense_blocks(entries)]
+    rows = np.concatenate(rows) if rows else np.zeros((0, space.shape[1]), np.float32)
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+
+
+def candidates(latent: np.ndarray, queries: np.ndarray, known: tuple[np.ndarray, np.ndarray]):
+    """Yield (passage, query, cosine) for all pairs with enough cosine and all ``known``
+    ones, of a bounded number of passages at a time."""
+    order = np.argsort(known[0], kind="stable")
+    passage, query = known[0][order], known[1][order]
+    for first in range(0, len(latent), COSINE_PASSAGES):
+        cosine = latent[first : first + COSINE_PASSAGES] @ queries.T
+        near = cosine >= MIN_COSINE
+        a, b = np.searchsorted(passage, [first, first + COSINE_PASSAGES])
+        near[passage[a:b] - first, query[a:b]] = True
+        for p, q in zip(*np.nonzero(near)):
+            yield first + p, q, float(cosine[p, q])
 
 
 def latent_space(product: np.ndarray, test: np.ndarray) -> np.ndarray:
@@ -243,47 +279,47 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
             entries = passages(texts, weights)
             product += gram_times(entries, test)
             seen += len(entries[3])
+        task = TaskContext.get().partitionId()
         for start in range(0, n_terms, 1000):
-            yield pa.RecordBatch.from_arrays([pa.array([start], pa.int64()), pa.array([seen], pa.int64()), pa.array([product[start : start + 1000].tobytes()], pa.binary())], ["part", "seen", "product"])
+            yield pa.RecordBatch.from_arrays([pa.array([start], pa.int64()), pa.array([task], pa.int64()), pa.array([seen], pa.int64()), pa.array([product[start : start + 1000].tobytes()], pa.binary())], ["part", "task", "seen", "product"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(p, np.float64) for p in table["product"].to_pylist())
-        return pa.table({"part": table["part"].slice(0, 1), "seen": pa.array([sum(table["seen"].to_pylist())]), "product": pa.array([total.tobytes()], pa.binary())})
-
-    schema = "part long, seen long, product binary"
-    parts = sorted(encoded.mapInArrow(project, schema).groupBy("part").applyInArrow(add, schema).toArrow().to_pylist(), key=lambda r: r["part"])
+        total = sum(np.frombuffer(p.as_buffer(), np.float64) for p in table["product"])
+        return pa.table({"part": table["part"].slice(0, 1), "task": table["task"].slice(0, 1), "seen": pa.array([sum(table["seen"].to_pylist())]), "product": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "part long, task long, seen long, product binary"
+    partial, tasks = encoded.mapInArrow(project, schema), encoded.rdd.getNumPartitions()
+    while tasks > 1:
+        tasks = -(-tasks // FAN_IN)
+        partial = partial.withColumn("task", F.pmod("task", F.lit(tasks))).groupBy("part", "task").applyInArrow(add, schema)
+    parts = sorted(partial.toArrow().to_pylist(), key=lambda r: r["part"])
     product = np.concatenate([np.frombuffer(r["product"], np.float64) for r in parts]).reshape(test.shape) if parts else np.zeros_like(test)
     # The items weigh as much as all passages, so that rare ones have a place.
     own = passages(benchmark.terms, weights)
     product = product + gram_times(own, test) * max(1, parts[0]["seen"] if parts else 1) / max(1, len(own[3]))
     space = latent_space(product, test).astype(np.float32)
-    passage, term, value, item, _ = own
-    queries = _sums(space[term] * value[:, None].astype(np.float32), passage, len(item)) if len(item) else np.zeros((0, space.shape[1]), np.float32)
-    queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
+    item, queries = own[3], latent_rows(own, space)
     search = spark.sparkContext.broadcast((space, queries, item, item_runs(benchmark.terms)))
 
     def match(batches):
         weights, benchmark = basis.value[0], shared.value
         space, queries, item, runs = search.value
         for ids, texts in read(batches):
-            passage, term, value, text, start = passages(texts, weights)
+            entries = passages(texts, weights)
+            text, start = entries[3:]
             rows = []
             if len(text) and len(item):
-                latent = _sums(space[term] * value[:, None].astype(np.float32), passage, len(text))
-                latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-                cosine = latent @ queries.T
-                near = cosine >= MIN_COSINE
                 row, place, shared_item = shared_runs(texts, runs)
                 # Passages are in order of text and start, items' passages in order of items.
                 width = int(max(start.max(), place.max(initial=0))) + 1
-                near[np.searchsorted(text * width + start, row * width + place // STRIDE * STRIDE), np.searchsorted(item, shared_item)] = True
-                for p, q in zip(*np.nonzero(near)):
+                known = np.searchsorted(text * width + start, row * width + place // STRIDE * STRIDE), np.searchsorted(item, shared_item)
+                for p, q, cosine in candidates(latent_rows(entries, space), queries, known):
                     words = benchmark.terms[item[q]]
                     around = texts[text[p]][max(0, start[p] - len(words)) : start[p] + 2 * STRIDE + len(words)]
                     overlap = common_subsequence(words, around) / len(words)
                     answer = words[-ANSWER_WORDS:]
                     if overlap >= MIN_OVERLAP or overlap >= MIN_OVERLAP_WITH_ANSWER and common_subsequence(answer, around) == len(answer):
-                        rows.append((ids[int(text[p])].as_py(), benchmark.ids[item[q]], float(cosine[p, q]), overlap))
+                        rows.append((ids[int(text[p])].as_py(), benchmark.ids[item[q]], cosine, overlap))
             types = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 4, types)], ["doc_id", "item_id", "cosine", "overlap"])
 
