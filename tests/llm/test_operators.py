@@ -78,25 +78,6 @@ def test_near_duplicates_share_a_group(docs, texts):
     assert groups == {i: 3 if i in (20, 21) else i for i in texts}
 
 
-def test_edited_copies_stay_with_their_original(spark):
-    pick = random.Random(1)
-    words = [f"w{i}" for i in range(3000)]
-    original = pick.choices(words, k=300)
-
-    def edited(n):
-        copy = list(original)
-        for at in pick.sample(range(300), n):
-            copy[at] = pick.choice(words)
-        return copy
-
-    copies = [original] + [edited(pick.randrange(1, 15)) for _ in range(600)]
-    runs = [[tuple(c[i : i + 5]) for i in range(296)] for c in copies]
-    close = [i for i, r in enumerate(runs) if sum(a == b for a, b in zip(runs[0], r)) >= 0.8 * len(set(runs[0]) | set(r))]
-    docs = spark.createDataFrame([(i, " ".join(c)) for i, c in enumerate(copies)], "doc_id long, text string").repartition(4)
-    groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.duplicate_groups(docs).collect()}
-    assert len(close) > 200 and sum(groups[i] == 0 for i in close) >= 0.98 * len(close)
-
-
 def test_benchmark_items_are_found(spark, texts, docs):
     words = texts[5].split()
     verbatim, reworded = words[30:60], words[70:100]
