@@ -14,11 +14,6 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def unnest_inner(df: DataFrame, array, alias: str) -> DataFrame:
-    """One row per element; a NULL or empty array drops the parent row."""
-    return df.select("*", F.explode(_c(array)).alias(alias))
-
-
 def unnest_outer(df: DataFrame, array, alias: str) -> DataFrame:
     """One row per element; a NULL or empty array keeps one row with NULL."""
     return df.select("*", F.explode_outer(_c(array)).alias(alias))

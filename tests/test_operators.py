@@ -148,3 +148,11 @@ def test_resumed_star_build_keeps_committed_tables(spark, sf0001, scratch):
     assert first == again
     assert published_path(spark, wh, "stg_capsules") == kept
     assert read_published(spark, wh, "fact_forecast").count() > 0
+
+
+def test_json_text_is_unquoted_or_null(spark):
+    from fleetmart.functions.json import json_text
+
+    texts = ['{"a": "two \\"words\\""}', '{"a": 12.5}', '{"a": true}', '{"a": null}', '{"A": "x"}', '{"a": "cut', None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", json_text("t", "$.a").alias("v")).collect()
+    assert {r["i"]: r["v"] for r in rows} == {0: 'two "words"', 1: "12.5", 2: "true", 3: None, 4: None, 5: None, 6: None}
