@@ -78,6 +78,25 @@ def test_near_duplicates_share_a_group(docs, texts):
     assert groups == {i: 3 if i in (20, 21) else i for i in texts}
 
 
+def test_every_edited_copy_joins_its_original(spark):
+    original = prose(606, 300).split()
+    pick, rows = random.Random(7), [(0, " ".join(original))]
+    for i in range(1, 400):
+        copy = list(original)
+        for at in pick.sample(range(300), pick.randrange(1, 15)):
+            copy[at] = f"edit{pick.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+
+    def runs(text):
+        words = text.split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    near = {i for i, t in rows if len(runs(t) & runs(rows[0][1])) >= 0.8 * len(runs(t) | runs(rows[0][1]))}
+    groups = near_duplicates.duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(near) > 100
+    assert near <= {r["doc_id"] for r in groups if r["group_id"] == 0}
+
+
 def test_benchmark_items_are_found(spark, texts, docs):
     words = texts[5].split()
     verbatim, reworded = words[30:60], words[70:100]
