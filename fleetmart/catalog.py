@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fleetmart.plans import build, fleet_state, forecasting, models, reports, reuse, satellites, staging, star, tracking
+from fleetmart.plans import build, fleet_state, forecasting, links, models, reports, reuse, satellites, staging, star, tracking
 from fleetmart.sources import tables
 from fleetmart.streaming import contacts, feed
 
@@ -36,6 +36,7 @@ JOBS = {
     "build_star_schema": build.build_star_schema,
     "run_data_tests": build.run_data_tests,
     "refresh_warehouse": build.refresh_warehouse,
+    "refresh_changes": build.refresh_changes,
     # Satellites.
     "satellites_merge": satellites.satellites_merge,
     "satellites_per_launch": satellites.satellites_per_launch,
@@ -56,6 +57,7 @@ JOBS = {
     "fleet_cube": satellites.fleet_cube,
     "satellite_altitude_drift": tracking.satellite_altitude_drift,
     "satellite_launch_reconcile": tracking.satellite_launch_reconcile,
+    "payload_satellite_match": links.payload_satellite_match,
     # Launches, boosters, payloads and crew.
     "launches_by_year": reports.launches_by_year,
     "rocket_launch_stats": reports.rocket_launch_stats,

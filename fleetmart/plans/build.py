@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from fleetmart.session import configure, work_dir
 from fleetmart.sources.publish import committed_build, new_build_id, publish_table, published_path, read_published
 from fleetmart.sources.tables import read_source
 
+# Sources whose records always say when they were received.
+DATED_SOURCES = {"payloads", "satellites", "cores", "landpads", "dragons"}
+
 # Staged tables, each from one raw source.
 STAGED = {
     "stg_capsules": ("capsules", staging.stg_capsules),
@@ -75,9 +79,13 @@ def publish_star_schema(
     target: int = star.DEFAULT_TARGET,
     horizon: int = star.DEFAULT_HORIZON,
     build_id: str | None = None,
+    received_by: dt.datetime | None = None,
 ) -> list[str]:
     """Build and publish all 19 tables under ``warehouse``; returns their names in build order.
 
+    With ``received_by``, records received later are left out, for sources that
+    always say when a record was received.
+
     Pass the ``build_id`` of a build that stopped to resume it: tables that
     build already committed are kept, and the others are built. Every table
     is a deterministic function of the sources, so the result equals an
@@ -98,7 +106,10 @@ def publish_star_schema(
         return built(name)
 
     for name, (source, model) in STAGED.items():
-        publish(name, model(read_source(spark, source_dir, source)))
+        records = read_source(spark, source_dir, source)
+        if received_by is not None and source in DATED_SOURCES:
+            records = records.where(F.col("_sdc_received_at") <= F.lit(received_by).cast("timestamp_ntz"))
+        publish(name, model(records))
     publish("time", staging.stg_calendar(spark, as_of))
     for name, (upstream, model) in DIMENSIONS.items():
         publish(name, model(built(upstream)))
@@ -189,6 +200,42 @@ def refresh_warehouse(
     )
 
 
+def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row (old_rows, new_rows, added, removed) comparing two versions of a table.
+
+    Rows are compared whole and copies count, so a changed row is one added and one
+    removed. Equal rows are counted where they lie before anything is shuffled.
+    """
+    both = old.withColumn("__new", F.lit(0)).unionByName(new.withColumn("__new", F.lit(1)))
+    counts = both.groupBy(*old.columns).agg(F.sum("__new").alias("__n"), F.sum(1 - F.col("__new")).alias("__o"))
+    more = F.col("__n") - F.col("__o")
+    sums = {"old_rows": F.col("__o"), "new_rows": F.col("__n"), "added": F.greatest(more, F.lit(0)), "removed": F.greatest(-more, F.lit(0))}
+    return counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name) for name, c in sums.items()])
+
+
+def refresh_changes(
+    spark: SparkSession,
+    source_dir: str,
+    cutoff: dt.datetime = dt.datetime(2027, 1, 1),
+    as_of: dt.date | None = None,
+    target: int = star.DEFAULT_TARGET,
+    horizon: int = star.DEFAULT_HORIZON,
+) -> DataFrame:
+    """What records received after ``cutoff`` change: per table, the rows they add and remove.
+
+    Builds all 19 tables without and with those records, both in a folder of their
+    own, so that published tables stay as they are.
+    """
+    folder, as_of = work_dir(spark, "refresh-changes"), as_of or dt.date.today()
+    names = publish_star_schema(spark, source_dir, f"{folder}/old", as_of, target, horizon, received_by=cutoff)
+    publish_star_schema(spark, source_dir, f"{folder}/new", as_of, target, horizon)
+    parts = [
+        changed_rows(read_published(spark, f"{folder}/old", n), read_published(spark, f"{folder}/new", n)).select(F.lit(n).alias("table_name"), "*")
+        for n in names
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def check_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
     """The 15 declared data tests on the newest published tables.
 

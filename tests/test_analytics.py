@@ -9,7 +9,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from fleetmart.plans import build, forecasting, models, reports, reuse, satellites, star
+from fleetmart.plans import build, forecasting, models, reports, reuse, satellites, staging, star
 from fleetmart.sources.tables import read_source
 
 AS_OF = dt.date(2027, 1, 9)
@@ -254,3 +254,22 @@ def test_refresh_publishes_all_tables_or_none(spark, sf0001, scratch, monkeypatc
     second = build.refresh_warehouse(spark, sf0001, scratch, AS_OF).collect()
     assert [r.rows for r in second] == [r.rows for r in first] and not any(r.published for r in second)
     assert build.released_warehouse(spark, scratch) == released
+
+
+def test_changes_of_a_refresh_count_copies_and_nulls(spark):
+    schema = "a int, b array<string>"
+    old = spark.createDataFrame([(1, ["x"]), (1, ["x"]), (1, ["x"]), (None, None), (2, ["y"])], schema)
+    new = spark.createDataFrame([(1, ["x"]), (None, None), (2, ["z"])], schema)
+    assert tuple(build.changed_rows(old, new).first()) == (5, 3, 1, 3)
+    assert tuple(build.changed_rows(old.where("false"), old.where("false")).first()) == (0, 0, 0, 0)
+
+
+def test_a_refresh_reports_what_late_records_change(spark, sf0001):
+    cores = read_source(spark, sf0001, "cores")
+    cutoff = cores.agg(F.expr("percentile_approx(_sdc_received_at, 0.5)")).first()[0]
+    changes = {r.table_name: r for r in build.refresh_changes(spark, sf0001, cutoff, AS_OF).collect()}
+    assert len(changes) == 19
+    assert all(r.new_rows - r.old_rows == r.added - r.removed for r in changes.values())
+    late = staging.stg_cores(cores.where(F.col("_sdc_received_at") > F.lit(cutoff).cast("timestamp_ntz"))).count()
+    assert changes["stg_cores"].added == late > 0 and changes["stg_cores"].removed == 0
+    assert changes["stg_launches"].added == changes["stg_launches"].removed == 0
