@@ -12,6 +12,9 @@ take each bucket from its newest committed version, so the cost of a batch
 follows the launches it touches rather than the size of the table, readers
 never see a half-written version, and nothing is deleted. A commit marker
 per batch records progress; applying a batch again gives the same table.
+
+What is joined here grows with the tables, though Spark takes a few columns of
+a wide table for small, so these joins are told not to broadcast a side.
 """
 
 from __future__ import annotations
@@ -68,7 +71,7 @@ class IncrementalLaunchFact:
         rows = self._stored(table)
         latest = rows.groupBy("id").agg(F.max("_batch").alias("_latest_batch"))
         return (
-            rows.join(latest, "id")
+            rows.join(latest.hint("merge"), "id")
             .where(F.col("_batch") == F.col("_latest_batch"))
             .drop("_batch", "_latest_batch")
         )
@@ -106,7 +109,7 @@ class IncrementalLaunchFact:
         listing = all_launches.select(F.col("id").alias("launch_id"), F.explode("payloads").alias("payload_id"))
         touched = launches.select(F.col("id").alias("launch_id"))
         touched = touched.unionByName(
-            listing.join(payloads.select(F.col("id").alias("payload_id")), "payload_id").select("launch_id")
+            listing.join(payloads.select(F.col("id").alias("payload_id")).hint("merge"), "payload_id").select("launch_id")
         )
         norads = satellites.select(F.col("spaceTrack.NORAD_CAT_ID").cast("int").alias("norad_id")).where(
             F.col("norad_id").isNotNull()
@@ -114,10 +117,10 @@ class IncrementalLaunchFact:
         linked_payloads = (
             star.constellation_payloads(star.dim_payloads(staging.stg_payloads(all_payloads)))
             .select(F.col("payloads_id").alias("payload_id"), "norad_id")
-            .join(norads, "norad_id")
+            .join(norads.hint("merge"), "norad_id")
             .select("payload_id")
         )
-        touched = touched.unionByName(listing.join(linked_payloads, "payload_id").select("launch_id"))
+        touched = touched.unionByName(listing.join(linked_payloads.hint("merge"), "payload_id").select("launch_id"))
         return touched.where(F.col("launch_id").isNotNull()).distinct()
 
     def _bucket(self, col: F.Column) -> F.Column:
@@ -142,7 +145,7 @@ class IncrementalLaunchFact:
         touched = materialize(touched.withColumn("_bucket", self._bucket(F.col("launch_id"))), "incremental_fact")
 
         current_launches = self._latest_by_id("launches").join(
-            touched.select(F.col("launch_id").alias("id")), "id", "left_semi"
+            touched.select(F.col("launch_id").alias("id")).hint("merge"), "id", "left_semi"
         )
         fresh = star.fact_launches(
             staging.stg_launches(current_launches),
@@ -155,7 +158,7 @@ class IncrementalLaunchFact:
         old = self._read_buckets(buckets)
         if old is not None:
             kept = old.withColumn("_bucket", self._bucket(F.col("launch_id"))).join(
-                touched.select("launch_id"), "launch_id", "left_anti"
+                touched.select("launch_id").hint("merge"), "launch_id", "left_anti"
             )
             replacement = kept.unionByName(fresh.select(*kept.columns))
         else:

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from fleetmart.plans import star
 from fleetmart.plans.satellites import satellites_merge
 from fleetmart.sources.tables import read_source
 from fleetmart.streaming import feed
@@ -137,3 +138,8 @@ def test_compacting_every_batch_keeps_results(spark, sf0001, scratch):
         F.count(F.lit(1)).alias("records"), F.count_distinct("id").alias("satellites")
     )
     assert_same_rows(counts.toPandas(), expected.toPandas())
+
+
+def test_launch_fact_broadcasts_only_the_calendar(spark, sf0001):
+    plan = star.fact_launches_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastExchange") == 1 and "date" in plan.split("BroadcastExchange")[1].split("\n")[0]
