@@ -44,7 +44,7 @@ def best_pairs(pairs: DataFrame, left: list[str], right: list[str], order: list[
         rank = F.min(F.struct(*order)).alias("best")
         of_left = pairs.groupBy(*left).agg(rank).select("best.*")
         of_right = pairs.groupBy(*right).agg(rank).select("best.*")
-        mutual = materialize(pairs.join(of_left, order, "left_semi").join(of_right, order, "left_semi").select(*pairs.columns), "matching")
+        mutual = materialize(pairs.join(of_left.hint("merge"), order, "left_semi").join(of_right.hint("merge"), order, "left_semi").select(*pairs.columns), "matching")
         taken = taken.unionByName(mutual)
-        pairs = materialize(pairs.join(mutual, left, "left_anti").join(mutual, right, "left_anti").select(*pairs.columns), "matching")
+        pairs = materialize(pairs.join(mutual.hint("merge"), left, "left_anti").join(mutual.hint("merge"), right, "left_anti").select(*pairs.columns), "matching")
     return taken.unionByName(_take_in_order(pairs, left, right, order))

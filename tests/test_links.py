@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from fleetmart.operators import matching
-from fleetmart.plans.links import payload_satellite_match
+from fleetmart.plans.links import dead_ids, payload_satellite_match, unlisted_satellites
+from fleetmart.sources.tables import read_source
 from tests.comparing import duckdb_over
 
 ALL_PAIRS = """
@@ -43,3 +44,9 @@ def test_links_are_repaired_best_first(spark, data_root, scale, at_once, monkeyp
     rows = [tuple(r) for r in payload_satellite_match(spark, source_dir).collect()]
     assert expected and len(rows) == len(expected)
     assert set(rows) == expected
+
+
+def test_numbers_of_all_satellites_are_not_broadcast(spark, sf0001):
+    payloads, satellites = read_source(spark, sf0001, "payloads"), read_source(spark, sf0001, "satellites")
+    for links in (unlisted_satellites(payloads, satellites), dead_ids(payloads, satellites)):
+        assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
