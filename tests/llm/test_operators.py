@@ -228,6 +228,19 @@ def test_archives_round_trip(spark, scratch):
         list(warc.read_archive(io.BytesIO(b"12345678")))
 
 
+def test_repeated_payloads_are_archived_once(spark, scratch):
+    one, two, three = ("<p>%d</p>" % i * 200 for i in (1, 2, 3))
+    # Copies of a page with the same id, with different addresses, and pages without an id.
+    pages = [(1, "a", one), (5, "a", one), (5, "a", one), (5, "b", one), (None, "a", one), (None, None, two), (None, None, two), (None, "a", two), (7, "a", three)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rows = warc.read_archives(warc.write_archives(frame, f"{scratch}/warc")).collect()
+    full = {r["payload_digest"]: r["record_id"] for r in rows if r["record_type"] == "response"}
+    assert len(rows) == len({r["record_id"] for r in rows}) == len(pages)
+    assert len(full) == sum(r["record_type"] == "response" for r in rows) == 3
+    assert all(r["refers_to"] == full[r["payload_digest"]] for r in rows if r["record_type"] == "revisit")
+    assert full[hashlib.sha1(one.encode()).hexdigest()] == "urn:page:5"
+
+
 def test_licences_and_suppression(spark):
     cases = {
         1: ("Licensed under the Apache License, Version 2.0.", "apache", "apache,apache-2.0", 3),
