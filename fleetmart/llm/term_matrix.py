@@ -20,6 +20,9 @@ from fleetmart.session import materialize
 #: Bytes of text per shard, about; a longer text is a shard of its own.
 SHARD_BYTES = 2_000_000
 
+#: Shards that a task holds at once when it writes or reads them.
+GROUP_SHARDS = 4
+
 #: Words that one region numbers, on average; a word counts once per shard.
 REGION_WORDS = 500_000
 
@@ -103,7 +106,7 @@ def term_matrix(docs: DataFrame, text_col: str, kept: list[str]) -> tuple[DataFr
     null or empty text is an empty row; repeated rows are rows of their own; without
     documents there are no shards.
     """
-    shards = materialize(cut_shards(docs, text_col, kept), "term-shards")
+    shards = materialize(cut_shards(docs, text_col, kept), "term-shards", GROUP_SHARDS)
     n_terms = shards.agg(F.coalesce(F.sum("n_terms"), F.lit(0))).first()[0]
     n_regions = max(1, -(-n_terms // REGION_WORDS))
     numbered = materialize(number_words(shards, n_regions), "term-numbers")

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetmart.llm import filter_audit, term_matrix
@@ -91,3 +92,12 @@ def test_matrix_counts_every_word_under_one_number(spark, texts, monkeypatch):
             assert s["terms"][a:b] == sorted(set(s["terms"][a:b]))
             found[d["doc_id"]] = dict(zip((words[t] for t in s["terms"][a:b]), s["counts"][a:b]))
     assert found == {i: dict(Counter(WORD.findall(t[0] or ""))) for i, t in texts.items()}
+
+
+def test_a_task_holds_few_shards_at_once(spark, monkeypatch):
+    monkeypatch.setattr(term_matrix, "SHARD_BYTES", 100)
+    docs = spark.range(0, 60, 1, 1).selectExpr("id as doc_id", "repeat(concat('word', id, ' '), 20) as text")
+    matrix, _ = term_matrix.term_matrix(docs, "text", ["doc_id"])
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in matrix.inputFiles() if "/term-shards/" in f]
+    groups = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(groups) > 20 and max(groups) <= term_matrix.GROUP_SHARDS
