@@ -264,6 +264,14 @@ def test_changes_of_a_refresh_count_copies_and_nulls(spark):
     assert tuple(build.changed_rows(old.where("false"), old.where("false")).first()) == (0, 0, 0, 0)
 
 
+def test_changes_are_counted_without_shuffling_whole_rows(spark):
+    old = spark.createDataFrame([("x", None), ("x", "y")], "a string, b string")
+    changes = build.changed_rows(old, old.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    assert tuple(changes.first()) == (2, 2, 2, 2)
+    exchanges = [line for line in changes._jdf.queryExecution().executedPlan().toString().split("\n") if "hashpartitioning" in line]
+    assert exchanges and all("hashpartitioning(__hash" in line for line in exchanges)
+
+
 def test_a_refresh_reports_what_late_records_change(spark, sf0001):
     cores = read_source(spark, sf0001, "cores")
     cutoff = cores.agg(F.expr("percentile_approx(_sdc_received_at, 0.5)")).first()[0]
