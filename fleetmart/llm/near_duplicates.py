@@ -6,10 +6,15 @@ they have the same content in the same order. Runs are labelled with their
 occurrence, which makes a repeated run count as often as it stands there.
 
 Texts that share sketches are compared by aligning their runs of words within a
-band around the diagonal. A text is compared with the most typical text of each
-of its sketches instead of with all others, so a group of n copies costs about
-n comparisons. If that one turns out to be an edited copy itself, those too far
-from it are compared with its own nearest text, their original.
+band around the diagonal. A text is first compared with the most typical text of
+each of its sketches instead of with all others, so a group of n copies costs
+about n comparisons. If that one turns out to be an edited copy itself, those too
+far from it are compared with its own nearest text, their original.
+
+That leaves texts which are near copies of another text of the group only. So all
+pairs that are still in different groups are then searched by their rarest runs:
+two texts can only be near copies if they share one of those (prefix filtering),
+and most texts that merely have a long template in common do not.
 """
 
 from __future__ import annotations
@@ -34,10 +39,13 @@ SKETCHES = 16
 #: Runs of words per sketch.
 SKETCH_SIZE = 2
 
-#: Two texts are compared if they share this many sketches. At a similarity of
-#: 0.8 they share 10 of 16 on average, and fewer than 3 once in 20,000 pairs.
+#: A text is compared at once with a partner that is the most typical one of this
+#: many of its sketches. The search by rare runs finds what that leaves out.
 MIN_SHARED_SKETCHES = 3
 
+#: Texts per part of a rare run's texts; each part is paired in a task of its own.
+PART_TEXTS = 5000
+
 #: Parts and size of the filter that preselects the texts to compare.
 FILTER_BUCKETS = 64
 MAX_FILTER_BYTES = 256_000_000
@@ -129,10 +137,16 @@ def text_sketches(docs: DataFrame) -> DataFrame:
 def banded_similarity(a: np.ndarray, b: np.ndarray, band: float = BAND) -> float:
     """Shared runs of the best alignment within the band, over all different runs.
 
-    The k-th occurrence of a run can only match the k-th occurrence.
+    The k-th occurrence of a run can only match the k-th occurrence. Below
+    ``SIMILARITY`` the result may be too high, but stays below it.
     """
     if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
         return min(len(a), len(b)) / max(len(a), len(b))
+    # Most pairs that fail have too few runs in common in any order, which is quick to see.
+    ordered = np.sort(a)
+    common = min(len(a), int(np.count_nonzero(ordered[np.minimum(np.searchsorted(ordered, b), len(a) - 1)] == b)))
+    if common / (len(a) + len(b) - common) < SIMILARITY:
+        return common / (len(a) + len(b) - common)
     zero = np.zeros(1, np.int64)
     keys_a, keys_b = (x.astype(np.int64) << 24 | np.minimum(occurrence_labels(x, np.repeat(zero, len(x))), (1 << 24) - 1) for x in (a, b))
     _, at_a, at_b = np.intersect1d(keys_a, keys_b, assume_unique=True, return_indices=True)
@@ -148,11 +162,12 @@ def banded_similarity(a: np.ndarray, b: np.ndarray, band: float = BAND) -> float
     return shared / (len(a) + len(b) - shared)
 
 
-def typical_partners(texts: DataFrame) -> DataFrame:
-    """Pairs (content, partner) worth comparing, from distinct texts' sketches.
+def typical_partners(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (content, partner) to compare first, and all texts that share a sketch.
 
     Each sketch's partner is its text whose sketches are shared most, so that
-    an original is preferred to its copies.
+    an original is preferred to its copies. At a similarity of 0.8, two texts
+    share 10 of 16 sketches on average, and none once in ten million pairs.
     """
     posts = materialize(texts.select("content", F.posexplode("sketches").alias("number", "sketch")), "sketches")
     sizes = materialize(posts.groupBy("number", "sketch").agg(F.count("*").alias("n")).where("n > 1"), "sketches")
@@ -161,7 +176,7 @@ def typical_partners(texts: DataFrame) -> DataFrame:
     weighted = materialize(shared.join(weight, "content"), "sketches")
     typical = materialize(weighted.groupBy("number", "sketch").agg(F.max(F.struct("weight", "content")).alias("top")), "sketches")
     pairs = weighted.join(typical, ["number", "sketch"]).select("content", F.col("top.content").alias("partner")).where("content != partner")
-    return materialize(pairs.groupBy("content", "partner").agg(F.count("*").alias("shared")), "sketches")
+    return materialize(pairs.groupBy("content", "partner").agg(F.count("*").alias("shared")), "sketches"), weight.select("content")
 
 
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -194,6 +209,70 @@ def central_partners(compared: DataFrame) -> DataFrame:
     return missed.where(reachable).select(F.col("src").alias("content"), F.col("centre.src").alias("partner")).where("content != partner").distinct()
 
 
+def labelled_runs(column):
+    """Yield (first row, runs labelled with their occurrence, runs' rows, texts' sizes) per chunk of packed runs."""
+    for first, data, offsets in text_chunks(column):
+        sizes = np.diff(offsets) // 4
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        runs = np.frombuffer(data.tobytes(), "<u4").astype(np.uint64)
+        yield first, mix(runs << np.uint64(24) | occurrence_labels(runs, rows).astype(np.uint64)), rows, sizes
+
+
+def rare_runs(texts: DataFrame) -> DataFrame:
+    """Each text's rarest runs that others have too: (run, content, size, place).
+
+    Runs are ordered by how many texts have them, roughly, and then by hash.
+    ``place`` is the number of the text's runs before this one. If a near copy
+    lacked all runs up to the last one listed, it would lack too many.
+    """
+
+    def pack(batches):
+        for batch in batches:
+            for _, runs, _, _ in labelled_runs(batch.column(0)):
+                yield packed_counts(runs, FILTER_BUCKETS)
+
+    repeated = texts.sparkSession.sparkContext.broadcast(build_filter(texts.select("runs"), pack, FILTER_BUCKETS, 2, MAX_FILTER_BYTES))
+
+    def choose(batches):
+        for batch in batches:
+            contents = batch.column(0).to_numpy()
+            for first, runs, rows, sizes in labelled_runs(batch.column(1)):
+                digits = repeated.value.digits(runs)
+                order = np.lexsort((runs, digits, rows))
+                place = np.arange(len(runs)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                kept = ((sizes[rows] - place) / sizes[rows] >= SIMILARITY) & (digits[order] > 0)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(runs[order][kept].view(np.int64)), pa.array(contents[first + rows[kept]]),
+                    pa.array(sizes[rows[kept]].astype(np.int32)), pa.array(place[kept].astype(np.int32)),
+                ], ["run", "content", "size", "place"])
+
+    return texts.select("content", "runs").mapInArrow(choose, "run long, content long, size int, place int")
+
+
+def separate_partners(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs (content, partner) of different groups that may be near copies.
+
+    ``groups`` holds (content, component). Texts of a run's largest group are
+    not paired with each other, so a large group costs its size times the
+    number of texts outside it.
+    """
+    posts = materialize(rare_runs(texts).join(groups, "content"), "rare-runs")
+    counts = posts.groupBy("run", "component").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("run").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("groups"))
+    mixed = materialize(largest.where("groups > 1").select("run", F.col("top.component").alias("top"), F.ceil(F.col("n") / PART_TEXTS).cast("int").alias("parts")), "rare-runs")
+    found = materialize(posts.join(mixed, "run"), "rare-runs")
+    one = found.where("component != top").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    other = found.select("run", F.pmod("content", "parts").cast("int").alias("part"), *(F.col(c).alias(f"other_{c}") for c in ("content", "component", "size", "place")))
+    # What both can still share from this run on.
+    most = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    pairs = one.join(other, ["run", "part"]).where(
+        (F.col("component") != F.col("other_component"))
+        & ((F.col("other_component") == F.col("top")) | (F.col("content") < F.col("other_content")))
+        & (most / (F.col("size") + F.col("other_size") - most) >= SIMILARITY)
+    )
+    return pairs.select(F.least("content", "other_content").alias("content"), F.greatest("content", "other_content").alias("partner")).distinct()
+
+
 def runs_of(texts: DataFrame, contents: DataFrame) -> DataFrame:
     """The runs of words of the texts whose hash is among ``contents``, once each.
 
@@ -227,6 +306,18 @@ def runs_of(texts: DataFrame, contents: DataFrame) -> DataFrame:
     return texts.mapInArrow(keep, "content long, runs binary").join(contents, "content", "left_semi").dropDuplicates(["content"])
 
 
+def joined_groups(groups: DataFrame, compared: DataFrame) -> DataFrame:
+    """The groups (content, component) after joining those that near copies connect."""
+    near = compared.where(F.col("similarity") >= SIMILARITY)
+    sides = (groups.select(F.col("content").alias(c), F.col("component").alias(f"{c}_group")) for c in ("src", "dst"))
+    links = materialize(near.join(next(sides), "src").join(next(sides), "dst").select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst")).distinct(), "near-duplicates")
+    if links.isEmpty():
+        return groups
+    joined = connected_components(links.select(F.col("src").alias("v")).union(links.select("dst")), links)
+    moved = groups.join(materialize(joined.select(F.col("v").alias("component"), F.col("component").alias("joined")), "near-duplicates"), "component", "left")
+    return materialize(moved.select("content", F.coalesce("joined", "component").alias("component")), "near-duplicates")
+
+
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row's group: (doc_id, group_id, group_rows, is_first).
 
@@ -242,14 +333,14 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # One row stands for all texts with the same words.
     leads = materialize(filled.groupBy("content").agg(F.min("row").alias("row")), "near-duplicates")
     texts = filled.select("content", "row", "sketches").join(leads, ["content", "row"], "left_semi")
-    pairs = typical_partners(texts).where(F.col("shared") >= MIN_SHARED_SKETCHES)
-    nodes = materialize(pairs.select("content").union(pairs.select("partner")).distinct(), "near-duplicates")
+    pairs, nodes = typical_partners(texts)
+    pairs = pairs.where(F.col("shared") >= MIN_SHARED_SKETCHES)
     compared = materialize(runs_of(chosen.select("text"), nodes), "near-duplicates")
     first = materialize(compare(pairs.select("content", "partner"), compared), "near-duplicates")
     second = materialize(compare(materialize(central_partners(first), "near-duplicates"), compared), "near-duplicates")
-    links = materialize(first.union(second).where(F.col("similarity") >= SIMILARITY).select("src", "dst"), "near-duplicates")
-    groups = connected_components(links.select(F.col("src").alias("v")).union(links.select("dst")), links)
-    linked = materialize(groups.select(F.col("v").alias("content"), F.col("component")), "near-duplicates")
+    linked = joined_groups(nodes.withColumn("component", F.col("content")), first.union(second))
+    rest = materialize(compare(materialize(separate_partners(compared, linked), "near-duplicates"), compared), "near-duplicates")
+    linked = joined_groups(linked, rest)
     keyed = materialize(
         filled.select("row", "doc_id", "content").join(linked, "content", "left").select("row", "doc_id", F.coalesce("component", "content").alias("component")), "near-duplicates"
     )

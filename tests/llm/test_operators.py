@@ -97,6 +97,17 @@ def test_every_edited_copy_joins_its_original(spark):
     assert near <= {r["doc_id"] for r in groups if r["group_id"] == 0}
 
 
+def test_copies_of_copies_share_a_group(spark):
+    # Each version replaces five more words, so that only neighbours are within 0.8 of each other.
+    words, pick, rows = prose(707, 300).split(), random.Random(8), []
+    for i, changed in enumerate(np.array_split(pick.sample(range(300), 150), 30)):
+        rows.append((i, " ".join(words)))
+        for at in changed:
+            words[at] = f"edit{pick.randrange(10**6)}"
+    groups = near_duplicates.duplicate_groups(spark.createDataFrame([*rows, (99, prose(708, 300))], "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["group_id"] for r in groups} == {99: 99} | {i: 0 for i in range(30)}
+
+
 def test_benchmark_items_are_found(spark, texts, docs):
     words = texts[5].split()
     verbatim, reworded = words[30:60], words[70:100]
